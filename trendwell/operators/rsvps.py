@@ -48,9 +48,17 @@ def hour_bucket(rows: DataFrame, as_of: Column) -> DataFrame:
 
 
 def dedup_rsvps(rows: DataFrame, within_minutes: int = DUPLICATE_WINDOW_MINUTES,
-                key: str = "rsvp_id", ts: str = "arrival_ts",
+                key: str | list[str] = "rsvp_id", ts: str = "arrival_ts",
                 tiebreak: list[str] | None = None) -> DataFrame:
-    """Drop a row when the previous row of the same key arrived less than ``within`` earlier.
+    """Rows kept by :func:`mark_duplicates` (the re-deliveries removed)."""
+    marked = mark_duplicates(rows, within_minutes, key, ts, tiebreak)
+    return marked.filter(~F.col("duplicate")).drop("duplicate")
+
+
+def mark_duplicates(rows: DataFrame, within_minutes: int = DUPLICATE_WINDOW_MINUTES,
+                    key: str | list[str] = "rsvp_id", ts: str = "arrival_ts",
+                    tiebreak: list[str] | None = None) -> DataFrame:
+    """Flag a row as ``duplicate`` when the previous row of its key arrived less than ``within`` earlier.
 
     The previous row counts whether it was itself dropped or not, so the rule is a
     plain ``lag``; a gap of exactly ``within`` counts again.  Rows with equal
@@ -64,24 +72,26 @@ def dedup_rsvps(rows: DataFrame, within_minutes: int = DUPLICATE_WINDOW_MINUTES,
     values and are dropped afterwards.  One shuffle, no join, exact result.
     """
     tiebreak = COORDINATES if tiebreak is None else tiebreak
+    keys = [key] if isinstance(key, str) else list(key)
     within_us = within_minutes * MICROS_PER_MINUTE
     slice_us = max(60 * MICROS_PER_MINUTE, within_us)
     us = F.unix_micros(F.col(ts))
     home = F.floor(us / F.lit(slice_us))
     in_tail = us >= (home + 1) * F.lit(slice_us) - F.lit(within_us)
     copies = F.when(in_tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    payload = [c for c in rows.columns if c not in {key, ts, *tiebreak}]
+    payload = [c for c in rows.columns if c not in {*keys, ts, *tiebreak}]
     expanded = rows.select(
-        key, ts, *tiebreak, *payload, home.alias("_home"), F.explode(copies).alias("_probe"))
+        *keys, ts, *tiebreak, *payload, home.alias("_home"), F.explode(copies).alias("_probe"))
     expanded = expanded.select(
-        key, ts, *tiebreak,
+        *keys, ts, *tiebreak,
         *[F.when(~F.col("_probe"), F.col(c)).alias(c) for c in payload],
         (F.col("_home") + F.col("_probe").cast("long")).alias("_slice"), "_probe")
-    order = Window.partitionBy(key, "_slice").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
+    order = Window.partitionBy(*keys, "_slice").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
     prev = F.lag(ts).over(order)
-    keep = ~F.col("_probe") & (F.col("_prev").isNull()
-                               | (F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev")) >= F.lit(within_us)))
-    return expanded.withColumn("_prev", prev).filter(keep).select(*rows.columns)
+    recent = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev")) < F.lit(within_us)
+    duplicate = F.coalesce(recent, F.lit(False))
+    return expanded.withColumn("_prev", prev).filter(~F.col("_probe")) \
+        .select(*rows.columns, duplicate.alias("duplicate"))
 
 
 def replay_windows(rows: DataFrame, ts: str = "arrival_ts") -> DataFrame:

@@ -65,6 +65,16 @@ def top_topics(scores: DataFrame, n: int = 10) -> DataFrame:
 
 
 def render_leaderboard(board: DataFrame, key: list[str]) -> DataFrame:
-    """One text per leaderboard: its topics in rank order, joined by line feeds."""
+    """One text per leaderboard: its topics in rank order, joined by line feeds.
+
+    A leaderboard holds at most N rows, so collecting one into an array is bounded.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("rank", "topic")))
-    return board.groupBy(*key).agg(F.array_join(F.transform(ordered, lambda r: r["topic"]), "\n").alias("text"))
+    return board.groupBy(*key).agg(F.array_join(ordered["topic"], "\n").alias("text"))
+
+
+def render_boards(board: DataFrame, instants: DataFrame, key: list[str]) -> DataFrame:
+    """Texts for every instant in ``instants``; an instant with nothing ranked gets ""."""
+    texts = render_leaderboard(board, key)
+    return instants.select(*key).join(texts, key, "left").select(
+        *key, F.coalesce(F.col("text"), F.lit("")).alias("text"))

@@ -16,6 +16,9 @@ from trendwell.plans.leaderboard import BoardSettings, rank_topic_rows
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
 
 ARCHIVE_TOPIC = "archive"
+# Archive copies of one id may land at the same instant with different content;
+# the earliest by these columns is kept, so reruns keep the same copy.
+ARCHIVE_TIEBREAK = ["feed_topic", "feed_partition", "msg_offset", "mtime", "guests", "event_name", "topic_names"]
 HISTORY_AS_OF = "2026-06-01 06:00:00"
 
 
@@ -37,7 +40,7 @@ def archive_rsvps(archive: DataFrame) -> DataFrame:
 
 
 def archive_topic_rows(archive: DataFrame, fanout: str = "all") -> DataFrame:
-    return fan_out(dedup_rsvps(archive_rsvps(archive)), fanout)
+    return fan_out(dedup_rsvps(archive_rsvps(archive), tiebreak=ARCHIVE_TIEBREAK), fanout)
 
 
 def archive_hourly_topic_counts(archive: DataFrame) -> DataFrame:
@@ -66,5 +69,5 @@ def trending_topics_with_history(archive: DataFrame, feed: DataFrame, as_of=HIST
     as_of_col = as_timestamp(as_of)
     pooled = archive_rsvps(archive).unionByName(interested_rsvps(feed))
     pooled = pooled.filter(F.col("arrival_ts") <= as_of_col)
-    rows = fan_out(dedup_rsvps(pooled), settings.fanout)
+    rows = fan_out(dedup_rsvps(pooled, tiebreak=ARCHIVE_TIEBREAK), settings.fanout)
     return rank_topic_rows(rows, as_of_col, settings)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.operators import decode, land, rsvps, scoring, sessions
-from trendwell.plans import archive, audits, counts, leaderboard, requests, state
+from trendwell.plans import archive, audits, counts, history, leaderboard, requests, state
 from trendwell.session import checkpoint_dir
 from trendwell.sources import tables
 
@@ -231,6 +231,18 @@ def render_leaderboard(spark, data_dir):
     return scoring.render_boards(board, instant, ["as_of"])
 
 
+def leaderboard_history(spark, data_dir):
+    return history.leaderboard_history(_feed(spark, data_dir))
+
+
+def leaderboard_history_literal(spark, data_dir):
+    return history.leaderboard_history_literal(_feed(spark, data_dir))
+
+
+def leaderboard_text_history(spark, data_dir):
+    return history.leaderboard_text_history(_feed(spark, data_dir))
+
+
 def validate_board_requests(spark, data_dir):
     return requests.validate_board_requests(tables.read_board_requests(spark, data_dir))
 

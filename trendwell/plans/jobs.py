@@ -73,6 +73,14 @@ def land_rsvp_feed(spark, data_dir):
     return spark.read.parquet(records)
 
 
+def publish_feed_lines(spark, data_dir):
+    """Publish every non-null message unchanged and unkeyed to a text folder; read it back."""
+    from trendwell.streaming import jobs as streaming_jobs
+    path = os.path.join(work_dir(spark, "publish_feed_lines"), "outbound")
+    streaming_jobs.publish_lines(_feed(spark, data_dir), path)
+    return streaming_jobs.read_published_lines(spark, path)
+
+
 # -- row operators -------------------------------------------------------------------
 
 def filter_interested(spark, data_dir):

@@ -26,7 +26,9 @@ def test_hourly_counts_keep_total_weight(spark):
 
 def test_merge_counts_by_brute_force(spark):
     rows = [r.asDict() for r in topic_rows(spark, "odd").collect()]
-    order = lambda r: (r["arrival_ts"], r["feed_topic"], r["feed_partition"], r["msg_offset"], r["pos"])
+    def order(r):
+        return (r["arrival_ts"], r["feed_topic"], r["feed_partition"], r["msg_offset"], r["pos"])
+
     by_topic = defaultdict(list)
     for r in rows:
         by_topic[r["topic"]].append(r)

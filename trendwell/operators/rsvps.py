@@ -63,13 +63,26 @@ def mark_duplicates(rows: DataFrame, within_minutes: int = DUPLICATE_WINDOW_MINU
     The previous row counts whether it was itself dropped or not, so the rule is a
     plain ``lag``; a gap of exactly ``within`` counts again.  Rows with equal
     arrival keep exactly one (the first by ``tiebreak``).
+    """
+    within_us = within_minutes * MICROS_PER_MINUTE
+    lagged = with_previous_arrival(rows, within_minutes, key, ts, tiebreak)
+    recent = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev")) < F.lit(within_us)
+    return lagged.select(*rows.columns, F.coalesce(recent, F.lit(False)).alias("duplicate"))
+
+
+def with_previous_arrival(rows: DataFrame, within_minutes: int = DUPLICATE_WINDOW_MINUTES,
+                          key: str | list[str] = "rsvp_id", ts: str = "arrival_ts",
+                          tiebreak: list[str] | None = None) -> DataFrame:
+    """Add ``_prev``: the arrival of the previous row of the same key, when it is
+    less than ``within`` earlier or in the same hour slice (otherwise it may be null).
 
     Skew: rows without an id all share id 0, so one key may hold a large share of
     the feed.  Rows are therefore partitioned by (key, hour slice), not by key
-    alone.  A slice is at least as wide as the window, so only rows in the last
+    alone.  A slice is at least as wide as ``within``, so only rows in the last
     ``within`` of a slice can be the predecessor of a row in the next one: those
     rows are also sent to the next slice as probes, which only serve as ``lag``
-    values and are dropped afterwards.  One shuffle, no join, exact result.
+    values and are dropped afterwards.  One shuffle, no join, exact within
+    ``within``.
     """
     tiebreak = COORDINATES if tiebreak is None else tiebreak
     keys = [key] if isinstance(key, str) else list(key)
@@ -87,11 +100,8 @@ def mark_duplicates(rows: DataFrame, within_minutes: int = DUPLICATE_WINDOW_MINU
         *[F.when(~F.col("_probe"), F.col(c)).alias(c) for c in payload],
         (F.col("_home") + F.col("_probe").cast("long")).alias("_slice"), "_probe")
     order = Window.partitionBy(*keys, "_slice").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
-    prev = F.lag(ts).over(order)
-    recent = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev")) < F.lit(within_us)
-    duplicate = F.coalesce(recent, F.lit(False))
-    return expanded.withColumn("_prev", prev).filter(~F.col("_probe")) \
-        .select(*rows.columns, duplicate.alias("duplicate"))
+    return expanded.withColumn("_prev", F.lag(ts).over(order)).filter(~F.col("_probe")) \
+        .select(*rows.columns, "_prev")
 
 
 def replay_windows(rows: DataFrame, ts: str = "arrival_ts") -> DataFrame:
@@ -123,9 +133,20 @@ def sliding_rsvps(interested: DataFrame) -> DataFrame:
 
 
 def replayed_rsvps(interested: DataFrame) -> DataFrame:
-    """RSVP rows as a ten-minute sliding window re-delivers them: arrival = window end."""
-    windows = replay_windows(interested)
-    return windows.drop("arrival_ts", "window_start", "copies").withColumnRenamed("window_end", "arrival_ts")
+    """RSVP rows as a ten-minute sliding window re-delivers them: arrival = window end.
+
+    Each window that starts on a whole minute yields each id once, as its earliest
+    copy.  A copy is the earliest of its id in exactly those of its ten windows
+    that start after the previous copy arrived, so one ``lag`` per id and a
+    filtered explode give the replay without grouping the row payloads by window.
+    """
+    lagged = with_previous_arrival(interested, REPLAY_WINDOWS)
+    minute = F.date_trunc("minute", F.col("arrival_ts"))
+    starts = lagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(REPLAY_WINDOWS - 1))).alias("_k")) \
+        .withColumn("_start", minute - F.make_dt_interval(mins=F.col("_k")))
+    owned = starts.filter(F.col("_prev").isNull() | (F.col("_start") > F.col("_prev")))
+    window_end = F.col("_start") + F.make_dt_interval(mins=F.lit(REPLAY_WINDOWS))
+    return owned.select(*[window_end.alias(c) if c == "arrival_ts" else F.col(c) for c in interested.columns])
 
 
 def explode_topics(rsvps: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendwell.functions.columns import hour_of_ts, truncated_trend
 from trendwell.operators.rsvps import dedup_rsvps, fan_out, interested_rsvps, replayed_rsvps
 from trendwell.operators.scoring import decayed_sum
-from trendwell.operators.sessions import last_sessions
+from trendwell.operators.sessions import cell_totals, sessions_from_totals, slot_totals
 
 # Largest request table that is broadcast to every task.
 MAX_BROADCAST_REQUESTS = 100_000
@@ -53,6 +53,40 @@ def validate_board_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
+def request_cells(rows: DataFrame, requests: DataFrame, key: list[str], variant: list[str]) -> DataFrame:
+    """Topic rows at or before each request's instant, as partial totals per request.
+
+    Rows are reduced to cells per (variant, topic, bucket, minute) before they
+    meet the requests, so the join that multiplies by requests sees cells, not
+    rows.  Rows in a minute that holds some request's instant stay separate per
+    exact arrival, so the cut ``arrival <= as_of`` stays exact for any instant.
+    The minutes of the requests are a small broadcast set; the rows are read once.
+    """
+    minute = F.date_trunc("minute", F.col("arrival_ts"))
+    reqs = bounded_broadcast(requests.select(
+        *key, *SETTING_COLUMNS, *[F.col(v).alias(f"_q_{v}") for v in variant],
+        F.date_trunc("minute", F.col("as_of")).alias("_q_minute")))
+    edge_minutes = bounded_broadcast(requests.select(
+        F.date_trunc("minute", F.col("as_of")).alias("_edge")).distinct())
+    marked = rows.withColumn("_minute", minute).join(edge_minutes, F.col("_minute") == F.col("_edge"), "left")
+    exact = F.when(F.col("_edge").isNotNull(), F.col("arrival_ts"))
+    cells = marked.groupBy(*variant, "topic", "bucket", "_minute", exact.alias("_exact")).agg(
+        F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows"),
+        F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+    same_variant = [F.col(v) == F.col(f"_q_{v}") for v in variant]
+    counted = (F.col("_minute") < F.col("_q_minute")) | (
+        (F.col("_minute") == F.col("_q_minute")) & (F.col("_exact") <= F.col("as_of")))
+    return cells.join(reqs, _all(same_variant + [counted])).select(
+        *key, *SETTING_COLUMNS, "topic", "bucket", "weight", "rows", "first_arrival", "last_arrival")
+
+
+def _all(conditions: list[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out & c
+    return out
+
+
 def rank_requests(rows: DataFrame, requests: DataFrame, key: list[str],
                   variant: list[str] | None = None, max_n: int | None = None) -> DataFrame:
     """Rank topic rows once per request.
@@ -61,16 +95,24 @@ def rank_requests(rows: DataFrame, requests: DataFrame, key: list[str],
     columns.  ``requests``: ``key`` columns, the settings as_of, top_n, days,
     decay, idle_minutes, and the same ``variant`` columns, which pick the rows a
     request ranks.  Returns key, as_of, rank, topic, trend.
+
+    With timeouts of at least a minute the rows meet the requests as minute
+    cells (see :func:`request_cells`); a zero timeout splits sessions inside a
+    minute, so then single rows meet the requests.
     """
     variant = list(variant or [])
-    reqs = requests.select(*key, *SETTING_COLUMNS, *[F.col(v).alias(f"_q_{v}") for v in variant])
-    cond = F.col("arrival_ts") <= F.col("as_of")
-    for v in variant:
-        cond = cond & (F.col(v) == F.col(f"_q_{v}"))
-    joined = rows.join(bounded_broadcast(reqs), cond).select(
-        *key, *SETTING_COLUMNS, "topic", "weight", "bucket", "arrival_ts")
     keys = key + SETTING_COLUMNS + ["topic"]
-    slots, _ = last_sessions(joined, F.col("as_of"), F.col("idle_minutes"), keys=keys, cut=False)
+    idle = F.col("idle_minutes")
+    zero_idle = requests.filter(F.col("idle_minutes") < 1).limit(1).count() > 0
+    if zero_idle:
+        reqs = bounded_broadcast(requests.select(*key, *SETTING_COLUMNS,
+                                                 *[F.col(v).alias(f"_q_{v}") for v in variant]))
+        cond = _all([F.col("arrival_ts") <= F.col("as_of")] + [F.col(v) == F.col(f"_q_{v}") for v in variant])
+        joined = rows.join(reqs, cond).select(*key, *SETTING_COLUMNS, "topic", "weight", "bucket", "arrival_ts")
+        totals = slot_totals(joined, idle, keys)
+    else:
+        totals = cell_totals(request_cells(rows, requests, key, variant), idle, keys)
+    slots, _ = sessions_from_totals(totals, F.col("as_of"), idle, keys)
     score = decayed_sum(F.col("weight"), F.col("bucket"), hour_of_ts(F.col("as_of")), F.col("days"),
                         F.col("decay").cast("double"))
     scores = slots.groupBy(*keys).agg(truncated_trend(score).alias("trend"))

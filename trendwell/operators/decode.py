@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.functions.columns import strip_ws
+from trendwell.sources.tables import spread
 
 COORDINATES = ["feed_topic", "feed_partition", "msg_offset"]
 NUMBER_FIELDS = ["rsvp_id", "mtime", "guests"]
@@ -106,6 +107,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     of ``CASE WHEN``, so inlining them into the defaults would repeat the
     extraction once per field.
     """
+    df = spread(df)
     keep = [F.col(c) for c in df.columns]
     value = F.col(value_col)
     parsed = df.select(*keep, F.try_parse_json(value).alias(_PARSED))
@@ -142,7 +144,7 @@ def json_fields(feed: DataFrame) -> DataFrame:
     JSON type, an absent value and a message that is not an object give null.
     """
     v = F.try_parse_json(F.col("value"))
-    parsed = feed.select(*COORDINATES, "value", v.alias(_PARSED))
+    parsed = spread(feed.select(*COORDINATES, "value")).select(*COORDINATES, "value", v.alias(_PARSED))
     v = F.col(_PARSED)
     is_object = v.isNotNull() & is_object_text(F.col("value"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.operators.decode import COORDINATES, MESSAGE_TYPE, malformed_reason, number_value
+from trendwell.sources.tables import spread
 
 # Every archive column as the loader reads it from a message.  Integers come in as
 # text and are converted like the RSVP numbers (numbers and numeric strings,
@@ -56,8 +57,12 @@ def record_columns(rec: Column) -> list[Column]:
 
 
 def decode_records(feed: DataFrame) -> DataFrame:
-    """Distinct feed records with reason (null when good) and the archive columns."""
-    records = feed.select(*COORDINATES, "arrival_ts", "value").dropDuplicates(COORDINATES)
+    """Distinct feed records with reason (null when good) and the archive columns.
+
+    Messages are decoded where they were read; exact repeats (same coordinates)
+    collapse afterwards, so the shuffle never sits between the scan and the parse.
+    """
+    records = spread(feed.select(*COORDINATES, "arrival_ts", "value"))
     parsed = records.select("*", F.try_parse_json("value").alias("_variant"))
     extracted = parsed.select(
         "*", F.try_variant_get(F.col("_variant"), "$", MESSAGE_TYPE).alias("_msg"),
@@ -65,7 +70,7 @@ def decode_records(feed: DataFrame) -> DataFrame:
     judged = extracted.select(
         *COORDINATES, "arrival_ts", "value", "_rec",
         malformed_reason(F.col("value"), F.col("_variant"), F.col("_msg")).alias("reason"))
-    return judged
+    return judged.dropDuplicates(COORDINATES)
 
 
 def land_rsvp_feed(feed: DataFrame) -> DataFrame:

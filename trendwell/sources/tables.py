@@ -30,9 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it has fewer partitions than the cluster has.
 
     Decoding JSON costs far more CPU than the shuffle of the raw text, so a small
-    input that arrives as one Parquet row group is spread round-robin.  A large
-    input already has many more partitions than cores and is left untouched.
+    input that arrives as one Parquet row group is spread round-robin before it is
+    decoded.  A large input already has many more partitions than cores and is
+    left untouched, and so is a stream.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
@@ -41,7 +44,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw broker messages: feed_topic, feed_partition, msg_offset, msg_key, value, arrival_ts."""
-    return spread(read_table(spark, data_dir, FEED))
+    return read_table(spark, data_dir, FEED)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

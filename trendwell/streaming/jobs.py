@@ -22,15 +22,14 @@ after a failure overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trendwell.functions.columns import MICROS_PER_MINUTE, is_yes
-from trendwell.operators import decode, land, rsvps
+from trendwell.operators import decode, land, rsvps, scoring
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
 from trendwell.plans import leaderboard, state as saved_state
 from trendwell.plans.counts import hourly_topic_counts
@@ -41,6 +40,9 @@ INTERESTED_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint,
                      "response string, rsvp_id bigint, mtime bigint, guests bigint, event_name string, "
                      "topic_names array<string>")
 WATERMARK = "10 minutes"
+# Live jobs run one micro-batch a minute; replays of stored files run everything available, then stop.
+EVERY_MINUTE = {"processingTime": "1 minute"}
+AVAILABLE_NOW = {"availableNow": True}
 
 
 # -- sources and sinks ---------------------------------------------------------------
@@ -105,23 +107,24 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
 
 # -- stateful de-duplication ---------------------------------------------------------
 
-def _micros(series: pd.Series) -> pd.Series:
-    return series.astype("datetime64[us]").astype("int64")
-
-
 def dedup_state_function(within_minutes: int = 10):
-    """Per RSVP id: keep a copy unless the previous copy arrived less than ``within`` earlier."""
+    """Per RSVP id: keep a copy unless the previous copy arrived less than ``within`` earlier.
+
+    The function only closes over plain values, so executors need pandas but not
+    this package.
+    """
     within_us = int(within_minutes) * MICROS_PER_MINUTE
+    order = ["arrival_ts", *decode.COORDINATES]
 
-    def dedup(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def dedup(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
         rows = pd.concat(list(frames), ignore_index=True)
         if rows.empty:
             return
-        rows = rows.sort_values(["arrival_ts", *decode.COORDINATES], kind="mergesort", ignore_index=True)
-        arrival = _micros(rows["arrival_ts"])
+        rows = rows.sort_values(order, kind="mergesort", ignore_index=True)
+        arrival = rows["arrival_ts"].astype("datetime64[us]").astype("int64")
         previous = arrival.shift(1)
         if state.exists:
             previous.iloc[0] = state.get[0]
@@ -148,37 +151,41 @@ def dedup_stream(interested: DataFrame, within_minutes: int = 10) -> DataFrame:
         GroupStateTimeout.EventTimeTimeout)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def _run(stream_writer, checkpoint: str, trigger: dict | None = None):
+    """Start the query; a run of everything available is awaited, a live query is returned."""
+    trigger = EVERY_MINUTE if trigger is None else trigger
+    query = stream_writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
+    return query
 
 
 # -- jobs ------------------------------------------------------------------------------
 
-def copy_feed(feed: DataFrame, out: str, checkpoint: str) -> None:
+def copy_feed(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Land the raw stream unchanged (exactly once through the file sink's log)."""
     writer = feed.select("feed_topic", "feed_partition", "msg_offset", "value", "arrival_ts") \
         .writeStream.format("parquet").option("path", out)
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, trigger)
 
 
-def dedup_rsvps_stream(feed: DataFrame, out: str, checkpoint: str) -> None:
+def dedup_rsvps_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Write the de-duplicated interested rows of the stream."""
     kept = dedup_stream(interested_stream(feed)).select(
         *decode.COORDINATES, "arrival_ts", "rsvp_id", "mtime", "guests")
-    _run(kept.writeStream.format("parquet").option("path", out), checkpoint)
+    return _run(kept.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
-def hourly_counts_stream(feed: DataFrame, out: str, checkpoint: str) -> None:
+def hourly_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Per micro-batch, the (topic, bucket) weight added by that batch, keyed by batch id."""
     kept = dedup_stream(interested_stream(feed))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(hourly_topic_counts(rsvps.explode_topics(batch)), out, batch_id)
 
-    _run(kept.writeStream.foreachBatch(per_batch), checkpoint)
+    return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -186,7 +193,7 @@ def current_counts(spark: SparkSession, out: str) -> DataFrame:
     return deltas.groupBy("topic", "bucket").agg(F.sum("count").cast("long").alias("count"))
 
 
-def ingest_counts_stream(feed: DataFrame, out: str, checkpoint: str) -> None:
+def ingest_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Messages, malformed and interested per micro-batch, published as metrics and written."""
     decoded = decode.with_decoded(feed.select(*decode.COORDINATES, "arrival_ts", "value"))
     flags = decoded.select(F.col("malformed"), (~F.col("malformed") & is_yes(F.col("response"))).alias("interested"))
@@ -199,7 +206,7 @@ def ingest_counts_stream(feed: DataFrame, out: str, checkpoint: str) -> None:
                            F.count_if("interested").alias("interested"))
         write_batch(counts, out, batch_id)
 
-    _run(observed.writeStream.foreachBatch(per_batch), checkpoint)
+    return _run(observed.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def total_ingest_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -207,7 +214,8 @@ def total_ingest_counts(spark: SparkSession, out: str) -> DataFrame:
                                          for c in ("messages", "malformed", "interested")])
 
 
-def land_feed_stream(feed: DataFrame, records: str, quarantine: str, checkpoint: str) -> None:
+def land_feed_stream(feed: DataFrame, records: str, quarantine: str, checkpoint: str,
+                     trigger: dict | None = None):
     """Typed records and a quarantine, per micro-batch, each record once.
 
     Exact repeats share their arrival time, so the streaming de-duplication on
@@ -220,7 +228,7 @@ def land_feed_stream(feed: DataFrame, records: str, quarantine: str, checkpoint:
         write_batch(land.quarantined_records(batch), quarantine, batch_id)
         write_batch(land.land_rsvp_feed(batch), records, batch_id)
 
-    _run(distinct.writeStream.foreachBatch(per_batch), checkpoint)
+    return _run(distinct.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def _previous_version(spark: SparkSession, path: str, batch_id: int) -> tuple[DataFrame | None, object]:
@@ -238,7 +246,8 @@ def _previous_version(spark: SparkSession, path: str, batch_id: int) -> tuple[Da
 
 
 def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, days: int = 1,
-                    decay: float = 1.0, idle_minutes: int | None = DEFAULT_IDLE_MINUTES) -> None:
+                    decay: float = 1.0, idle_minutes: int | None = DEFAULT_IDLE_MINUTES,
+                    trigger: dict | None = None):
     """The continuous leaderboard: state, snapshot and leaderboard written per micro-batch.
 
     Settings are validated before the stream starts.  ``base`` receives
@@ -270,7 +279,7 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
         finally:
             rows.unpersist()
 
-    _run(kept.writeStream.foreachBatch(per_batch), checkpoint)
+    return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def latest_board(spark: SparkSession, base: str) -> DataFrame:
@@ -293,3 +302,62 @@ def latest_state(spark: SparkSession, base: str) -> DataFrame:
     counts = version.filter(F.col("bucket").isNotNull()).select("topic", "bucket", "count")
     live = version.select("topic", "last_seen").distinct()
     return leaderboard.pack_counts(counts, live)
+
+
+# -- the wall-clock loop ---------------------------------------------------------------
+
+def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, days: int = 1,
+                      decay: float = 1.0, idle_minutes: int = DEFAULT_IDLE_MINUTES, fanout: str = "first",
+                      clock=None, trigger: dict | None = None):
+    """Rank against the wall clock, as the original loop did.
+
+    Unlike :func:`trending_stream`, the instant is the processing time of each
+    micro-batch, a topic's old hours are pruned only when that topic receives
+    new rows, and a topic is forgotten after ``idle_minutes`` of processing time
+    without an update.  Results depend on when batches run, so they are not
+    reproducible; ``clock`` (a function returning a naive UTC ``datetime``) can
+    pin the time.
+    """
+    import datetime as dt
+
+    settings = leaderboard.BoardSettings(n, days, decay, idle_minutes, fanout).validated()
+    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    spark = feed.sparkSession
+    state_path, board_path = os.path.join(base, "state"), os.path.join(base, "leaderboard")
+    kept = dedup_stream(interested_stream(feed))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        now = clock()
+        now_col = F.lit(now).cast("timestamp")
+        now_hour = (F.unix_millis(now_col) / F.lit(3_600_000)).cast("long")
+        added = rsvps.fan_out(batch, settings.fanout).groupBy("topic", "bucket").agg(
+            F.sum("weight").cast("long").alias("count"))
+        table = read_batches(spark, state_path)
+        previous = None
+        if table is not None:
+            earlier = table.filter(F.col("batch_id") < F.lit(int(batch_id)))
+            last = earlier.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                previous = earlier.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        touched = added.select("topic").distinct()
+        fresh = added
+        if previous is not None:
+            kept_hours = previous.join(touched, "topic", "left_semi") \
+                .filter(F.col("bucket") >= now_hour - F.lit(24 * settings.days)).select("topic", "bucket", "count")
+            fresh = kept_hours.unionByName(added)
+        fresh = fresh.groupBy("topic", "bucket").agg(F.sum("count").cast("long").alias("count")) \
+            .withColumn("updated_at", now_col)
+        state = fresh if previous is None else previous.join(touched, "topic", "left_anti").unionByName(fresh)
+        state = state.filter(F.unix_micros(now_col) - F.unix_micros(F.col("updated_at"))
+                             <= F.lit(settings.idle_minutes * MICROS_PER_MINUTE))
+        state = state.cache()
+        try:
+            write_batch(state, state_path, batch_id)
+            scores = scoring.trend_scores(state.withColumn("last_seen", F.col("updated_at")), now_hour,
+                                          settings.decay)
+            board = scoring.top_topics(scores, settings.n).select(now_col.alias("as_of"), "rank", "topic", "trend")
+            write_batch(board, board_path, batch_id)
+        finally:
+            state.unpersist()
+
+    return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)

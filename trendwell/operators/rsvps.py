@@ -210,5 +210,11 @@ def topic_rows(feed: DataFrame, fanout: str = "all", replay: bool = False,
 
 
 def latest_arrival(feed: DataFrame) -> Column:
-    """The feed's latest arrival as a scalar subquery column (evaluated once)."""
-    return feed.agg(F.max("arrival_ts")).scalar()
+    """The feed's latest arrival as a timestamp literal.
+
+    One small aggregate job computes the value once; as a literal it folds into
+    the hour arithmetic and reaches the Parquet scan as a pushed filter, where a
+    scalar subquery would be planned again in every stage that uses it.
+    """
+    value = feed.agg(F.max("arrival_ts")).first()[0]
+    return F.lit(value).cast("timestamp")

@@ -53,7 +53,8 @@ def archive_trending_topics(archive: DataFrame, as_of=None, n: int = 10, days: i
                             idle_minutes: int | None = DEFAULT_IDLE_MINUTES) -> DataFrame:
     """The leaderboard of the archive; ``as_of`` defaults to its latest ``landed_ts``."""
     settings = BoardSettings(n, days, decay, idle_minutes).validated()
-    as_of_col = archive.agg(F.max("landed_ts")).scalar() if as_of is None else as_timestamp(as_of)
+    as_of = archive.agg(F.max("landed_ts")).first()[0] if as_of is None else as_of
+    as_of_col = as_timestamp(as_of)
     return rank_topic_rows(archive_topic_rows(archive), as_of_col, settings)
 
 

@@ -52,14 +52,15 @@ def approx_trending_topics(feed: DataFrame, as_of=None, days: int = 1, decay: fl
 
     Scores are summed per topic with partial aggregation (each task ships one
     value per topic it saw), then every topic at or above 0.75% of the total is
-    reported.  The total is a scalar subquery (a partial aggregate to one value),
-    never a window over all topics.  The score reported is the untruncated
-    decayed sum.
+    reported.  The per-topic scores are checkpointed to the shared checkpoint
+    folder, so the total (a partial aggregate to one value, never a window over
+    all topics) does not run the pipeline again.  The score reported is the
+    untruncated decayed sum.
     """
     settings = BoardSettings(days=days, decay=decay, idle_minutes=idle_minutes).validated()
     as_of_col = resolve_as_of(feed, as_of)
     slots, _ = live_topic_slots(feed_topic_rows(feed, as_of, settings), as_of_col, settings)
     score = decayed_sum(F.col("weight"), F.col("bucket"), hour_of_ts(as_of_col), days, decay)
-    scores = slots.groupBy("topic").agg(score.alias("score_estimate"))
-    total = scores.agg(F.sum("score_estimate")).scalar()
-    return scores.filter(F.col("score_estimate") >= F.lit(HEAVY_SHARE) * total)
+    scores = slots.groupBy("topic").agg(score.alias("score_estimate")).checkpoint()
+    total = scores.agg(F.sum("score_estimate")).first()[0] or 0.0
+    return scores.filter(F.col("score_estimate") >= F.lit(HEAVY_SHARE * total))

@@ -33,13 +33,16 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
 def default_ticks(feed: DataFrame) -> tuple[Column, Column]:
-    """First whole minute at or after the earliest arrival, last at or before the latest."""
-    bounds = feed.agg(F.min("arrival_ts").alias("lo"), F.max("arrival_ts").alias("hi"))
-    lo_us = F.unix_micros(F.col("lo"))
+    """First whole minute at or after the earliest arrival, last at or before the latest.
+
+    Computed once by a small aggregate and returned as literals.
+    """
+    lo_us = F.unix_micros(F.min("arrival_ts"))
     start = F.timestamp_micros(
         F.ceil(lo_us / F.lit(MICROS_PER_MINUTE)).cast("long") * F.lit(MICROS_PER_MINUTE))
-    end = F.date_trunc("minute", F.col("hi"))
-    return bounds.select(start).scalar(), bounds.select(end).scalar()
+    end = F.date_trunc("minute", F.max("arrival_ts"))
+    row = feed.agg(start.alias("start"), end.alias("end")).first()
+    return F.lit(row["start"]).cast("timestamp"), F.lit(row["end"]).cast("timestamp")
 
 
 def _hour_of_tick_us(tick_us: Column) -> Column:

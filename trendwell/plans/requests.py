@@ -172,7 +172,7 @@ def daily_requests(feed: DataFrame, n: int = 10, days: int = 1, decay: float = 0
                    idle_minutes: int | None = 70) -> DataFrame:
     """One request per UTC day with an arrival, at the day's last microsecond or the last arrival."""
     per_day = feed.groupBy(F.to_date("arrival_ts").alias("day")).agg(F.max("arrival_ts").alias("_last"))
-    latest = feed.agg(F.max("arrival_ts")).scalar()
+    latest = F.lit(feed.agg(F.max("arrival_ts")).first()[0]).cast("timestamp")
     day_end = F.col("day").cast("timestamp") + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND")
     return per_day.select(
         "day", F.least(day_end, latest).alias("as_of"), F.lit(int(n)).alias("top_n"),

@@ -16,7 +16,9 @@ times.  Instead the series is built incrementally:
    uses a literal limit, which Spark plans as a partial per-partition group limit
    before the shuffle by tick.
 
-The result equals a separate ranking at every tick.
+The result equals a separate ranking at every tick.  The cells are checkpointed
+(``spark.checkpoint.dir``), so a lost executor never sends the job back to the
+raw messages.
 """
 
 from __future__ import annotations
@@ -88,7 +90,9 @@ def score_series(rows: DataFrame, start: Column, end: Column, step_minutes: int,
         s_end_us = F.unix_micros(F.max("last_arrival").over(session))
         live_last = F.least(F.floor((s_end_us + idle_us - start_us) / step_us).cast("long"), last_index)
     live_first = F.greatest(F.ceil((s_start_us - start_us) / step_us).cast("long"), F.lit(0).cast("long"))
-    cells = cells.withColumn("live_first", live_first).withColumn("live_last", live_last)
+    # The cells feed three branches below; a reliable checkpoint in the shared
+    # checkpoint folder computes them once and cuts the lineage back to the raw feed.
+    cells = cells.withColumn("live_first", live_first).withColumn("live_last", live_last).checkpoint()
 
     def tick_us(index: Column) -> Column:
         return start_us + index * step_us

@@ -61,7 +61,3 @@ def as_timestamp(value) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp")
     return F.lit(value).cast("timestamp")
-
-
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts)

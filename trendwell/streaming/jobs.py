@@ -139,9 +139,19 @@ def dedup_state_function(within_minutes: int = 10):
     return dedup
 
 
-def interested_stream(feed: DataFrame) -> DataFrame:
-    """Decoded, interested rows of a feed stream, with a watermark on arrival."""
-    rows = rsvps.interested_rsvps(feed)
+def interested_stream(feed: DataFrame, metrics: str | None = None) -> DataFrame:
+    """Decoded, interested rows of a feed stream, with a watermark on arrival.
+
+    With ``metrics``, each micro-batch's messages, malformed and interested counts
+    are published under that name in the query's progress (``observe``).
+    """
+    decoded = decode.with_decoded(feed.select(*decode.COORDINATES, "arrival_ts", "value"))
+    interested = ~F.col("malformed") & is_yes(F.col("response"))
+    if metrics:
+        decoded = decoded.observe(metrics, F.count(F.lit(1)).alias("messages"),
+                                  F.count_if(F.col("malformed")).alias("malformed"),
+                                  F.count_if(interested).alias("interested"))
+    rows = decoded.filter(interested).select(*rsvps.RSVP_COLUMNS)
     return rows.withWatermark("arrival_ts", WATERMARK)
 
 
@@ -257,7 +267,7 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
     settings = leaderboard.BoardSettings(n, days, decay, idle_minutes).validated()
     spark = feed.sparkSession
     state_path, board_path = os.path.join(base, "state"), os.path.join(base, "leaderboard")
-    kept = dedup_stream(interested_stream(feed))
+    kept = dedup_stream(interested_stream(feed, metrics="ingest"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         previous, previous_as_of = _previous_version(spark, state_path, batch_id)

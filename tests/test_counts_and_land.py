@@ -54,6 +54,18 @@ def test_reach_estimates_within_bounds(spark):
         assert abs(estimates[topic] - n) <= bound, topic
 
 
+def test_daily_reach_within_bounds(spark):
+    rows = topic_rows(spark, "sf0.01")
+    exact = {(r.topic, r.day): (r.n, r.w) for r in rows.groupBy("topic", F.to_date("arrival_ts").alias("day")).agg(
+        F.countDistinct("rsvp_id").alias("n"), F.sum("weight").alias("w")).collect()}
+    got = {(r.topic, r.day): (r.rsvps_estimate, r.attendees) for r in counts.topic_reach_history(rows).collect()}
+    assert set(got) == set(exact)
+    for key, (n, w) in exact.items():
+        estimate, attendees = got[key]
+        assert attendees == w
+        assert abs(estimate - n) <= (2 if n < 40 else 0.05 * n), key
+
+
 def test_heavy_topics_meet_share_bounds(spark):
     feed = tables.read_feed(spark, data_dir("sf0.01"))
     as_of = "2026-06-20 12:00:00"

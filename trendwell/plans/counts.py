@@ -46,6 +46,18 @@ def approx_topic_rsvps(topic_rows: DataFrame, rsd: float = REACH_RSD) -> DataFra
         F.approx_count_distinct("rsvp_id", rsd).cast("double").alias("rsvps_estimate"))
 
 
+def topic_reach_history(topic_rows: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+    """Per topic and UTC day of arrival: estimated distinct RSVPs and total attendee weight.
+
+    One partial aggregate per (topic, day); the distinct count is a
+    HyperLogLog++ estimate, so a day of a popular topic costs a fixed-size sketch
+    per task instead of a set of ids.
+    """
+    return topic_rows.groupBy("topic", F.to_date("arrival_ts").alias("day")).agg(
+        F.approx_count_distinct("rsvp_id", rsd).cast("double").alias("rsvps_estimate"),
+        F.sum("weight").cast("long").alias("attendees"))
+
+
 def approx_trending_topics(feed: DataFrame, as_of=None, days: int = 1, decay: float = 1.0,
                            idle_minutes: int | None = 70) -> DataFrame:
     """Topics holding a heavy share of the total decayed score, with their score.

@@ -127,6 +127,10 @@ def approx_topic_rsvps(spark, data_dir):
     return counts.approx_topic_rsvps(_topic_rows(spark, data_dir))
 
 
+def topic_reach_history(spark, data_dir):
+    return counts.topic_reach_history(_topic_rows(spark, data_dir))
+
+
 def approx_trending_topics(spark, data_dir):
     return counts.approx_trending_topics(_feed(spark, data_dir))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendwell.functions.columns import MICROS_PER_MINUTE, as_timestamp, hour_of_ts

@@ -6,13 +6,15 @@ rows join the feed's topic rows as rows of their own (weight = count, arrival =
 last_seen), so the idle rule, retention and scoring treat both alike.
 
 Writes replace the state atomically: each run writes a new version folder and
-then points ``_CURRENT`` at it.  Readers follow the pointer, so they see either
-the old or the new state, never a half-written one.
+then appends a commit row naming it.  Readers take the latest committed
+version, so they see either the old or the new state, never a half-written one;
+nothing is deleted.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -116,29 +118,31 @@ def trending_topics_resume(state: DataFrame, feed: DataFrame, as_of=None, n: int
 
 # -- atomic state table ------------------------------------------------------------
 
-POINTER = "_CURRENT"
+COMMITS = "_commits"
 
 
 def read_state_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of a state table, or None when none was written yet."""
-    pointer = os.path.join(path, POINTER)
+    """The latest committed version of a state table, or None when none was committed."""
     try:
-        version = spark.read.text(pointer).first()[0].strip()
+        commits = spark.read.parquet(os.path.join(path, COMMITS))
     except Exception:
         return None
+    version = commits.agg(F.max_by("version", "committed")).first()[0]
+    if version is None:
+        return None
     return spark.read.parquet(os.path.join(path, version))
 
 
 def write_state_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new version of the state table at ``path`` and make it current.
+    """Write ``df`` as a new version of the state table at ``path`` and commit it.
 
-    The data lands in its own folder first; only then is the one-line pointer
-    replaced, so a failure part-way leaves the previous version current.
-    Re-running with the same input writes an identical table.
+    The data lands in its own folder first; only then is one commit row appended,
+    so a failure part-way leaves the previous version current, and readers never
+    see a half-written version.  Earlier versions are kept, nothing is deleted.
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(os.path.join(path, version))
-    spark.createDataFrame([(version,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(os.path.join(path, POINTER))
+    spark.createDataFrame([(version, time.time_ns())], "version string, committed bigint").coalesce(1) \
+        .write.mode("append").parquet(os.path.join(path, COMMITS))
     return version

@@ -3,13 +3,15 @@
 The stream reads broker messages (Kafka, subscribed by topic names) or, for
 replays, Parquet files dropped into a folder.  Offsets are checkpointed by
 Spark; everything a job writes is keyed by micro-batch id, so a batch replayed
-after a failure overwrites its own output instead of adding to it.
+after a failure replaces its own output for readers instead of adding to it.
 
 * Re-deliveries are dropped by a stateful operator keyed by RSVP id
   (``applyInPandasWithState``): it keeps each id's last arrival and drops a
   copy that arrives less than ten minutes after the previous one.  The state
   of an id expires by event-time timeout once the watermark passes its last
   arrival plus ten minutes.
+* Per-batch outputs are append-only: each attempt writes its own folder and
+  then a commit row; readers take the latest committed attempt per batch.
 * Topic state is a table with one version per micro-batch.  Batch N merges the
   version of the latest earlier batch with its own topic rows using the same
   upsert as the batch job (idle rule, retention), writes version N, and ranks
@@ -22,6 +24,8 @@ after a failure overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +47,7 @@ WATERMARK = "10 minutes"
 # Live jobs run one micro-batch a minute; replays of stored files run everything available, then stop.
 EVERY_MINUTE = {"processingTime": "1 minute"}
 AVAILABLE_NOW = {"availableNow": True}
+COMMITS = "_commits"
 
 
 # -- sources and sinks ---------------------------------------------------------------
@@ -92,17 +97,32 @@ def publish_topic(feed: DataFrame, bootstrap_servers: str, topic: str) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id`` of a table, replacing that partition only."""
+    """Write ``df`` as micro-batch ``batch_id`` of a table, without touching earlier writes.
+
+    The rows land in a folder of their own (``batch_id=N/attempt=...``); then one
+    row naming the attempt is appended to ``_commits``.  Readers see only the
+    latest committed attempt of each batch, so a batch replayed after a failure
+    replaces its rows for readers, and an attempt that died before its commit is
+    never read.  Nothing is deleted.
+    """
+    attempt = f"a{uuid.uuid4().hex}"
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
+    df.sparkSession.createDataFrame([(int(batch_id), attempt, time.time_ns())],
+                                    "batch_id bigint, attempt string, committed bigint") \
+        .coalesce(1).write.mode("append").parquet(os.path.join(path, COMMITS))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The committed rows of a per-batch table (latest attempt of each batch), or None."""
     try:
-        return spark.read.parquet(path)
+        commits = spark.read.parquet(os.path.join(path, COMMITS))
+        data = spark.read.parquet(path)
     except Exception:
         return None
+    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed").alias("attempt"))
+    return data.join(F.broadcast(latest), ["batch_id", "attempt"]).drop("attempt")
 
 
 # -- stateful de-duplication ---------------------------------------------------------
@@ -199,7 +219,7 @@ def hourly_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: di
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    deltas = spark.read.parquet(out)
+    deltas = read_batches(spark, out)
     return deltas.groupBy("topic", "bucket").agg(F.sum("count").cast("long").alias("count"))
 
 
@@ -220,7 +240,7 @@ def ingest_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: di
 
 
 def total_ingest_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    return read_batches(spark, out).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                                          for c in ("messages", "malformed", "interested")])
 
 
@@ -294,21 +314,21 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
 
 def latest_board(spark: SparkSession, base: str) -> DataFrame:
     """The leaderboard written by the last micro-batch."""
-    boards = spark.read.parquet(os.path.join(base, "leaderboard"))
-    last = boards.agg(F.max("batch_id")).scalar()
-    return boards.filter(F.col("batch_id") == last).select(*leaderboard.BOARD_COLUMNS)
+    boards = read_batches(spark, os.path.join(base, "leaderboard"))
+    last = boards.agg(F.max("batch_id")).first()[0]
+    return boards.filter(F.col("batch_id") == F.lit(last)).select(*leaderboard.BOARD_COLUMNS)
 
 
 def all_boards(spark: SparkSession, base: str) -> DataFrame:
     """Every leaderboard written, one per micro-batch instant."""
-    return spark.read.parquet(os.path.join(base, "leaderboard")).select(*leaderboard.BOARD_COLUMNS)
+    return read_batches(spark, os.path.join(base, "leaderboard")).select(*leaderboard.BOARD_COLUMNS)
 
 
 def latest_state(spark: SparkSession, base: str) -> DataFrame:
     """The topic state after the last micro-batch, packed per topic."""
-    states = spark.read.parquet(os.path.join(base, "state"))
-    last = states.agg(F.max("batch_id")).scalar()
-    version = states.filter(F.col("batch_id") == last)
+    states = read_batches(spark, os.path.join(base, "state"))
+    last = states.agg(F.max("batch_id")).first()[0]
+    version = states.filter(F.col("batch_id") == F.lit(last))
     counts = version.filter(F.col("bucket").isNotNull()).select("topic", "bucket", "count")
     live = version.select("topic", "last_seen").distinct()
     return leaderboard.pack_counts(counts, live)

@@ -153,7 +153,7 @@ def leaderboard_history(feed: DataFrame, start=None, end=None, step_minutes: int
 
 
 def leaderboard_history_literal(feed: DataFrame, **kwargs) -> DataFrame:
-    """The per-minute series as the original loop printed it: first topic, ten-window replay."""
+    """The per-minute series in the literal counting mode: first topic only, ten-window replay."""
     return leaderboard_history(feed, fanout="first", replay=True, **kwargs)
 
 

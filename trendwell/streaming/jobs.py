@@ -339,7 +339,7 @@ def latest_state(spark: SparkSession, base: str) -> DataFrame:
 def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, days: int = 1,
                       decay: float = 1.0, idle_minutes: int = DEFAULT_IDLE_MINUTES, fanout: str = "first",
                       clock=None, trigger: dict | None = None):
-    """Rank against the wall clock, as the original loop did.
+    """Rank against the wall clock, continuously.
 
     Unlike :func:`trending_stream`, the instant is the processing time of each
     micro-batch, a topic's old hours are pruned only when that topic receives

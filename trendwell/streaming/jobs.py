@@ -40,9 +40,9 @@ from trendwell.plans.counts import hourly_topic_counts
 
 FEED_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, msg_key string, value string, "
                "arrival_ts timestamp")
-INTERESTED_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, arrival_ts timestamp, "
-                     "response string, rsvp_id bigint, mtime bigint, guests bigint, event_name string, "
-                     "topic_names array<string>")
+RSVP_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, arrival_ts timestamp, "
+               "response string, rsvp_id bigint, mtime bigint, guests bigint, event_name string, "
+               "topic_names array<string>, interested boolean")
 WATERMARK = "10 minutes"
 # Live jobs run one micro-batch a minute; replays of stored files run everything available, then stop.
 EVERY_MINUTE = {"processingTime": "1 minute"}
@@ -130,8 +130,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
 def dedup_state_function(within_minutes: int = 10):
     """Per RSVP id: keep a copy unless the previous copy arrived less than ``within`` earlier.
 
-    The function only closes over plain values, so executors need pandas but not
-    this package.
+    Rows that are not interested pass through unchanged and leave the state
+    alone; they only carry their arrival time to the micro-batch.  The function
+    only closes over plain values, so executors need pandas but not this package.
     """
     within_us = int(within_minutes) * MICROS_PER_MINUTE
     order = ["arrival_ts", *decode.COORDINATES]
@@ -141,6 +142,12 @@ def dedup_state_function(within_minutes: int = 10):
             state.remove()
             return
         rows = pd.concat(list(frames), ignore_index=True)
+        if rows.empty:
+            return
+        others = rows[~rows["interested"].to_numpy(dtype=bool)]
+        if not others.empty:
+            yield others
+        rows = rows[rows["interested"].to_numpy(dtype=bool)]
         if rows.empty:
             return
         rows = rows.sort_values(order, kind="mergesort", ignore_index=True)
@@ -159,9 +166,10 @@ def dedup_state_function(within_minutes: int = 10):
     return dedup
 
 
-def interested_stream(feed: DataFrame, metrics: str | None = None) -> DataFrame:
-    """Decoded, interested rows of a feed stream, with a watermark on arrival.
+def rsvp_stream(feed: DataFrame, metrics: str | None = None) -> DataFrame:
+    """Decoded rows of a feed stream with an ``interested`` flag and a watermark on arrival.
 
+    Rows that are not interested keep only their coordinates, id and arrival.
     With ``metrics``, each micro-batch's messages, malformed and interested counts
     are published under that name in the query's progress (``observe``).
     """
@@ -171,16 +179,27 @@ def interested_stream(feed: DataFrame, metrics: str | None = None) -> DataFrame:
         decoded = decoded.observe(metrics, F.count(F.lit(1)).alias("messages"),
                                   F.count_if(F.col("malformed")).alias("malformed"),
                                   F.count_if(interested).alias("interested"))
-    rows = decoded.filter(interested).select(*rsvps.RSVP_COLUMNS)
+    payload = ["response", "mtime", "guests", "event_name", "topic_names"]
+    rows = decoded.select(
+        *decode.COORDINATES, "arrival_ts",
+        *[F.when(interested, F.col(c)).alias(c) for c in payload[:1]], "rsvp_id",
+        *[F.when(interested, F.col(c)).alias(c) for c in payload[1:]],
+        interested.alias("interested"))
     return rows.withWatermark("arrival_ts", WATERMARK)
 
 
-def dedup_stream(interested: DataFrame, within_minutes: int = 10) -> DataFrame:
-    return interested.groupBy("rsvp_id").applyInPandasWithState(
-        dedup_state_function(within_minutes), INTERESTED_SCHEMA, "last_arrival_us long", "append",
+def dedup_stream(rows: DataFrame, within_minutes: int = 10) -> DataFrame:
+    """Interested rows de-duplicated by RSVP id; other rows passed through (``interested`` false)."""
+    return rows.groupBy("rsvp_id").applyInPandasWithState(
+        dedup_state_function(within_minutes), RSVP_SCHEMA, "last_arrival_us long", "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
+def kept_rows(batch: DataFrame) -> DataFrame:
+    """The interested, de-duplicated rows of a micro-batch."""
+    return batch.filter(F.col("interested")).drop("interested")
+
+
 def _run(stream_writer, checkpoint: str, trigger: dict | None = None):
     """Start the query; a run of everything available is awaited, a live query is returned."""
     trigger = EVERY_MINUTE if trigger is None else trigger
@@ -203,17 +222,17 @@ def copy_feed(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None =
 
 def dedup_rsvps_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Write the de-duplicated interested rows of the stream."""
-    kept = dedup_stream(interested_stream(feed)).select(
+    kept = dedup_stream(rsvp_stream(feed)).filter(F.col("interested")).select(
         *decode.COORDINATES, "arrival_ts", "rsvp_id", "mtime", "guests")
     return _run(kept.writeStream.format("parquet").option("path", out), checkpoint, trigger)
 
 
 def hourly_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Per micro-batch, the (topic, bucket) weight added by that batch, keyed by batch id."""
-    kept = dedup_stream(interested_stream(feed))
+    kept = dedup_stream(rsvp_stream(feed))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_topic_counts(rsvps.explode_topics(batch)), out, batch_id)
+        write_batch(hourly_topic_counts(rsvps.explode_topics(kept_rows(batch))), out, batch_id)
 
     return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
@@ -287,13 +306,15 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
     settings = leaderboard.BoardSettings(n, days, decay, idle_minutes).validated()
     spark = feed.sparkSession
     state_path, board_path = os.path.join(base, "state"), os.path.join(base, "leaderboard")
-    kept = dedup_stream(interested_stream(feed, metrics="ingest"))
+    kept = dedup_stream(rsvp_stream(feed, metrics="ingest"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         previous, previous_as_of = _previous_version(spark, state_path, batch_id)
-        rows = rsvps.explode_topics(batch).select("topic", "weight", "bucket", "arrival_ts").cache()
+        batch = batch.cache()
+        rows = rsvps.explode_topics(kept_rows(batch)).select("topic", "weight", "bucket", "arrival_ts")
         try:
-            latest = rows.agg(F.max("arrival_ts")).first()[0]
+            # The instant is the latest arrival of any message so far, kept or not.
+            latest = batch.agg(F.max("arrival_ts")).first()[0]
             candidates = [t for t in (latest, previous_as_of) if t is not None]
             if not candidates:
                 return
@@ -307,7 +328,7 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
             board = leaderboard.rank_topic_rows(all_rows, as_of_col, settings)
             write_batch(board, board_path, batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
@@ -354,9 +375,10 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     spark = feed.sparkSession
     state_path, board_path = os.path.join(base, "state"), os.path.join(base, "leaderboard")
-    kept = dedup_stream(interested_stream(feed))
+    kept = dedup_stream(rsvp_stream(feed))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = kept_rows(batch)
         now = clock()
         now_col = F.lit(now).cast("timestamp")
         now_hour = (F.unix_millis(now_col) / F.lit(3_600_000)).cast("long")

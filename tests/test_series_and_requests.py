@@ -94,3 +94,20 @@ def test_series_plan_limits_each_tick_before_the_shuffle(spark):
     df = sample_feed(spark)
     plan = history.leaderboard_history(df, start=at(0), end=at(100))._jdf.queryExecution().executedPlan()
     assert "WindowGroupLimit" in plan.toString()
+
+
+def test_zero_timeout_requests_equal_single_runs(spark):
+    rows = [rsvp(1, at(0)), rsvp(2, at(5), ("B",)), rsvp(3, at(5), ("C",), "F"), rsvp(4, at(9, 30), ("A",))]
+    df = feed(spark, rows)
+    reqs = spark.createDataFrame(
+        [(1, at(5), 10, 1, 1.0, 0, "all", False), (2, at(6), 10, 1, 1.0, 0, "all", False),
+         (3, at(9, 30), 10, 1, 0.0, 0, "all", False), (4, at(9, 30), 10, 1, 0.0, 5, "all", False)],
+        "request_id bigint, as_of timestamp, top_n int, days int, decay double, idle_minutes int, "
+        "fanout string, replay boolean")
+    got = {}
+    for r in requests.board_request_leaderboards(df, reqs).collect():
+        got.setdefault(r.request_id, []).append((r.rank, r.topic, r.trend))
+    assert sorted(got.get(1, [])) == single(df, at(5), idle_minutes=0)
+    assert 2 not in got and single(df, at(6), idle_minutes=0) == []
+    assert sorted(got.get(3, [])) == single(df, at(9, 30), idle_minutes=0, decay=0.0)
+    assert sorted(got.get(4, [])) == single(df, at(9, 30), idle_minutes=5, decay=0.0)

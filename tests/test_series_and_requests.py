@@ -111,3 +111,15 @@ def test_zero_timeout_requests_equal_single_runs(spark):
     assert 2 not in got and single(df, at(6), idle_minutes=0) == []
     assert sorted(got.get(3, [])) == single(df, at(9, 30), idle_minutes=0, decay=0.0)
     assert sorted(got.get(4, [])) == single(df, at(9, 30), idle_minutes=5, decay=0.0)
+
+
+def test_history_without_timeout_equals_ranking(spark):
+    df = sample_feed(spark)
+    series = history.leaderboard_history(df, start=at(0), end=at(600), step_minutes=60, idle_minutes=None,
+                                         days=2, decay=0.5).collect()
+    by_tick = {}
+    for r in series:
+        by_tick.setdefault(r.as_of, []).append((r.rank, r.topic, r.trend))
+    for k in range(0, 11, 3):
+        tick = at(k * 60)
+        assert sorted(by_tick.get(tick, [])) == single(df, tick, idle_minutes=None, days=2, decay=0.5), tick

@@ -9,6 +9,7 @@ from trendwell.functions.columns import hour_of_ts
 from trendwell.operators.decode import COORDINATES
 from trendwell.operators.scoring import decayed_sum
 from trendwell.plans.leaderboard import BoardSettings, feed_topic_rows, live_topic_slots, resolve_as_of
+from trendwell.session import reliable_checkpoint
 
 # Relative standard deviation asked of the HyperLogLog++ sketch: far inside a 5% bound.
 REACH_RSD = 0.01
@@ -73,6 +74,6 @@ def approx_trending_topics(feed: DataFrame, as_of=None, days: int = 1, decay: fl
     as_of_col = resolve_as_of(feed, as_of)
     slots, _ = live_topic_slots(feed_topic_rows(feed, as_of, settings), as_of_col, settings)
     score = decayed_sum(F.col("weight"), F.col("bucket"), hour_of_ts(as_of_col), days, decay)
-    scores = slots.groupBy("topic").agg(score.alias("score_estimate")).checkpoint()
+    scores = reliable_checkpoint(slots.groupBy("topic").agg(score.alias("score_estimate")))
     total = scores.agg(F.sum("score_estimate")).first()[0] or 0.0
     return scores.filter(F.col("score_estimate") >= F.lit(HEAVY_SHARE * total))

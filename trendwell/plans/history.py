@@ -30,6 +30,7 @@ from trendwell.functions.columns import MICROS_PER_MINUTE, decay_coefficient, tr
 from trendwell.operators.scoring import render_boards
 from trendwell.operators.sessions import slot_column
 from trendwell.plans.leaderboard import BoardSettings, feed_topic_rows
+from trendwell.session import reliable_checkpoint
 
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
@@ -92,7 +93,7 @@ def score_series(rows: DataFrame, start: Column, end: Column, step_minutes: int,
     live_first = F.greatest(F.ceil((s_start_us - start_us) / step_us).cast("long"), F.lit(0).cast("long"))
     # The cells feed three branches below; a reliable checkpoint in the shared
     # checkpoint folder computes them once and cuts the lineage back to the raw feed.
-    cells = cells.withColumn("live_first", live_first).withColumn("live_last", live_last).checkpoint()
+    cells = reliable_checkpoint(cells.withColumn("live_first", live_first).withColumn("live_last", live_last))
 
     def tick_us(index: Column) -> Column:
         return start_us + index * step_us

@@ -43,3 +43,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
+
+    The SparkContext's checkpoint directory is taken from ``spark.checkpoint.dir``
+    when it is not set yet; without either, this fails rather than fall back to a
+    machine-local folder.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each takes a session and the folder holding the tables.
 
 Every job reads the tables it needs, with the default settings of its purpose,
-and returns a lazy DataFrame.  Jobs whose purpose includes writing (state
+and returns a lazy DataFrame.  Jobs first apply the session settings they are
+defined under (UTC, adaptive execution).  Jobs whose purpose includes writing (state
 tables, landed records, quarantine) write under the folder named by the
 session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
@@ -16,12 +17,20 @@ from pyspark.sql import functions as F
 
 from trendwell.operators import decode, land, rsvps, scoring, sessions
 from trendwell.plans import archive, audits, counts, history, leaderboard, requests, state
-from trendwell.session import checkpoint_dir
+from trendwell.session import REQUIRED_CONF, checkpoint_dir
 from trendwell.sources import tables
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the settings the jobs are defined under: UTC times and adaptive execution."""
+    for key, value in REQUIRED_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_feed(spark, data_dir)
+    return tables.read_feed(prepare(spark), data_dir)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -52,11 +61,11 @@ def json_fields(spark, data_dir):
 
 
 def encode_rsvp_json(spark, data_dir):
-    return land.encode_rsvp_json(tables.read_archive(spark, data_dir))
+    return land.encode_rsvp_json(tables.read_archive(prepare(spark), data_dir))
 
 
 def read_capture_lines(spark, data_dir):
-    return audits.read_capture_lines(tables.read_capture(spark, data_dir))
+    return audits.read_capture_lines(tables.read_capture(prepare(spark), data_dir))
 
 
 def land_rsvp_feed(spark, data_dir):
@@ -150,7 +159,7 @@ def expire_idle_topics(spark, data_dir):
 # -- saved state ---------------------------------------------------------------------
 
 def _state(spark, data_dir):
-    return tables.read_topic_state(spark, data_dir)
+    return tables.read_topic_state(prepare(spark), data_dir)
 
 
 def trend_scores(spark, data_dir):
@@ -256,11 +265,11 @@ def leaderboard_text_history(spark, data_dir):
 
 
 def validate_board_requests(spark, data_dir):
-    return requests.validate_board_requests(tables.read_board_requests(spark, data_dir))
+    return requests.validate_board_requests(tables.read_board_requests(prepare(spark), data_dir))
 
 
 def board_request_leaderboards(spark, data_dir):
-    return requests.board_request_leaderboards(_feed(spark, data_dir), tables.read_board_requests(spark, data_dir))
+    return requests.board_request_leaderboards(_feed(spark, data_dir), tables.read_board_requests(prepare(spark), data_dir))
 
 
 def daily_popular_topics(spark, data_dir):
@@ -268,15 +277,15 @@ def daily_popular_topics(spark, data_dir):
 
 
 def archive_hourly_topic_counts(spark, data_dir):
-    return archive.archive_hourly_topic_counts(tables.read_archive(spark, data_dir))
+    return archive.archive_hourly_topic_counts(tables.read_archive(prepare(spark), data_dir))
 
 
 def archive_trending_topics(spark, data_dir):
-    return archive.archive_trending_topics(tables.read_archive(spark, data_dir))
+    return archive.archive_trending_topics(tables.read_archive(prepare(spark), data_dir))
 
 
 def trending_topics_with_history(spark, data_dir):
-    return archive.trending_topics_with_history(tables.read_archive(spark, data_dir), _feed(spark, data_dir))
+    return archive.trending_topics_with_history(tables.read_archive(prepare(spark), data_dir), _feed(spark, data_dir))
 
 
 # -- audits --------------------------------------------------------------------------
@@ -290,4 +299,4 @@ def redelivery_audit(spark, data_dir):
 
 
 def capture_ingest_audit(spark, data_dir):
-    return audits.capture_ingest_audit(tables.read_capture(spark, data_dir))
+    return audits.capture_ingest_audit(tables.read_capture(prepare(spark), data_dir))

@@ -14,6 +14,7 @@ RUNS = 10
 DEPTH = 3
 SMALL_BUCKET = 50
 BLOCK = 1000
+SKETCH = 64
 CACHED_WORDS = 1_000_000
 TOKENS_AT_ONCE = 20_000
 
@@ -99,21 +100,15 @@ def _shared(lists, weights=None):
     return total
 
 
-def _links(bucket, rows, copies, sets, buckets, blocks, threshold):
-    """Of one bucket's members: whom each is linked to by number of documents, and a common root.
-
-    Two members that also meet in a bucket with a smaller number are counted there.
-    """
+def _links(rows, copies, sets, blocks, similar):
+    """Of one group's members: how many documents each is similar to, and a common root."""
     size = np.array([len(s) for s in sets], np.float32)
-    both = _shared(sets)
-    linked = both >= threshold * (size[:, None] + size[None, :] - both) - 1e-3
+    linked = similar(_shared(sets), size[:, None], size[None, :])
     if blocks is not None:
         linked &= blocks[:, None] != blocks[None, :]
     np.fill_diagonal(linked, False)
     if not linked.any():
         return None
-    linked &= _shared([b[b < bucket] for b in buckets]) == 0
-    np.fill_diagonal(linked, False)
     root, before = rows.copy(), None
     while before is None or (root != before).any():
         before = root
@@ -122,6 +117,48 @@ def _links(bucket, rows, copies, sets, buckets, blocks, threshold):
     return pd.DataFrame({"row": rows[found], "root": root[found], "links": (linked @ copies)[found]})
 
 
+def compare(members: DataFrame, similar) -> DataFrame:
+    """Compare all members of each group; (row, root, links), once or more per similar member.
+
+    ``members`` has bucket, count (of the bucket's members), row, copies, shingles.
+    ``similar(shared, size, other_size)`` judges pairs by matrices.  A group of more than
+    ``BLOCK`` members is compared by pairs of blocks, each member going to all pairs of its
+    own block, so no task holds more than two blocks.
+    """
+    n_blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    own = F.pmod(F.hash("row"), n_blocks)
+    pair = F.explode(F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda k: F.struct(
+        F.least(k, own).alias("low"), F.greatest(k, own).alias("high"))))
+    spread = members.select("*", own.alias("block"), pair.alias("pair")).select(
+        "bucket", "pair.low", "pair.high", "block", "row", "copies", "shingles")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def links(g):
+            if len(g) < 2:
+                return None
+            blocks = g["block"].to_numpy() if g["low"].iat[0] != g["high"].iat[0] else None
+            return _links(g["row"].to_numpy(), g["copies"].to_numpy().astype(np.float64),
+                          list(g["shingles"]), blocks, similar)
+
+        rest = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            keys = batch[["bucket", "low", "high"]].to_numpy()
+            starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1])
+            out = [links(batch.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:]) if b - a > 1]
+            if out := [x for x in out if x is not None]:
+                yield pd.concat(out)
+            rest = batch.iloc[starts[-1]:]
+        if rest is not None and (last := links(rest)) is not None:
+            yield last
+
+    keys = ["bucket", "low", "high"]
+    return staged(spread.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+        run, "row long, root long, links double"), "links")
+
+
 def connect(edges: DataFrame) -> DataFrame:
     """Connected components of (row, root) edges: (row, root) with each component's smallest root.
 
@@ -150,8 +187,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     Documents with equal sets are copies; one of them stands for all.  The others are split,
     run by run, along randomly chosen tokens that they share; small buckets are compared at
-    once, large ones split further.  What is still large holds truly similar documents, and
-    is compared in blocks, exactly and whole.  A pair at the threshold is found by a run with
+    once, large ones split further.  Buckets compare short sketches only.  What they connect
+    forms groups, in which all pairs are compared by their whole sets, in blocks.  A pair at the threshold is found by a run with
     a chance of at least 0.37, by all ten with 0.99; closer pairs are found more surely.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the largest id of the linked
@@ -190,46 +227,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         ready = active if depth == DEPTH - 1 else active.where(F.col("count") <= SMALL_BUCKET)
         buckets.append(ready.select("row", "copies", F.col("node").alias("bucket"), "count"))
         active = active.where(F.col("count") > SMALL_BUCKET).drop("node", "count")
-    found = buckets[0].unionByName(buckets[1]).unionByName(buckets[2]).distinct()
-    places = found.groupBy("row", "copies").agg(
-        F.collect_list(F.struct("bucket", "count")).alias("places"), F.sort_array(F.collect_list("bucket")).alias("buckets"))
-
-    # A bucket of many blocks is compared by pairs of blocks; a member goes to each pair of its own.
-    n_blocks = F.ceil(F.col("place.count") / BLOCK).cast("int")
-    own = F.pmod(F.hash("row"), n_blocks)
-    pair = F.explode(F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda k: F.struct(
-        F.least(k, own).alias("low"), F.greatest(k, own).alias("high"))))
-    spread = (places.join(sets.select("row", "shingles"), "row")
-              .select("row", "copies", "shingles", "buckets", F.explode("places").alias("place"))
-              .select("*", own.alias("block"), pair.alias("pair"))
-              .select(F.col("place.bucket").alias("bucket"), "pair.low", "pair.high", "block", "row", "copies",
-                      "shingles", "buckets"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def links(g):
-            if len(g) < 2:
-                return None
-            blocks = g["block"].to_numpy() if g["low"].iat[0] != g["high"].iat[0] else None
-            return _links(g["bucket"].iat[0], g["row"].to_numpy(), g["copies"].to_numpy().astype(np.float64),
-                          [s.view(np.uint32) for s in g["shingles"]], list(g["buckets"]), blocks, threshold)
-
-        rest = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            keys = batch[["bucket", "low", "high"]].to_numpy()
-            starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1])
-            out = [links(batch.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:]) if b - a > 1]
-            if out := [x for x in out if x is not None]:
-                yield pd.concat(out)
-            rest = batch.iloc[starts[-1]:]
-        if rest is not None and (last := links(rest)) is not None:
-            yield last
-
-    keys = ["bucket", "low", "high"]
-    links = staged(spread.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
-        compare, "row long, root long, links double"), "links")
+    places = buckets[0].unionByName(buckets[1]).unionByName(buckets[2]).distinct()
+
+    # In the buckets, the smallest hashes of each set show who may be similar.
+    sketches = sets.select("row", F.slice("shingles", 1, SKETCH).alias("shingles"))
+    likely = compare(places.join(sketches, "row"), lambda shared, a, b: shared >= 0.6 * np.minimum(a, b))
+    groups = connect(likely.select("row", "root"))
+    groups = staged(groups.unionByName(groups.select(F.col("root").alias("row"), "root").distinct()), "likely-groups")
+    sizes = groups.groupBy("root").count()
+    members = join_groups(groups, sizes, ["root"], "inner").withColumnRenamed("root", "bucket").join(leaders, "row")
+    links = compare(members.join(sets.select("row", "shingles"), "row"),
+                    lambda shared, a, b: shared >= threshold * (a + b - shared) - 1e-3)
     roots = connect(links.select("row", "root"))
     degree = links.groupBy("row").agg(F.sum("links").cast("long").alias("links"))
 

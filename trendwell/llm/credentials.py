@@ -98,7 +98,8 @@ def _examples(text: str) -> Iterator[tuple]:
     starts, ends, ids = features(text)
     if len(starts) < SPAN:
         return
-    tags = labels(starts, ends, base_secrets(text))
+    values = [(m.start(1), 0, m.end(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
+    tags = labels(starts, ends, values + [s for s in base_secrets(text) if s[1]])
     numbers = np.flatnonzero((ids[:, 1] - OFFSETS[1]) & 1)
     centres = {*np.flatnonzero(tags == BEGIN)[:4], *numbers[:: max(1, len(numbers) // 3)][:3], len(starts) // 2}
     for c in centres:

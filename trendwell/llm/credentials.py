@@ -23,6 +23,7 @@ WORDS = 1 << 12
 GROUPS = np.array([8, 8, 5, 2, 4, WORDS, WORDS, WORDS, 8])
 OFFSETS = np.cumsum(GROUPS) - GROUPS
 SPAN = 17
+MIN_SEEN = 5
 
 _codes = np.arange(128)
 _DIGIT = (_codes >= 48) & (_codes <= 57)
@@ -107,10 +108,11 @@ def _examples(text: str) -> Iterator[tuple]:
         yield ids[at:at + SPAN].ravel().tolist(), tags[at:at + SPAN].tolist()
 
 
-def train(ids, tags, rounds: int = 150, decay: float = 1e-4) -> dict:
+def train(ids, tags, common=1.0, rounds: int = 150, decay: float = 1e-4) -> dict:
     """Maximise the likelihood of the tag sequences, by forward-backward and Adam.
 
-    ``ids`` is (sequences, tokens, feature groups), ``tags`` is (sequences, tokens).
+    ``ids`` is (sequences, tokens, feature groups), ``tags`` is (sequences, tokens).  Features
+    whose entry in ``common`` is 0 keep weight 0.
     """
     n, steps = tags.shape
     p = {"emit": np.zeros((GROUPS.sum(), 3)), "move": np.zeros((3, 3))}
@@ -137,7 +139,7 @@ def train(ids, tags, rounds: int = 150, decay: float = 1e-4) -> dict:
         expected = {"move": pairs.sum((0, 1)), "emit": np.stack([np.bincount(
             ids.ravel(), np.repeat(belief[:, :, tag].ravel(), ids.shape[2]), GROUPS.sum()) for tag in range(3)], 1)}
         for k in p:
-            g = (gold[k] - expected[k]) / n - decay * p[k]
+            g = ((gold[k] - expected[k]) / n - decay * p[k]) * (common if k == "emit" else 1)
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g ** 2
             p[k] += 0.1 * (mean[k] / (1 - 0.9 ** r)) / (np.sqrt(square[k] / (1 - 0.99 ** r)) + 1e-8)
@@ -209,7 +211,13 @@ def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", documents:
     if not any(BEGIN in r.tags for r in rows):
         return None
     rows.sort(key=lambda r: r.ids)
-    return train(np.array([r.ids for r in rows]).reshape(len(rows), SPAN, -1), np.array([r.tags for r in rows]))
+    ids, tags = np.array([r.ids for r in rows]).reshape(len(rows), SPAN, -1), np.array([r.tags for r in rows])
+    # A second copy with neighbours drawn at random: shape has to do where the words are new.
+    strange = ids.copy()
+    strange[..., 5:8] = OFFSETS[5:8] + np.random.default_rng(1).integers(1, WORDS, strange[..., 5:8].shape)
+    # Words seen a few times only would be learned by heart, with secrets that no pattern matched.
+    common = np.bincount(ids.ravel(), minlength=GROUPS.sum())[:, None] >= MIN_SEEN
+    return train(np.concatenate([ids, strange]), np.concatenate([tags, tags]), common)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", model: dict | None = None) -> DataFrame:

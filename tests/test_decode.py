@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.helpers import DAY, feed, message
+from tests.helpers import DAY, at, feed, message, millis
 from trendwell.operators import decode, rsvps
 
 
@@ -116,3 +116,18 @@ def test_filter_pushdown_reaches_scan(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(arrival_ts), LessThanOrEqual(arrival_ts" in plan
     assert "msg_key" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_harmless_bad_input(spark):
+    """One message of each kind that used to stop a job or to be read wrongly; all made up."""
+    from trendwell.plans.leaderboard import trending_topics
+
+    good = message(1, "yes", 0, ["A"], "E", millis(at()))
+    values = [good + good, good + " junk", "[1,2] junk", '{"response":"no","response":"yes","guests":2.9999999999}',
+              message(2, "yes", 9223372036854775807, ["A"], "E", millis(at())), message(3, mtime=1780000000123456789)]
+    rows = feed(spark, [(v, at(k)) for k, v in enumerate(values)])
+    found = {r.msg_offset: r for r in decode.decode_rsvps(rows).collect()}
+    assert [found[k].malformed for k in range(6)] == [True, True, True, False, False, False]
+    assert (found[3].response, found[3].guests) == ("yes", 2)
+    assert {r.reason for r in decode.quarantine_malformed(rows).collect()} == {"syntax"}
+    assert trending_topics(rows).count() == 2

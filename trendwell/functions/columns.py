@@ -16,6 +16,8 @@ TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 
 MILLIS_PER_HOUR = 3_600_000
 MICROS_PER_MINUTE = 60_000_000
+LARGEST_SCORE = 9.0e18
+LARGEST_WEIGHT = 1_000_000_000
 
 
 def strip_ws(c: Column) -> Column:
@@ -28,9 +30,14 @@ def is_yes(response: Column) -> Column:
     return F.coalesce(F.lower(strip_ws(response)) == F.lit("yes"), F.lit(False))
 
 
+def weight_of(guests: Column) -> Column:
+    """The RSVP and its guests.  Absurd numbers end at ``LARGEST_WEIGHT``, so sums can't overflow."""
+    return F.lit(1) + F.greatest(F.least(guests, F.lit(LARGEST_WEIGHT)), F.lit(-LARGEST_WEIGHT))
+
+
 def hour_of_millis(millis: Column) -> Column:
     """Epoch milliseconds to the hour number, truncating toward zero (like ``div``)."""
-    return ((millis - millis % F.lit(MILLIS_PER_HOUR)) / F.lit(MILLIS_PER_HOUR)).cast("long")
+    return F.call_function("div", millis, F.lit(MILLIS_PER_HOUR))
 
 
 def hour_of_ts(ts: Column) -> Column:
@@ -51,9 +58,11 @@ def truncated_trend(score: Column) -> Column:
     """Round the decayed sum to six decimals, then truncate toward zero.
 
     Rounding first hides floating-point noise, so that 49 * (1/49) is 1 and a sum
-    does not depend on the order in which partitions were added up.
+    does not depend on the order in which partitions were added up.  Scores beyond the
+    range of a bigint (a negative decay can make them) end at ``LARGEST_SCORE``.
     """
-    return F.coalesce(F.round(score, 6).cast("long"), F.lit(0).cast("long"))
+    bounded = F.greatest(F.least(F.round(score, 6), F.lit(LARGEST_SCORE)), F.lit(-LARGEST_SCORE))
+    return F.coalesce(bounded.cast("long"), F.lit(0).cast("long"))
 
 
 def as_timestamp(value) -> Column:

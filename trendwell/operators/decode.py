@@ -41,20 +41,33 @@ MESSAGE_TYPE = (
 )
 
 
+def parse_message(value: Column) -> Column:
+    """The message as a variant; null unless the text is exactly one JSON value.
+
+    ``try_parse_json`` stops after the first complete value.  Inside brackets, a second
+    value or junk after the first is an error or a second element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    element = lambda v, k: F.try_variant_get(v, f"$[{k}]", "variant")
+    # A lambda names the parsed value, so that its two uses don't parse it twice.
+    return F.get(F.transform(F.array(wrapped), lambda v: F.when(element(v, 1).isNull(), element(v, 0))), F.lit(0))
+
+
 def _get(v: Column, path: str, type_name: str) -> Column:
     return F.try_variant_get(v, path, type_name)
 
 
 def number_value(text: Column) -> Column:
     """A JSON number or numeric string, truncated toward zero to bigint; null otherwise."""
-    return text.try_cast("decimal(38,9)").try_cast("bigint")
+    # The cast to nine decimals rounds, so further digits are cut off before it.
+    short = F.regexp_replace(text, r"^([^eE]*\.[0-9]{9})[0-9]+(\s*)$", "$1$2")
+    return short.try_cast("decimal(38,9)").try_cast("bigint")
 
 
 def is_object_text(value: Column) -> Column:
     """The trimmed text starts with "{" and ends with "}".
 
-    ``try_parse_json`` stops after the first complete value, so junk after the
-    closing brace of an object must be caught by this check.
+    ``parse_message`` reads up to a closing bracket, so text after one must be caught here.
     """
     stripped = strip_ws(value)
     return F.startswith(stripped, F.lit("{")) & F.endswith(stripped, F.lit("}"))
@@ -110,7 +123,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     df = spread(df)
     keep = [F.col(c) for c in df.columns]
     value = F.col(value_col)
-    parsed = df.select(*keep, F.try_parse_json(value).alias(_PARSED))
+    parsed = df.select(*keep, parse_message(value).alias(_PARSED))
     extracted = parsed.select(*keep, F.col(_PARSED), _get(F.col(_PARSED), "$", MESSAGE_TYPE).alias("_msg"))
     judged = extracted.select(*keep, "_msg",
                               malformed_reason(value, F.col(_PARSED), F.col("_msg")).alias("_reason"))
@@ -143,7 +156,7 @@ def json_fields(feed: DataFrame) -> DataFrame:
     Types are checked strictly and no defaults are applied: a value of another
     JSON type, an absent value and a message that is not an object give null.
     """
-    v = F.try_parse_json(F.col("value"))
+    v = parse_message(F.col("value"))
     parsed = spread(feed.select(*COORDINATES, "value")).select(*COORDINATES, "value", v.alias(_PARSED))
     v = F.col(_PARSED)
     is_object = v.isNotNull() & is_object_text(F.col("value"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwell.operators.decode import COORDINATES, MESSAGE_TYPE, malformed_reason, number_value
-from trendwell.sources.tables import spread
+from trendwell.operators.decode import COORDINATES, MESSAGE_TYPE, malformed_reason, number_value, parse_message
+from trendwell.sources.tables import read_if_exists, spread
 
 # Every archive column as the loader reads it from a message.  Integers come in as
 # text and are converted like the RSVP numbers (numbers and numeric strings,
@@ -63,7 +63,7 @@ def decode_records(feed: DataFrame) -> DataFrame:
     collapse afterwards, so the shuffle never sits between the scan and the parse.
     """
     records = spread(feed.select(*COORDINATES, "arrival_ts", "value"))
-    parsed = records.select("*", F.try_parse_json("value").alias("_variant"))
+    parsed = records.select("*", parse_message(F.col("value")).alias("_variant"))
     extracted = parsed.select(
         "*", F.try_variant_get(F.col("_variant"), "$", MESSAGE_TYPE).alias("_msg"),
         F.try_variant_get(F.col("_variant"), "$", RECORD_TYPE).alias("_rec"))
@@ -93,11 +93,8 @@ def append_new(df: DataFrame, path: str, key: list[str]) -> int:
     appended.
     """
     spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(*key)
-        new = df.join(existing, key, "left_anti")
-    except Exception:
-        new = df
+    existing = read_if_exists(spark, path)
+    new = df if existing is None else df.join(existing.select(*key), key, "left_anti")
     new = new.cache()
     try:
         count = new.count()

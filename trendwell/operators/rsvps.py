@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import MICROS_PER_MINUTE, hour_of_millis, hour_of_ts, is_yes, strip_ws
+from trendwell.functions.columns import MICROS_PER_MINUTE, hour_of_millis, hour_of_ts, is_yes, strip_ws, weight_of
 from trendwell.operators.decode import COORDINATES, with_decoded
 
 DUPLICATE_WINDOW_MINUTES = 10
@@ -37,7 +37,7 @@ def filter_interested(decoded: DataFrame) -> DataFrame:
 
 def attendee_weight(rows: DataFrame) -> DataFrame:
     """Weight = 1 + guests, not clamped (guests -1 weighs 0)."""
-    return rows.select(*COORDINATES, "rsvp_id", "guests", (F.lit(1) + F.col("guests")).alias("weight"))
+    return rows.select(*COORDINATES, "rsvp_id", "guests", weight_of(F.col("guests")).alias("weight"))
 
 
 def hour_bucket(rows: DataFrame, as_of: Column) -> DataFrame:
@@ -162,7 +162,7 @@ def explode_topics(rsvps: DataFrame) -> DataFrame:
     topic = strip_ws(F.col("_name"))
     return exploded.select(
         *COORDINATES, F.col("pos").cast("int").alias("pos"), topic.alias("topic"), "rsvp_id",
-        (F.lit(1) + F.col("guests")).alias("weight"),
+        weight_of(F.col("guests")).alias("weight"),
         hour_of_millis(F.col("mtime")).alias("bucket"), "arrival_ts",
     ).filter(F.col("topic").isNotNull() & (F.col("topic") != F.lit("")))
 
@@ -177,7 +177,7 @@ def explode_first_topic(rsvps: DataFrame) -> DataFrame:
     first = F.coalesce(F.get(present, 0), F.col("event_name"))
     return rsvps.select(
         *COORDINATES, strip_ws(first).alias("topic"), "rsvp_id",
-        (F.lit(1) + F.col("guests")).alias("weight"),
+        weight_of(F.col("guests")).alias("weight"),
         hour_of_millis(F.col("mtime")).alias("bucket"), "arrival_ts")
 
 

@@ -286,7 +286,7 @@ live AS (SELECT * FROM latest_seen WHERE last_seen >= TIMESTAMP '2026-06-01 00:0
 kept AS (
   SELECT s.topic, s.bucket, CAST(sum(s.count) AS BIGINT) AS count
   FROM state s JOIN live USING (topic)
-  WHERE s.bucket >= 494520 - 24 AND s.count IS NOT NULL GROUP BY s.topic, s.bucket)
+  WHERE s.bucket >= 494520 - 24 GROUP BY s.topic, s.bucket)
 SELECT l.topic, k.bucket, k.count, l.last_seen FROM live l LEFT JOIN kept k USING (topic)"""
 
 # -- captures, requests, archive -----------------------------------------------------------

@@ -25,6 +25,7 @@ from trendwell.operators.scoring import retention_limit
 from trendwell.plans.leaderboard import (BoardSettings, feed_topic_rows, rank_topic_rows, resolve_as_of,
                                          retained_counts, unpack_counts)
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
+from trendwell.sources.tables import read_if_exists
 
 STATE_COLUMNS = ["topic", "bucket", "count", "last_seen"]
 # The instant at which the saved state was taken, and its hour number.
@@ -62,7 +63,8 @@ def seed_topics(state: DataFrame, counts: DataFrame) -> DataFrame:
     A state topic with only null buckets, and no other row, appears once with a
     null bucket and count 0.  Topics match exactly as written.
     """
-    from_state = distinct_state(state).select("topic", "bucket", "count")
+    from_state = distinct_state(state).select(
+        "topic", "bucket", F.when(F.col("bucket").isNotNull(), F.col("count")).alias("count"))
     both = counts.select("topic", "bucket", "count").unionByName(from_state)
     summed = both.groupBy("topic", "bucket").agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"))
     has_hours = F.max(F.col("bucket").isNotNull().cast("int")).over(Window.partitionBy("topic"))
@@ -83,8 +85,7 @@ def compact_topic_state(state: DataFrame, as_of=STATE_STOP, days: int = 1,
     rows = rows.withColumn("last_seen", latest).filter(
         F.unix_micros(as_of_col) - F.unix_micros(F.col("last_seen")) <= F.lit(idle_minutes * MICROS_PER_MINUTE))
     live = rows.select("topic", "last_seen").distinct()
-    kept = rows.filter(F.col("bucket") >= retention_limit(hour_of_ts(as_of_col), days)) \
-        .filter(F.col("count").isNotNull())
+    kept = rows.filter(F.col("bucket") >= retention_limit(hour_of_ts(as_of_col), days))
     counts = kept.groupBy("topic", "bucket").agg(F.sum("count").cast("long").alias("count"))
     return unpack_counts(counts, live)
 
@@ -123,9 +124,8 @@ COMMITS = "_commits"
 
 def read_state_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest committed version of a state table, or None when none was committed."""
-    try:
-        commits = spark.read.parquet(os.path.join(path, COMMITS))
-    except Exception:
+    commits = read_if_exists(spark, os.path.join(path, COMMITS))
+    if commits is None:
         return None
     version = commits.agg(F.max_by("version", "committed")).first()[0]
     if version is None:

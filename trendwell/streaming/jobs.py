@@ -37,6 +37,7 @@ from trendwell.operators import decode, land, rsvps, scoring
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
 from trendwell.plans import leaderboard, state as saved_state
 from trendwell.plans.counts import hourly_topic_counts
+from trendwell.sources.tables import read_if_exists
 
 FEED_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, msg_key string, value string, "
                "arrival_ts timestamp")
@@ -116,11 +117,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """The committed rows of a per-batch table (latest attempt of each batch), or None."""
-    try:
-        commits = spark.read.parquet(os.path.join(path, COMMITS))
-        data = spark.read.parquet(path)
-    except Exception:
+    commits = read_if_exists(spark, os.path.join(path, COMMITS))
+    if commits is None:
         return None
+    data = spark.read.parquet(path)
     latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed").alias("attempt"))
     return data.join(F.broadcast(latest), ["batch_id", "attempt"]).drop("attempt")
 

@@ -108,7 +108,7 @@ def _examples(text: str) -> Iterator[tuple]:
         yield ids[at:at + SPAN].ravel().tolist(), tags[at:at + SPAN].tolist()
 
 
-def train(ids, tags, common=1.0, rounds: int = 150, decay: float = 1e-4) -> dict:
+def train(ids, tags, common=1.0, rounds: int = 150, decay: float = 3e-3) -> dict:
     """Maximise the likelihood of the tag sequences, by forward-backward and Adam.
 
     ``ids`` is (sequences, tokens, feature groups), ``tags`` is (sequences, tokens).  Features

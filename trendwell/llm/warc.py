@@ -33,7 +33,7 @@ def base32_sha1(payload):
 
 def write_warc(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
                captured: str = "2026-01-01T00:00:00Z", min_revisit_bytes: int = 0) -> None:
-    """Write one record per row into new WARC/1.1 files in ``folder``.
+    """Write one record per row into new gzip-compressed WARC/1.1 files in ``folder``.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with
     the largest id is stored as a response; the others are revisit records that refer to
@@ -62,7 +62,8 @@ def write_warc(pages: DataFrame, folder: str, page_id: str = "page_id", url: str
             name(F.col("first")))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block),
         F.lit(END))
-    rows.select(F.concat(header, block).alias("value")).write.option("lineSep", END).text(folder)
+    rows.select(F.concat(header, block).alias("value")).write.option("lineSep", END).option(
+        "compression", "gzip").text(folder)
 
 
 def _headers(stream) -> dict:
@@ -114,7 +115,7 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with store.open_input_file(path) as raw:
-                stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else pa.PythonFile(raw, "r") and _Buffered(raw)
+                stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else _Buffered(raw)
                 for row in self.records(stream, path):
                     rows.append(row)
                     size += 200 + len(row.get("payload") or b"")

@@ -5,11 +5,9 @@ replays, Parquet files dropped into a folder.  Offsets are checkpointed by
 Spark; everything a job writes is keyed by micro-batch id, so a batch replayed
 after a failure replaces its own output for readers instead of adding to it.
 
-* Re-deliveries are dropped by a stateful operator keyed by RSVP id
-  (``applyInPandasWithState``): it keeps each id's last arrival and drops a
-  copy that arrives less than ten minutes after the previous one.  The state
-  of an id expires by event-time timeout once the watermark passes its last
-  arrival plus ten minutes.
+* Re-deliveries are dropped per micro-batch by the batch operator.  It also sees the
+  ids and arrival times that earlier batches saw around the same time.  There is no
+  watermark: a message that is read late still counts and is landed.
 * Per-batch outputs are append-only: each attempt writes its own folder and
   then a commit row; readers take the latest committed attempt per batch.
 * Topic state is a table with one version per micro-batch.  Batch N merges the
@@ -27,12 +25,10 @@ import os
 import time
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trendwell.functions.columns import MICROS_PER_MINUTE, is_yes
+from trendwell.functions.columns import MICROS_PER_MINUTE, hour_of_ts, is_yes
 from trendwell.operators import decode, land, rsvps, scoring
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
 from trendwell.plans import leaderboard, state as saved_state
@@ -41,14 +37,14 @@ from trendwell.sources.tables import read_if_exists
 
 FEED_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, msg_key string, value string, "
                "arrival_ts timestamp")
-RSVP_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, arrival_ts timestamp, "
-               "response string, rsvp_id bigint, mtime bigint, guests bigint, event_name string, "
-               "topic_names array<string>, interested boolean")
-WATERMARK = "10 minutes"
+SEEN_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, arrival_ts timestamp, rsvp_id bigint, "
+               "day date, batch_id bigint")
+STATE_SCHEMA = "topic string, bucket bigint, count bigint, last_seen timestamp"
+BOARD_SCHEMA = "as_of timestamp, rank int, topic string, trend bigint"
 # Live jobs run one micro-batch a minute; replays of stored files run everything available, then stop.
 EVERY_MINUTE = {"processingTime": "1 minute"}
 AVAILABLE_NOW = {"availableNow": True}
-COMMITS = "_commits"
+COMMITS, SEEN = "_commits", "_seen"
 
 
 # -- sources and sinks ---------------------------------------------------------------
@@ -97,77 +93,96 @@ def publish_topic(feed: DataFrame, bootstrap_servers: str, topic: str) -> None:
      .save())
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, as_of_us: int | None = None) -> None:
     """Write ``df`` as micro-batch ``batch_id`` of a table, without touching earlier writes.
 
     The rows land in a folder of their own (``batch_id=N/attempt=...``); then one
-    row naming the attempt is appended to ``_commits``.  Readers see only the
-    latest committed attempt of each batch, so a batch replayed after a failure
-    replaces its rows for readers, and an attempt that died before its commit is
-    never read.  Nothing is deleted.
+    row naming the attempt, and the instant the rows hold for, is appended to
+    ``_commits``.  Readers see only the latest committed attempt of each batch, so a
+    batch replayed after a failure replaces its rows for readers, and an attempt that
+    died before its commit is never read.  Nothing is deleted.
     """
     attempt = f"a{uuid.uuid4().hex}"
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
      .withColumn("attempt", F.lit(attempt))
      .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
-    df.sparkSession.createDataFrame([(int(batch_id), attempt, time.time_ns())],
-                                    "batch_id bigint, attempt string, committed bigint") \
+    df.sparkSession.createDataFrame([(int(batch_id), attempt, time.time_ns(), as_of_us)],
+                                    "batch_id bigint, attempt string, committed bigint, as_of_us bigint") \
         .coalesce(1).write.mode("append").parquet(os.path.join(path, COMMITS))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed rows of a per-batch table (latest attempt of each batch), or None."""
+def read_batches(spark: SparkSession, path: str, per: str = "batch_id") -> DataFrame | None:
+    """The committed rows of a per-batch table, or None.
+
+    Of several attempts at a batch the latest counts; with ``per="as_of_us"``, the latest
+    batch of each instant.
+    """
     commits = read_if_exists(spark, os.path.join(path, COMMITS))
     if commits is None:
         return None
-    data = spark.read.parquet(path)
-    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed").alias("attempt"))
-    return data.join(F.broadcast(latest), ["batch_id", "attempt"]).drop("attempt")
+    latest = commits.groupBy(per).agg(
+        F.max_by("attempt", F.struct("batch_id", "committed")).alias("attempt")).select("attempt")
+    return spark.read.parquet(path).join(latest, "attempt", "left_semi").drop("attempt")
+
+
+def latest_batch(spark: SparkSession, path: str, schema: str,
+                 before: int | None = None) -> tuple[DataFrame | None, int | None]:
+    """Rows and instant of the last committed batch (before batch ``before``), from its folder alone.
+
+    A batch that wrote no rows gives an empty table, not an older batch's rows.
+    """
+    commits = read_if_exists(spark, os.path.join(path, COMMITS))
+    if commits is not None and before is not None:
+        commits = commits.filter(F.col("batch_id") < F.lit(int(before)))
+    last = None if commits is None else commits.agg(
+        F.max(F.struct("batch_id", "committed", "attempt", "as_of_us"))).first()[0]
+    if last is None:
+        return None, None
+    folder = os.path.join(path, f"batch_id={last.batch_id}", f"attempt={last.attempt}")
+    rows = read_if_exists(spark, folder, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows, last.as_of_us
+
+
+# -- what earlier batches saw ----------------------------------------------------------
+
+def _earlier(batch: DataFrame, path: str, batch_id: int, within_minutes: int = 0) -> DataFrame | None:
+    """Coordinates, ids and arrivals of earlier batches' rows, on the days of this batch's arrivals."""
+    seen = read_if_exists(batch.sparkSession, path, SEEN_SCHEMA)
+    first, last = batch.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
+    if seen is None or first is None:
+        return None
+    since, until = (F.timestamp_micros(F.lit(us)) for us in (first - within_minutes * MICROS_PER_MINUTE, last))
+    return seen.filter(F.col("day").between(F.to_date(since), F.to_date(until)) & (F.col("batch_id") < int(batch_id))
+                       & F.col("arrival_ts").between(since, until)).drop("day", "batch_id")
+
 
+def _remember(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Keep what later batches compare with.  A replayed batch ignores its own rows, so repeats do no harm."""
+    rows.select(*decode.COORDINATES, "arrival_ts", "rsvp_id", F.to_date("arrival_ts").alias("day"),
+                F.lit(int(batch_id)).cast("long").alias("batch_id")) \
+        .write.mode("append").partitionBy("day", "batch_id").parquet(path)
 
-# -- stateful de-duplication ---------------------------------------------------------
 
-def dedup_state_function(within_minutes: int = 10):
-    """Per RSVP id: keep a copy unless the previous copy arrived less than ``within`` earlier.
+def fresh_rsvps(batch: DataFrame, path: str, batch_id: int, within_minutes: int = 10) -> DataFrame:
+    """The interested rows of a micro-batch that are no re-deliveries, of earlier batches' rows included.
 
-    Rows that are not interested pass through unchanged and leave the state
-    alone; they only carry their arrival time to the micro-batch.  The function
-    only closes over plain values, so executors need pandas but not this package.
+    A message that is read late counts unless a copy arrived up to ``within_minutes``
+    before it; if its own re-delivery was read first, both count.
     """
-    within_us = int(within_minutes) * MICROS_PER_MINUTE
-    order = ["arrival_ts", *decode.COORDINATES]
-
-    def dedup(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
-            return
-        others = rows[~rows["interested"].to_numpy(dtype=bool)]
-        if not others.empty:
-            yield others
-        rows = rows[rows["interested"].to_numpy(dtype=bool)]
-        if rows.empty:
-            return
-        rows = rows.sort_values(order, kind="mergesort", ignore_index=True)
-        arrival = rows["arrival_ts"].astype("datetime64[us]").astype("int64")
-        previous = arrival.shift(1)
-        if state.exists:
-            previous.iloc[0] = state.get[0]
-        keep = previous.isna() | ((arrival - previous) >= within_us)
-        last = int(arrival.iloc[-1])
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + within_us // 1000)
-        kept = rows[keep.to_numpy()]
-        if not kept.empty:
-            yield kept
-
-    return dedup
+    rows = batch.filter(F.col("interested")).drop("interested")
+    earlier = _earlier(rows, path, batch_id, within_minutes)
+    _remember(rows, path, batch_id)
+    if earlier is None:
+        return rsvps.dedup_rsvps(rows, within_minutes)
+    both = rows.withColumn("_new", F.lit(True)).unionByName(
+        earlier.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    # Of rows with the same arrival, those that were counted before come first.
+    kept = rsvps.dedup_rsvps(both, within_minutes, tiebreak=["_new", *decode.COORDINATES])
+    return kept.filter(F.col("_new")).drop("_new")
 
 
 def rsvp_stream(feed: DataFrame, metrics: str | None = None) -> DataFrame:
-    """Decoded rows of a feed stream with an ``interested`` flag and a watermark on arrival.
+    """Decoded rows of a feed stream with an ``interested`` flag.
 
     Rows that are not interested keep only their coordinates, id and arrival.
     With ``metrics``, each micro-batch's messages, malformed and interested counts
@@ -180,24 +195,11 @@ def rsvp_stream(feed: DataFrame, metrics: str | None = None) -> DataFrame:
                                   F.count_if(F.col("malformed")).alias("malformed"),
                                   F.count_if(interested).alias("interested"))
     payload = ["response", "mtime", "guests", "event_name", "topic_names"]
-    rows = decoded.select(
+    return decoded.select(
         *decode.COORDINATES, "arrival_ts",
         *[F.when(interested, F.col(c)).alias(c) for c in payload[:1]], "rsvp_id",
         *[F.when(interested, F.col(c)).alias(c) for c in payload[1:]],
         interested.alias("interested"))
-    return rows.withWatermark("arrival_ts", WATERMARK)
-
-
-def dedup_stream(rows: DataFrame, within_minutes: int = 10) -> DataFrame:
-    """Interested rows de-duplicated by RSVP id; other rows passed through (``interested`` false)."""
-    return rows.groupBy("rsvp_id").applyInPandasWithState(
-        dedup_state_function(within_minutes), RSVP_SCHEMA, "last_arrival_us long", "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def kept_rows(batch: DataFrame) -> DataFrame:
-    """The interested, de-duplicated rows of a micro-batch."""
-    return batch.filter(F.col("interested")).drop("interested")
 
 
 def _run(stream_writer, checkpoint: str, trigger: dict | None = None):
@@ -221,20 +223,21 @@ def copy_feed(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None =
 
 
 def dedup_rsvps_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Write the de-duplicated interested rows of the stream."""
-    kept = dedup_stream(rsvp_stream(feed)).filter(F.col("interested")).select(
-        *decode.COORDINATES, "arrival_ts", "rsvp_id", "mtime", "guests")
-    return _run(kept.writeStream.format("parquet").option("path", out), checkpoint, trigger)
+    """Write the de-duplicated interested rows of the stream, keyed by batch id."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = fresh_rsvps(batch, os.path.join(out, SEEN), batch_id)
+        write_batch(kept.select(*decode.COORDINATES, "arrival_ts", "rsvp_id", "mtime", "guests"), out, batch_id)
+
+    return _run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def hourly_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Per micro-batch, the (topic, bucket) weight added by that batch, keyed by batch id."""
-    kept = dedup_stream(rsvp_stream(feed))
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_topic_counts(rsvps.explode_topics(kept_rows(batch))), out, batch_id)
+        kept = fresh_rsvps(batch, os.path.join(out, SEEN), batch_id)
+        write_batch(hourly_topic_counts(rsvps.explode_topics(kept)), out, batch_id)
 
-    return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return _run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -267,31 +270,20 @@ def land_feed_stream(feed: DataFrame, records: str, quarantine: str, checkpoint:
                      trigger: dict | None = None):
     """Typed records and a quarantine, per micro-batch, each record once.
 
-    Exact repeats share their arrival time, so the streaming de-duplication on
-    (coordinates, arrival) can drop them under the watermark.
+    Exact repeats share their arrival time, so each batch is compared with what earlier
+    batches landed of the same days.
     """
-    distinct = feed.withWatermark("arrival_ts", WATERMARK).dropDuplicates(
-        [*decode.COORDINATES, "arrival_ts"])
+    seen = os.path.join(records, SEEN)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = _earlier(batch, seen, batch_id)
+        if earlier is not None:
+            batch = batch.join(earlier, [*decode.COORDINATES, "arrival_ts"], "left_anti")
+        _remember(batch.withColumn("rsvp_id", F.lit(None).cast("long")), seen, batch_id)
         write_batch(land.quarantined_records(batch), quarantine, batch_id)
         write_batch(land.land_rsvp_feed(batch), records, batch_id)
 
-    return _run(distinct.writeStream.foreachBatch(per_batch), checkpoint, trigger)
-
-
-def _previous_version(spark: SparkSession, path: str, batch_id: int) -> tuple[DataFrame | None, object]:
-    """The state version of the latest batch before ``batch_id`` and its as_of."""
-    table = read_batches(spark, path)
-    if table is None:
-        return None, None
-    earlier = table.filter(F.col("batch_id") < F.lit(int(batch_id)))
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None, None
-    version = earlier.filter(F.col("batch_id") == F.lit(last))
-    as_of = version.agg(F.max("as_of")).first()[0]
-    return version.drop("batch_id", "as_of"), as_of
+    return _run(feed.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, days: int = 1,
@@ -306,53 +298,45 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
     settings = leaderboard.BoardSettings(n, days, decay, idle_minutes).validated()
     spark = feed.sparkSession
     state_path, board_path = os.path.join(base, "state"), os.path.join(base, "leaderboard")
-    kept = dedup_stream(rsvp_stream(feed, metrics="ingest"))
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        previous, previous_as_of = _previous_version(spark, state_path, batch_id)
+        previous, previous_us = latest_batch(spark, state_path, STATE_SCHEMA, before=batch_id)
         batch = batch.cache()
-        rows = rsvps.explode_topics(kept_rows(batch)).select("topic", "weight", "bucket", "arrival_ts")
         try:
             # The instant is the latest arrival of any message so far, kept or not.
-            latest = batch.agg(F.max("arrival_ts")).first()[0]
-            candidates = [t for t in (latest, previous_as_of) if t is not None]
-            if not candidates:
+            latest_us = batch.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+            instants = [us for us in (latest_us, previous_us) if us is not None]
+            if not instants:
                 return
-            as_of = max(candidates)
-            seeds = saved_state.seed_rows(previous) if previous is not None else None
-            all_rows = rows if seeds is None else seeds.unionByName(rows)
-            as_of_col = F.lit(as_of).cast("timestamp")
-            counts, live = leaderboard.retained_counts(all_rows, as_of_col, settings)
-            version = leaderboard.unpack_counts(counts, live).withColumn("as_of", as_of_col)
-            write_batch(version, state_path, batch_id)
-            board = leaderboard.rank_topic_rows(all_rows, as_of_col, settings)
-            write_batch(board, board_path, batch_id)
+            as_of_us = max(instants)
+            as_of = F.timestamp_micros(F.lit(as_of_us))
+            kept = fresh_rsvps(batch, os.path.join(state_path, SEEN), batch_id)
+            rows = rsvps.explode_topics(kept).select("topic", "weight", "bucket", "arrival_ts")
+            if previous is not None:
+                rows = saved_state.seed_rows(previous).unionByName(rows)
+            counts, live = leaderboard.retained_counts(rows, as_of, settings)
+            write_batch(leaderboard.unpack_counts(counts, live), state_path, batch_id, as_of_us)
+            write_batch(leaderboard.rank_topic_rows(rows, as_of, settings), board_path, batch_id, as_of_us)
         finally:
             batch.unpersist()
 
-    return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return _run(rsvp_stream(feed, metrics="ingest").writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def latest_board(spark: SparkSession, base: str) -> DataFrame:
-    """The leaderboard written by the last micro-batch."""
-    boards = read_batches(spark, os.path.join(base, "leaderboard"))
-    last = boards.agg(F.max("batch_id")).first()[0]
-    return boards.filter(F.col("batch_id") == F.lit(last)).select(*leaderboard.BOARD_COLUMNS)
+def latest_board(spark: SparkSession, base: str) -> DataFrame | None:
+    """The leaderboard written by the last micro-batch (empty if no topic was live), or None."""
+    return latest_batch(spark, os.path.join(base, "leaderboard"), BOARD_SCHEMA)[0]
 
 
 def all_boards(spark: SparkSession, base: str) -> DataFrame:
-    """Every leaderboard written, one per micro-batch instant."""
-    return read_batches(spark, os.path.join(base, "leaderboard")).select(*leaderboard.BOARD_COLUMNS)
+    """Every leaderboard written, one per instant."""
+    return read_batches(spark, os.path.join(base, "leaderboard"), per="as_of_us").select(*leaderboard.BOARD_COLUMNS)
 
 
 def latest_state(spark: SparkSession, base: str) -> DataFrame:
     """The topic state after the last micro-batch, packed per topic."""
-    states = read_batches(spark, os.path.join(base, "state"))
-    last = states.agg(F.max("batch_id")).first()[0]
-    version = states.filter(F.col("batch_id") == F.lit(last))
+    version, _ = latest_batch(spark, os.path.join(base, "state"), STATE_SCHEMA)
     counts = version.filter(F.col("bucket").isNotNull()).select("topic", "bucket", "count")
-    live = version.select("topic", "last_seen").distinct()
-    return leaderboard.pack_counts(counts, live)
+    return leaderboard.pack_counts(counts, version.select("topic", "last_seen").distinct())
 
 
 # -- the wall-clock loop ---------------------------------------------------------------
@@ -375,22 +359,16 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     spark = feed.sparkSession
     state_path, board_path = os.path.join(base, "state"), os.path.join(base, "leaderboard")
-    kept = dedup_stream(rsvp_stream(feed))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = kept_rows(batch)
-        now = clock()
-        now_col = F.lit(now).cast("timestamp")
-        now_hour = (F.unix_millis(now_col) / F.lit(3_600_000)).cast("long")
+        batch = fresh_rsvps(batch, os.path.join(state_path, SEEN), batch_id)
+        now_us = (clock() - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        now_col = F.timestamp_micros(F.lit(now_us))
+        now_hour = hour_of_ts(now_col)
         added = rsvps.fan_out(batch, settings.fanout).groupBy("topic", "bucket").agg(
             F.sum("weight").cast("long").alias("count"))
-        table = read_batches(spark, state_path)
-        previous = None
-        if table is not None:
-            earlier = table.filter(F.col("batch_id") < F.lit(int(batch_id)))
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = earlier.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        previous, _ = latest_batch(spark, state_path, "topic string, bucket bigint, count bigint, updated_at timestamp",
+                                   before=batch_id)
         touched = added.select("topic").distinct()
         fresh = added
         if previous is not None:
@@ -404,12 +382,12 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
                              <= F.lit(settings.idle_minutes * MICROS_PER_MINUTE))
         state = state.cache()
         try:
-            write_batch(state, state_path, batch_id)
+            write_batch(state, state_path, batch_id, now_us)
             scores = scoring.trend_scores(state.withColumn("last_seen", F.col("updated_at")), now_hour,
                                           settings.decay)
             board = scoring.top_topics(scores, settings.n).select(now_col.alias("as_of"), "rank", "topic", "trend")
-            write_batch(board, board_path, batch_id)
+            write_batch(board, board_path, batch_id, now_us)
         finally:
             state.unpersist()
 
-    return _run(kept.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return _run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)

@@ -361,7 +361,7 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
     state_path, board_path = os.path.join(base, "state"), os.path.join(base, "leaderboard")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = fresh_rsvps(batch, os.path.join(state_path, SEEN), batch_id)
+        batch = fresh_rsvps(batch, os.path.join(state_path, SEEN), batch_id).cache()
         now_us = (clock() - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
         now_col = F.timestamp_micros(F.lit(now_us))
         now_hour = hour_of_ts(now_col)
@@ -389,5 +389,6 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
             write_batch(board, board_path, batch_id, now_us)
         finally:
             state.unpersist()
+            batch.unpersist()
 
     return _run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)

@@ -23,6 +23,8 @@ WORDS = 1 << 12
 GROUPS = np.array([8, 8, 5, 2, 4, WORDS, WORDS, WORDS, 8])
 OFFSETS = np.cumsum(GROUPS) - GROUPS
 SPAN = 17
+BLOCK = 50_000
+WINDOWS_AT_ONCE = 2048
 MIN_SEEN = 5
 
 _codes = np.arange(128)
@@ -46,14 +48,23 @@ def base_secrets(text: str) -> list:
     return sorted(found)
 
 
-def features(text: str):
-    """Tokens of a text: starts, ends, and the numbers of their features, one per group."""
-    chars = np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), 127).astype(np.uint8)
+def features(texts: list):
+    """Tokens of all texts, read side by side.
+
+    Returns where the tokens start and end in their texts, the numbers of their features, one
+    per group, and where each text's tokens begin.
+    """
+    codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "replace"), np.uint32)
+    chars = np.minimum(codes, 127).astype(np.uint8)
+    sizes = np.array([len(t) + 1 for t in texts])
+    origin = np.cumsum(sizes) - sizes
     inside = np.concatenate([[False], _TOKEN[chars], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    firsts = np.searchsorted(starts, np.append(origin, len(chars)))
+    owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
     if not len(starts):
-        return starts, ends, np.zeros((0, len(GROUPS)), np.int32)
+        return starts, ends, np.zeros((0, len(GROUPS)), np.int32), firsts
     total = lambda mask: np.concatenate([[0], np.cumsum(mask, dtype=np.int32)])
     count = lambda sums: sums[ends] - sums[starts]
     size, digit = ends - starts, _DIGIT[chars]
@@ -61,24 +72,41 @@ def features(text: str):
     n_digit, n_upper, n_lower = count(digits), count(total(_UPPER[chars])), count(total(_LOWER[chars]))
     flips = total(np.concatenate([[False], digit[1:] != digit[:-1]]))
     changes = flips[ends] - flips[starts + 1]
-    folded = np.concatenate([chars | np.uint8(32), np.zeros(8, np.uint8)]).astype(np.uint32)
+    folded = np.concatenate([chars | np.uint8(32), np.zeros(8, np.uint8)])
     word = np.minimum(size, 40).astype(np.uint32)
     for k in range(8):
         word = word * np.uint32(0x01000193) + folded[starts + k] * (size > k)
-    word = (word ^ (word >> np.uint32(15))) % np.uint32(WORDS - 1) + 1
-    before = np.concatenate([[0], word])
-    signs = np.count_nonzero((chars == 61) | (chars == 58))
+    word = ((word ^ (word >> np.uint32(15))) % np.uint32(WORDS - 1) + 1).astype(np.int32)
+    # Word 0 stands for the ends of a text.
+    place, near = np.arange(len(word)), np.pad(word, (2, 1))
+    first, last = firsts[owner], firsts[owner + 1] - 1
+    signs = total((chars == 61) | (chars == 58))
+    ends_of = origin + sizes
+    share = np.minimum(3, 40 * (digits[ends_of] - digits[origin]) // np.maximum(sizes - 1, 1))
     out = np.empty((len(starts), len(GROUPS)), np.int32)
     out[:, 0] = np.minimum(np.log2(size + 1) * 1.5, 7)
     out[:, 1] = (n_digit > 0) + 2 * (n_upper > 1) + 4 * (n_lower > 0)
     out[:, 2] = np.minimum(changes, 4)
     out[:, 3] = count(total(_HEX[chars])) == size
-    out[:, 4] = _BEFORE[chars[np.maximum(starts - 1, 0)]]
-    out[:, 5] = before[:-1]
-    out[:, 6] = np.concatenate([[0], before[:-2]])
-    out[:, 7] = np.concatenate([word[1:], [0]])
-    out[:, 8] = min(3, int(40 * digits[-1] / len(chars))) + 4 * (signs > 0)
-    return starts, ends, out + OFFSETS.astype(np.int32)
+    out[:, 4] = np.where(starts > origin[owner], _BEFORE[chars[starts - 1]], 0)
+    out[:, 5] = np.where(place > first, near[1:-2], 0)
+    out[:, 6] = np.where(place > first + 1, near[:-3], 0)
+    out[:, 7] = np.where(place < last, near[3:], 0)
+    out[:, 8] = (share + 4 * (signs[ends_of] > signs[origin]))[owner]
+    return starts - origin[owner], ends - origin[owner], out + OFFSETS.astype(np.int32), firsts
+
+
+def blocks(texts) -> Iterator[list]:
+    """All texts in order, in lists of about ``BLOCK`` characters; a longer text comes whole."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def labels(starts, ends, spans) -> np.ndarray:
@@ -96,7 +124,7 @@ def labels(starts, ends, spans) -> np.ndarray:
 
 def _examples(text: str) -> Iterator[tuple]:
     """Windows of tokens around secrets, around tokens with digits, and elsewhere."""
-    starts, ends, ids = features(text)
+    starts, ends, ids, _ = features([text])
     if len(starts) < SPAN:
         return
     values = [(m.start(1), 0, m.end(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
@@ -108,20 +136,20 @@ def _examples(text: str) -> Iterator[tuple]:
         yield ids[at:at + SPAN].ravel().tolist(), tags[at:at + SPAN].tolist()
 
 
-def train(ids, tags, common=1.0, rounds: int = 150, decay: float = 3e-3) -> dict:
+def train(all_ids, all_tags, common=1.0, rounds: int = 150, decay: float = 3e-3) -> dict:
     """Maximise the likelihood of the tag sequences, by forward-backward and Adam.
 
-    ``ids`` is (sequences, tokens, feature groups), ``tags`` is (sequences, tokens).  Features
+    ``all_ids`` is (sequences, tokens, feature groups), ``all_tags`` is (sequences, tokens).
+    Each round takes the next ``WINDOWS_AT_ONCE`` sequences of a shuffled order.  Features
     whose entry in ``common`` is 0 keep weight 0.
     """
-    n, steps = tags.shape
+    order, steps = np.random.default_rng(2).permutation(len(all_tags)), all_tags.shape[1]
+    n = min(len(order), WINDOWS_AT_ONCE)
     p = {"emit": np.zeros((GROUPS.sum(), 3)), "move": np.zeros((3, 3))}
-    gold = {"emit": np.zeros_like(p["emit"]), "move": np.zeros((3, 3))}
-    for tag in range(3):
-        gold["emit"][:, tag] = np.bincount(ids[tags == tag].ravel(), minlength=GROUPS.sum())
-    np.add.at(gold["move"], (tags[:, :-1], tags[:, 1:]), 1)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     for r in range(1, rounds + 1):
+        pick = order[np.arange((r - 1) * n, r * n) % len(order)]
+        ids, tags = all_ids[pick], all_tags[pick]
         scores = p["emit"][ids].sum(2)
         scores = np.exp(scores - scores.max(2, keepdims=True))
         move = np.exp(p["move"])
@@ -136,10 +164,13 @@ def train(ids, tags, common=1.0, rounds: int = 150, decay: float = 3e-3) -> dict
         belief /= belief.sum(2, keepdims=True)
         pairs = forward[:, :-1, :, None] * move * (scores * backward)[:, 1:, None, :]
         pairs /= pairs.sum((2, 3), keepdims=True)
-        expected = {"move": pairs.sum((0, 1)), "emit": np.stack([np.bincount(
-            ids.ravel(), np.repeat(belief[:, :, tag].ravel(), ids.shape[2]), GROUPS.sum()) for tag in range(3)], 1)}
+        # What the true tags hold more of than the model expects.
+        missing = np.eye(3)[tags] - belief
+        moves = np.bincount((3 * tags[:, :-1] + tags[:, 1:]).ravel(), minlength=9).reshape(3, 3)
+        more = {"move": moves - pairs.sum((0, 1)), "emit": np.stack([np.bincount(
+            ids.ravel(), np.repeat(missing[:, :, tag].ravel(), ids.shape[2]), GROUPS.sum()) for tag in range(3)], 1)}
         for k in p:
-            g = ((gold[k] - expected[k]) / n - decay * p[k]) * (common if k == "emit" else 1)
+            g = (more[k] / n - decay * p[k]) * (common if k == "emit" else 1)
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g ** 2
             p[k] += 0.1 * (mean[k] / (1 - 0.9 ** r)) / (np.sqrt(square[k] / (1 - 0.99 ** r)) + 1e-8)
@@ -159,8 +190,8 @@ def viterbi(scores, move) -> np.ndarray:
     return np.array(tags[::-1])
 
 
-def decode(p, ids) -> np.ndarray:
-    """The best tags of all tokens.
+def decode(p, ids, firsts) -> np.ndarray:
+    """The best tags of all tokens; ``firsts`` has the places where texts begin.
 
     Where outside beats the other tags by more than any transitions can make up for, it is
     on the best path for sure; only the stretches between such tokens need the search.
@@ -170,25 +201,31 @@ def decode(p, ids) -> np.ndarray:
         scores += p["emit"][ids[:, k]]
     gain = max((move[a, y] + move[y, b] - move[a, OUTSIDE] - move[OUTSIDE, b])
                for a in range(3) for b in range(3) for y in (BEGIN, INSIDE))
-    open_ = np.concatenate([[False], scores[:, OUTSIDE] - scores[:, 1:].max(1) <= gain, [False]])
-    edges, tags = np.flatnonzero(open_[1:] != open_[:-1]), np.zeros(len(ids), np.int8)
-    for a, b in zip(edges[::2], edges[1::2]):
-        tags[a:b] = viterbi(scores[a:b], move)
+    open_ = np.flatnonzero(scores[:, OUTSIDE] - np.maximum(scores[:, BEGIN], scores[:, INSIDE]) <= gain)
+    text = np.searchsorted(firsts, open_, "right")
+    cuts = np.flatnonzero((np.diff(open_) > 1) | (np.diff(text) > 0)) + 1
+    tags = np.zeros(len(ids), np.int8)
+    for stretch in np.split(open_, cuts) if len(open_) else []:
+        tags[stretch] = viterbi(scores[stretch], move)
     return tags
 
 
-def learned_secrets(p, text: str, base: list) -> list:
-    """Spans that the field tags as secrets and that touch no pattern match."""
-    starts, ends, ids = features(text)
-    tags = decode(p, ids) if len(ids) else np.zeros(0, np.int8)
+def learned_secrets(p, texts: list, bases: list) -> list:
+    """Of each text, the spans that the field tags as secrets and that touch no pattern match."""
+    starts, ends, ids, firsts = features(texts)
+    tags = decode(p, ids, firsts) if len(ids) else np.zeros(0, np.int8)
     tagged, found = np.flatnonzero(tags), []
-    for k in tagged:
-        if found and tags[k] == INSIDE and k == found[-1][1] + 1:
+    for k, text in zip(tagged, np.searchsorted(firsts, tagged, "right") - 1):
+        if found and tags[k] == INSIDE and k == found[-1][1] + 1 and text == found[-1][2]:
             found[-1][1] = k
         else:
-            found.append([k, k])
-    spans = [(int(starts[a]), 3, int(ends[b])) for a, b in found]
-    return [s for s in spans if not any(s[0] < end and start < s[2] for start, _, end in base)]
+            found.append([k, k, text])
+    out = [[] for _ in texts]
+    for a, b, text in found:
+        start, end = int(starts[a]), int(ends[b])
+        if not any(start < stop and begin < end for begin, _, stop in bases[text]):
+            out[text].append((start, 3, end))
+    return out
 
 
 def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", documents: int = 4000) -> dict | None:
@@ -235,10 +272,10 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", mo
         name = lambda spans: [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans]
         for batch in batches:
             out = []
-            for body in batch:
-                base = base_secrets(body)
-                extra = learned_secrets(shared.value, body, base) if shared.value else []
-                out.append((name(base), name(sorted(base + extra))))
+            for texts in blocks(batch):
+                base = [base_secrets(body) for body in texts]
+                extra = learned_secrets(shared.value, texts, base) if shared.value else [[] for _ in texts]
+                out += [(name(b), name(sorted(b + e))) for b, e in zip(base, extra)]
             yield pd.DataFrame(out, columns=["base", "spans"])
 
     return docs.withColumn("_found", scan(F.coalesce(F.col(text), F.lit("")))).withColumns(

@@ -191,9 +191,15 @@ def test_credentials(spark):
 def test_credentials_search_is_exact():
     rng = np.random.default_rng(0)
     model = {"emit": rng.normal(0, 2, (credentials.GROUPS.sum(), 3)), "move": rng.normal(0, 1, (3, 3))}
-    _, _, ids = credentials.features(words(3, 200))
-    scores = model["emit"][ids].sum(1)
-    assert (credentials.decode(model, ids) == credentials.viterbi(scores, model["move"])).all()
+    texts = [words(3, 200), "", "x", "a b", words(4, 50)]
+    _, _, ids, firsts = credentials.features(texts)
+    found = credentials.decode(model, ids, firsts)
+    for k, text in enumerate(texts):
+        _, _, alone, _ = credentials.features([text])
+        here = slice(firsts[k], firsts[k + 1])
+        assert (ids[here] == alone).all()
+        if len(alone):
+            assert (found[here] == credentials.viterbi(model["emit"][alone].sum(1), model["move"])).all()
 
 
 def test_personal_data(spark):

@@ -11,8 +11,8 @@ from trendwell.operators.scoring import decayed_sum
 from trendwell.plans.leaderboard import BoardSettings, feed_topic_rows, live_topic_slots, resolve_as_of
 from trendwell.session import reliable_checkpoint
 
-# Relative standard deviation asked of the HyperLogLog++ sketch: far inside a 5% bound.
-REACH_RSD = 0.01
+# Sketches of 2^14 buckets err by 0.8% (one standard deviation): far inside a 5% bound.
+REACH_BUCKETS = 14
 # Heavy-hitter cut, as a share of the total score: between "must report" (1%)
 # and "must not report" (0.5%), so a 2% error on either side keeps both promises.
 HEAVY_SHARE = 0.0075
@@ -41,21 +41,24 @@ def merge_counts(topic_rows: DataFrame) -> DataFrame:
         F.min_by(F.col("rsvp_id"), F.col("_order")).alias("first_rsvp_id"))
 
 
-def approx_topic_rsvps(topic_rows: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    """Estimated distinct RSVP ids per topic from a mergeable HyperLogLog++ sketch."""
+def approx_topic_rsvps(topic_rows: DataFrame, buckets: int = REACH_BUCKETS) -> DataFrame:
+    """Estimated distinct RSVP ids per topic from a mergeable HyperLogLog sketch.
+
+    A sketch starts as a short list, so the many topics with few ids cost bytes.
+    """
     return topic_rows.groupBy("topic").agg(
-        F.approx_count_distinct("rsvp_id", rsd).cast("double").alias("rsvps_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("rsvp_id", buckets)).cast("double").alias("rsvps_estimate"))
 
 
-def topic_reach_history(topic_rows: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+def topic_reach_history(topic_rows: DataFrame, buckets: int = REACH_BUCKETS) -> DataFrame:
     """Per topic and UTC day of arrival: estimated distinct RSVPs and total attendee weight.
 
     One partial aggregate per (topic, day); the distinct count is a
-    HyperLogLog++ estimate, so a day of a popular topic costs a fixed-size sketch
+    HyperLogLog estimate, so a day of a popular topic costs a sketch of bounded size
     per task instead of a set of ids.
     """
     return topic_rows.groupBy("topic", F.to_date("arrival_ts").alias("day")).agg(
-        F.approx_count_distinct("rsvp_id", rsd).cast("double").alias("rsvps_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("rsvp_id", buckets)).cast("double").alias("rsvps_estimate"),
         F.sum("weight").cast("long").alias("attendees"))
 
 

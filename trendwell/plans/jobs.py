@@ -71,14 +71,13 @@ def read_capture_lines(spark, data_dir):
 def land_rsvp_feed(spark, data_dir):
     """Land the feed: quarantine malformed records, append the rest to a records table.
 
-    Both appends skip coordinates already present, so a second run adds nothing.
+    Both appends skip coordinates already present, so running again on the same folder adds nothing.
     """
     feed = _feed(spark, data_dir)
     base = work_dir(spark, "land_rsvp_feed")
     records, quarantine = os.path.join(base, "records"), os.path.join(base, "quarantine")
-    for _ in range(2):
-        land.append_new(land.quarantined_records(feed), quarantine, decode.COORDINATES)
-        land.append_new(land.land_rsvp_feed(feed), records, decode.COORDINATES)
+    land.append_new(land.quarantined_records(feed), quarantine, decode.COORDINATES)
+    land.append_new(land.land_rsvp_feed(feed), records, decode.COORDINATES)
     return spark.read.parquet(records)
 
 

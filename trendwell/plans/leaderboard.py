@@ -123,12 +123,24 @@ def topic_totals(feed: DataFrame, as_of=None, days: int = 1,
     return slots.groupBy("topic").agg(F.coalesce(total, F.lit(0)).cast("long").alias("total"))
 
 
-def retained_counts(feed_rows: DataFrame, as_of: Column, settings: BoardSettings) -> tuple[DataFrame, DataFrame]:
-    """Live topics' retained hourly counts: ((topic, bucket, count), live topics)."""
-    slots, live = live_topic_slots(feed_rows, as_of, settings)
-    kept = slots.filter(F.col("bucket") >= retention_limit(hour_of_ts(as_of), settings.days))
-    counts = kept.groupBy("topic", "bucket").agg(F.sum("weight").cast("long").alias("count"))
-    return counts, live
+def topic_states(rows: DataFrame, as_of: Column, settings: BoardSettings) -> DataFrame:
+    """Per live topic: its retained hours as a map (bucket -> weight), and last_seen.
+
+    Every total carries its topic's last_seen, so two aggregates do, without a join.  A map
+    holds retained hours only: its size is bounded by the retention, not by the data.
+    """
+    slots, _ = live_topic_slots(rows, as_of, settings)
+    hours = slots.groupBy("topic", "bucket").agg(F.sum("weight").cast("long").alias("count"),
+                                                 F.max("last_seen").alias("last_seen"))
+    retained = F.col("bucket") >= retention_limit(hour_of_ts(as_of), settings.days)
+    return hours.groupBy("topic").agg(
+        F.map_from_entries(F.collect_list(F.when(retained, F.struct("bucket", "count")))).alias("counts"),
+        F.max("last_seen").alias("last_seen"))
+
+
+def state_rows(states: DataFrame) -> DataFrame:
+    """One row per topic and hour; a topic with no hour gives one null row."""
+    return states.select("topic", F.explode_outer("counts").alias("bucket", "count"), "last_seen")
 
 
 def track_topics(feed: DataFrame, as_of=None, days: int = 1,
@@ -136,8 +148,7 @@ def track_topics(feed: DataFrame, as_of=None, days: int = 1,
     """One packed state per live topic: counts map (bucket -> weight) and last_seen."""
     settings = BoardSettings(days=days, idle_minutes=idle_minutes).validated()
     as_of_col = resolve_as_of(feed, as_of)
-    counts, live = retained_counts(feed_topic_rows(feed, as_of, settings), as_of_col, settings)
-    return pack_counts(counts, live)
+    return topic_states(feed_topic_rows(feed, as_of, settings), as_of_col, settings)
 
 
 def pack_counts(counts: DataFrame, live: DataFrame) -> DataFrame:
@@ -156,10 +167,7 @@ def pack_counts(counts: DataFrame, live: DataFrame) -> DataFrame:
 def topic_snapshot(feed: DataFrame, as_of=None, days: int = 1,
                    idle_minutes: int | None = DEFAULT_IDLE_MINUTES) -> DataFrame:
     """The state of every live topic in long form; a topic with no hour gives one null row."""
-    settings = BoardSettings(days=days, idle_minutes=idle_minutes).validated()
-    as_of_col = resolve_as_of(feed, as_of)
-    counts, live = retained_counts(feed_topic_rows(feed, as_of, settings), as_of_col, settings)
-    return unpack_counts(counts, live)
+    return state_rows(track_topics(feed, as_of, days, idle_minutes))
 
 
 def unpack_counts(counts: DataFrame, live: DataFrame) -> DataFrame:

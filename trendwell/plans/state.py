@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from trendwell.functions.columns import MICROS_PER_MINUTE, as_timestamp, hour_of_ts
 from trendwell.operators.scoring import retention_limit
 from trendwell.plans.leaderboard import (BoardSettings, feed_topic_rows, rank_topic_rows, resolve_as_of,
-                                         retained_counts, unpack_counts)
+                                         state_rows, topic_states, unpack_counts)
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
 from trendwell.sources.tables import read_if_exists
 
@@ -105,8 +105,7 @@ def upsert_topic_state(state: DataFrame, feed: DataFrame, as_of=None, days: int
     """
     settings = BoardSettings(days=days, idle_minutes=idle_minutes).validated()
     as_of_col = resolve_as_of(feed, as_of)
-    counts, live = retained_counts(resumed_rows(state, feed, as_of, settings), as_of_col, settings)
-    return unpack_counts(counts, live)
+    return state_rows(topic_states(resumed_rows(state, feed, as_of, settings), as_of_col, settings))
 
 
 def trending_topics_resume(state: DataFrame, feed: DataFrame, as_of=None, n: int = 10, days: int = 1,

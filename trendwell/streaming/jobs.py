@@ -313,8 +313,8 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
             rows = rsvps.explode_topics(kept).select("topic", "weight", "bucket", "arrival_ts")
             if previous is not None:
                 rows = saved_state.seed_rows(previous).unionByName(rows)
-            counts, live = leaderboard.retained_counts(rows, as_of, settings)
-            write_batch(leaderboard.unpack_counts(counts, live), state_path, batch_id, as_of_us)
+            states = leaderboard.topic_states(rows, as_of, settings)
+            write_batch(leaderboard.state_rows(states), state_path, batch_id, as_of_us)
             write_batch(leaderboard.rank_topic_rows(rows, as_of, settings), board_path, batch_id, as_of_us)
         finally:
             batch.unpersist()

@@ -149,6 +149,36 @@ def test_benchmark_passages(spark):
     assert benchmark.find_items(docs, items.where("item_id > 7")).isEmpty()
 
 
+def test_benchmark_item_repeated(spark):
+    """Each copy of an item is a passage: back to back, and at the border of two documents."""
+    item = words(71, 30)
+    longer = f"{item} {words(72, 30)}"
+    edited = item.split()
+    edited[12] = "other"
+    texts = [" ".join([item, item, " ".join(edited), item]), f"{words(4, 9)} {item}", item, item, longer, item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(7, item), (8, longer)], "item_id long, text string")
+    found = benchmark.find_items(docs, items).orderBy("doc_id", "item_id", "start").collect()
+    assert [(r.doc_id, r.item_id, r.edits) for r in found] == [
+        (0, 7, 0), (0, 7, 0), (0, 7, 1), (0, 7, 0), (1, 7, 0), (2, 7, 0), (3, 7, 0), (4, 7, 0), (4, 8, 0), (5, 7, 0)]
+    assert [texts[0][r.start:r.end] for r in found[:4]] == [item, item, " ".join(edited), item]
+    assert benchmark.clean_documents(docs, items).isEmpty()
+
+
+def test_benchmark_pieces():
+    """Pieces against a search of all pieces: none overlap, and none that would fit is left out."""
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        item, segment, allowed = rng.integers(0, 2, 6), rng.integers(0, 2, 30), int(rng.integers(0, 3))
+        found = sorted(benchmark.pieces(item, segment, allowed))
+        cost = lambda a, b: benchmark.edits(item, segment[a:b], True)[-1]
+        assert all(cost(a, b) == changed <= allowed for a, b, changed in found)
+        borders = [0, *[x for a, b, _ in found for x in (a, b)], len(segment)]
+        assert borders == sorted(borders)
+        for low, high in zip(borders[::2], borders[1::2]):
+            assert all(cost(a, b) > allowed for a in range(low, high) for b in range(a + 1, high + 1))
+
+
 def test_language_gradients_and_accuracy(spark):
     rng = np.random.default_rng(1)
     p = language._init(rng, 3)

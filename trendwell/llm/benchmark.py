@@ -61,6 +61,27 @@ def edits(item, segment, anchored: bool = False) -> np.ndarray:
     return row
 
 
+def pieces(item, segment, allowed: int) -> Iterator[tuple]:
+    """(start, end, edits) of pieces of ``segment`` within the allowed edits of ``item``.
+
+    The best come first, none overlap, and no further piece would fit between them.
+    """
+    distance, free = edits(item, segment), np.zeros(len(segment) + 1, np.int64)
+    reach = len(item) + allowed
+    for changed in range(min(allowed, len(item) - 1) + 1):
+        for end in np.flatnonzero(distance == changed):
+            if distance[end] != changed:
+                continue
+            first = max(free[end], end - reach)
+            start = end - int(edits(item[::-1], segment[first:end][::-1], True).argmin())
+            yield int(start), int(end), changed
+            # Later pieces begin after this one; those that end further on than they reach do so anyway.
+            after = slice(end, end + reach + 1)
+            distance[after] = np.maximum(distance[after], edits(item, segment[end:end + reach]))
+            free[after] = np.maximum(free[after], end)
+            distance[start + 1:end + 1] = len(item) + 1
+
+
 def runs_needed(items: list, max_edits: float, recall: float, limit: int = 100) -> int:
     """Runs after which the wanted share of randomly edited items is found from some start."""
     rng, trials = np.random.default_rng(3), {}
@@ -109,10 +130,10 @@ def _search(docs: DataFrame, items: list, max_edits: float, recall: float) -> Da
         pairs[pair_codes(c, size)] = len(c) > 1
     pairs[-1] = False
     shared = docs.sparkSession.sparkContext.broadcast((known, coded, tables, pairs))
-    gap = int(max_edits * max(tables)) + 1
+    gap = 3 * int(max_edits * max(tables)) + 1  # no window that may match reaches over it
 
-    def passages(ids):
-        """(item, start, end, edits) in words, best piece of each region."""
+    def passages(ids, begins, ends):
+        """(text, item, start, end, edits) in words, for texts that lie between the given places."""
         _, items_, lookup, pairs_ = shared.value
         familiar = np.concatenate([[0], np.cumsum(pairs_[pair_codes(ids, len(pairs_) - 1)])])
         for length, by_run in lookup.items():
@@ -126,37 +147,37 @@ def _search(docs: DataFrame, items: list, max_edits: float, recall: float) -> Da
                 found = walk_keys(ids, starts, length, run)
                 low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
                 hits += [(own[k], starts[s]) for s in np.flatnonzero(high > low) for k in range(low[s], high[s])]
+            # Hits of an item in a text are looked at together where their surroundings overlap.
             region = None
             for item, start in [*sorted(set(hits)), (None, None)]:
-                if region and (item != region[0] or start - region[2] > length):
-                    first = max(0, region[1] - allowed)
-                    segment, words = ids[first:region[2] + length + allowed], items_[region[0]][1]
-                    distance = edits(words, segment)
-                    end = int(distance.argmin())
-                    if distance[end] <= allowed:
-                        size = int(edits(words[::-1], segment[:end][::-1], True).argmin())
-                        yield items_[region[0]][0], first + end - size, first + end, int(distance[end])
+                text = None if item is None else max(0, int(np.searchsorted(begins, start + length - 1, "right")) - 1)
+                if region and ((item, text) != region[:2] or start - region[3] > length + 3 * allowed):
+                    own, d, low, high = region
+                    first = max(begins[d], low - allowed)
+                    segment = ids[first:max(first, min(ends[d], high + length + 2 * allowed))]
+                    for a, b, changed in pieces(items_[own][1], segment, allowed):
+                        yield d, items_[own][0], first + a, first + b, changed
                     region = None
                 if item is not None:
-                    region = (item, region[1] if region else start, start)
+                    region = (item, text, region[2] if region else start, start)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         word_ids = WordIds(shared.value[0])
         for batch in batches:
             texts = list(batch["text"])
             coded_texts = [np.fromiter(map(word_ids.__getitem__, WORD.findall(t)), np.int64) for t in texts]
-            padded = [x for c in coded_texts for x in (c, np.zeros(gap, np.int64))]
-            if not padded:
+            if not texts:
                 continue
-            begins = np.cumsum([0] + [len(c) + gap for c in coded_texts])
+            between = np.zeros(gap, np.int64)
+            padded = np.concatenate([between, *[x for c in coded_texts for x in (c, between)]])
+            ends = np.cumsum([len(c) + gap for c in coded_texts])
+            begins = ends - [len(c) for c in coded_texts]
             out, places = [], {}
-            for item, start, end, changed in passages(np.concatenate(padded)):
-                d = int(np.searchsorted(begins, start, "right")) - 1
+            for d, item, start, end, changed in passages(padded, begins, ends):
                 if d not in places:
                     places[d] = [m.span() for m in WORD.finditer(texts[d])]
                 spans = places[d][start - begins[d]:end - begins[d]]
-                if spans:
-                    out.append((batch["doc_id"].iat[d], item, spans[0][0], spans[-1][1], changed))
+                out.append((batch["doc_id"].iat[d], item, spans[0][0], spans[-1][1], changed))
             if out:
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "start", "end", "edits"])
 
@@ -171,7 +192,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id
     Words are compared in lower case, without punctuation.  Windows as long as an item are
     embedded by random walks that turn few edits into few changed positions; windows that
     agree with an item on some sampled positions are candidates.  The runs are as many as
-    ``recall`` takes, measured on edited items.  The exact edit distance decides.
+    ``recall`` takes, measured on edited items.  The exact edit distance decides.  Of pieces of
+    a document that overlap, the closest to the item counts; an item that stands there several
+    times is found each time.
 
     The items are taken ``ITEMS_AT_ONCE`` at a time, each time against all documents.  Returns
     one row per passage: ``doc_id``, ``item_id``, ``start``, ``end`` (characters), ``edits``.

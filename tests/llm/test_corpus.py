@@ -179,6 +179,17 @@ def test_benchmark_pieces():
             assert all(cost(a, b) > allowed for a in range(low, high) for b in range(a + 1, high + 1))
 
 
+def test_benchmark_passages_at_the_edit_limit(spark):
+    """Items of 50 words with five of them replaced, evenly spread: the hardest to find."""
+    rng = random.Random(8)
+    some = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    items = [some(50) for _ in range(1000)]
+    edited = [["other" if k % 10 == 5 else w for k, w in enumerate(item)] for item in items]
+    docs = spark.createDataFrame([(k, " ".join(some(20) + e + some(20))) for k, e in enumerate(edited)], "doc_id long, text string")
+    known = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    assert benchmark.find_items(docs, known).where("doc_id = item_id").count() >= 975
+
+
 def test_language_gradients_and_accuracy(spark):
     rng = np.random.default_rng(1)
     p = language._init(rng, 3)

@@ -12,6 +12,8 @@ WORD = re.compile(r"\w+")
 SAMPLED, STRETCH = 4, 12
 ITEMS_AT_ONCE = 20_000
 CACHED_WORDS = 1_000_000
+# Edited items to measure on: with a few hundred, the runs would end at a lucky count.
+TRIALS = 4000
 
 
 class WordIds(dict):
@@ -85,7 +87,7 @@ def pieces(item, segment, allowed: int) -> Iterator[tuple]:
 def runs_needed(items: list, max_edits: float, recall: float, limit: int = 100) -> int:
     """Runs after which the wanted share of randomly edited items is found from some start."""
     rng, trials = np.random.default_rng(3), {}
-    for item in [items[k] for k in rng.integers(0, len(items), 400)]:
+    for item in [items[k] for k in rng.integers(0, len(items), TRIALS)]:
         changed, allowed = list(item), int(max_edits * len(item))
         for _ in range(allowed):
             k, kind = rng.integers(len(changed)), rng.integers(3)
@@ -99,7 +101,7 @@ def runs_needed(items: list, max_edits: float, recall: float, limit: int = 100)
             starts = 3 * n * np.arange(len(pairs))[:, None] + np.arange(2 * int(max_edits * n) + 1)
             found = walk_keys(edited, starts.ravel(), n, run).reshape(starts.shape)
             missed[n] &= (found != walk_keys(originals, n * np.arange(len(pairs)), n, run)[:, None]).all(1)
-        if sum(m.sum() for m in missed.values()) <= (1 - recall) * 400:
+        if sum(m.sum() for m in missed.values()) <= (1 - recall) * TRIALS:
             return run + 1
     return limit
 
@@ -138,9 +140,10 @@ def _search(docs: DataFrame, items: list, max_edits: float, recall: float) -> Da
         familiar = np.concatenate([[0], np.cumsum(pairs_[pair_codes(ids, len(pairs_) - 1)])])
         for length, by_run in lookup.items():
             allowed = int(max_edits * length)
-            # An edit breaks two pairs of neighbours at most: windows with more unknown pairs can't match.
+            # An edit breaks two pairs of neighbours at most, and a window may begin as many words
+            # off the passage as edits are allowed: with more unknown pairs it can't match.
             starts = np.flatnonzero(
-                (familiar[length - 1:] - familiar[:len(familiar) - length + 1] >= length - 1 - 2 * allowed)
+                (familiar[length - 1:] - familiar[:len(familiar) - length + 1] >= length - 1 - 3 * allowed)
                 & (ids[:len(familiar) - length + 1] > -1)) if len(familiar) >= length else []
             hits = []
             for run, (keys, own) in enumerate(by_run if len(starts) else []):

@@ -256,6 +256,14 @@ def test_personal_data(spark):
     assert found[900].spans == []
 
 
+def test_short_texts_with_like_hashes(spark, monkeypatch):
+    """Texts of one word run are copies only if they are equal, also where half of the hash agrees."""
+    monkeypatch.setattr(similar, "shingle_set", lambda text, hashes, n: np.array([(5 << 32) + len(text)], np.uint64))
+    docs = spark.createDataFrame([(1, "one two"), (2, "three"), (3, "three")], "doc_id long, text string")
+    found = {r.doc_id: r.class_size for r in similar.near_duplicates(docs).collect()}
+    assert found == {1: 1, 2: 2, 3: 2}
+
+
 @pytest.mark.parametrize("run", [
     exact.exact_copies, lines.drop_repeated_lines, mixing.mix_sources, similar.near_duplicates,
     similar.drop_near_duplicates, credentials.find_secrets, personal.find_personal_data])

@@ -40,16 +40,16 @@ def mix(x):
 
 
 def shingle_set(text, hashes, words: int):
-    """Sorted 32-bit hashes of all runs of ``words`` lower-cased words; of all words if there are fewer."""
+    """Sorted 64-bit hashes of all runs of ``words`` lower-cased words; of all words if there are fewer."""
     parts = text.lower().split()
     if not parts:
-        return np.empty(0, np.uint32)
+        return np.empty(0, np.uint64)
     h = np.fromiter(map(hashes.__getitem__, parts), np.uint64, len(parts))
     n = max(1, len(h) - words + 1)
     total = np.zeros(n, np.uint64)
     for k in range(min(words, len(h))):
         total = mix(total + h[k:k + n])
-    return np.unique((total >> np.uint64(32)).astype(np.uint32))
+    return np.unique(total)
 
 
 def chosen_paths(tokens, threshold: float, runs: int = RUNS, depth: int = DEPTH) -> list:
@@ -202,10 +202,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             for at in range(0, len(batch), 500):
                 out = []
                 for row, doc, text_hash, body in batch.iloc[at:at + 500].itertuples(index=False):
-                    tokens = shingle_set(body or "", hashes, words)
-                    key = hashlib.blake2b(tokens.tobytes() if len(tokens) else b"%d" % row, digest_size=16).digest()
+                    full = shingle_set(body or "", hashes, words)
+                    key = hashlib.blake2b(full.tobytes() if len(full) else b"%d" % row, digest_size=16).digest()
+                    tokens = np.unique((full >> np.uint64(32)).astype(np.uint32))
+                    # A set of one is at most half like any other set; its copies are known by the key.
                     paths = [np.array(p, np.uint64).view(np.int64) for p in chosen_paths(tokens, threshold)] \
-                        if len(tokens) else []
+                        if len(full) > 1 or len(full) and threshold <= 0.5 else []
                     out.append((row, doc, text_hash, key, tokens.view(np.int32), paths))
                 yield pd.DataFrame(out, columns=["row", "doc_id", "text_hash", "set_key", "shingles", "paths"]).astype(
                     {"doc_id": batch.dtypes.iloc[1]})

@@ -264,6 +264,14 @@ def test_short_texts_with_like_hashes(spark, monkeypatch):
     assert found == {1: 1, 2: 2, 3: 2}
 
 
+def test_clean_documents_with_odd_ids(spark):
+    item = words(73, 30)
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    left = benchmark.clean_documents(docs, items).collect()
+    assert sorted(map(str, left)) == sorted(map(str, docs.where("text is null or text = 'clean'").collect()))
+
+
 @pytest.mark.parametrize("run", [
     exact.exact_copies, lines.drop_repeated_lines, mixing.mix_sources, similar.near_duplicates,
     similar.drop_near_duplicates, credentials.find_secrets, personal.find_personal_data])

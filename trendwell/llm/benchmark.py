@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendwell.llm.common import join_groups
+
 WORD = re.compile(r"\w+")
 SAMPLED, STRETCH = 4, 12
 ITEMS_AT_ONCE = 20_000
@@ -222,7 +224,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id
     return found
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no passage of a benchmark item; rows without an id stay."""
-    hit = find_items(docs, benchmark, doc_id=doc_id, **options).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, F.col(doc_id) == F.col("_hit"), "leftanti")
+def clean_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                    **options) -> DataFrame:
+    """The documents that hold no passage of a benchmark item, whether or not ids are set and unique."""
+    keyed = docs.withColumn("_key", F.xxhash64(doc_id, text))
+    hit = find_items(keyed, benchmark, text, "_key", **options).select(F.col("doc_id").alias("_key")).distinct()
+    return join_groups(keyed, hit, ["_key"], "leftanti").select(*docs.columns)

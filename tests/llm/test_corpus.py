@@ -272,6 +272,17 @@ def test_clean_documents_with_odd_ids(spark):
     assert sorted(map(str, left)) == sorted(map(str, docs.where("text is null or text = 'clean'").collect()))
 
 
+def test_personal_data_found_through_learned(spark):
+    """Identifiers lead to contexts in which no address ever stands.  All data here are made up for the test."""
+    texts = [f"{words(k, 12)} member contact u{k}@mail.example.org {words(k + 99, 12)}" for k in range(40)]
+    texts += [f"the member contact jd-44{k}-x wrote" for k in range(8)]
+    texts += [f"see customer number jd-44{k}-x there" for k in range(8)]
+    texts += ["see customer number kk-9120 there"]
+    found = {r.doc_id: r.spans for r in personal.find_personal_data(table(spark, texts)[0]).collect()}
+    assert found[40] == ["learned:19:27"]
+    assert found[48] == ["learned:20:28"] and found[56] == ["learned:20:27"]
+
+
 @pytest.mark.parametrize("run", [
     exact.exact_copies, lines.drop_repeated_lines, mixing.mix_sources, similar.near_duplicates,
     similar.drop_near_duplicates, credentials.find_secrets, personal.find_personal_data])

@@ -107,6 +107,24 @@ def identifying(docs: DataFrame, text: str, places: DataFrame, patterns: DataFra
     return named.join(total, "pattern").where(2 * F.col("named") >= F.col("uses")).select("pattern")
 
 
+def confident_patterns(pairs: DataFrame, rounds: int, min_seeds: int, confidence: float) -> DataFrame:
+    """Patterns that reach the confidence, of those with enough known instances and any that no form gives away.
+
+    ``pairs`` has pattern, instance, ``known`` (1 or 0) and ``base`` (1 if found by its form).
+    """
+    seeded = pairs.groupBy("pattern").agg(F.sum("known").alias("seeds"), F.sum("base").alias("formed"), F.count("*").alias("n"))
+    seeded = seeded.where((F.col("seeds") >= min_seeds) & (F.col("n") > F.col("formed"))).select("pattern")
+    graph = staged(join_groups(pairs, seeded, ["pattern"], "leftsemi").withColumn("score", F.col("known")), "graph")
+    for _ in range(rounds):
+        patterns = graph.groupBy("pattern").agg(F.avg("score").alias("pattern_score"))
+        graph = join_groups(graph.drop("pattern_score"), patterns, ["pattern"], "inner")
+        doubt = F.sum(F.log(F.greatest(1 - F.col("pattern_score"), F.lit(1e-9))))
+        instances = graph.groupBy("instance").agg((1 - F.exp(doubt)).alias("instance_score"))
+        graph = staged(join_groups(graph, instances, ["instance"], "inner").withColumn(
+            "score", F.greatest("known", "instance_score")).drop("instance_score"), "graph")
+    return graph.where(F.col("pattern_score") >= confidence).select("pattern").distinct()
+
+
 def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", rounds: int = 3,
                        min_seeds: int = 5, confidence: float = 0.8) -> DataFrame:
     """Personal data of each document as "kind:start:end", by kind, then start.
@@ -117,7 +135,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     form a graph.  In each round a pattern scores the mean of its instances, and an instance
     the chance that one of its patterns is right.  Patterns with ``min_seeds`` different
     seeds and the wanted confidence, and which seldom stand before ordinary words, mark the
-    identifier-like tokens after them as ``learned``.
+    identifier-like tokens after them as ``learned``.  These are seeds too, and the search
+    starts again with them until it finds no new pattern.
 
     Returns one row per input row: ``doc_id``, ``base`` and ``spans`` (base and learned).
     Offsets count characters, ends are exclusive.  A null or empty text has none.
@@ -147,19 +166,23 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     places = found.select("row", F.explode(F.arrays_zip(*arrays)).alias("p")).select(
         "row", *[F.col(f"p.{c}").alias(c) for c in arrays])
 
-    pairs = staged(places.groupBy("pattern", "instance").agg(F.max("known").alias("known")), "pairs")
-    seeded = pairs.groupBy("pattern").agg(F.sum("known").alias("seeds"), F.count("*").alias("n")).where(
-        (F.col("seeds") >= min_seeds) & (F.col("n") > F.col("seeds")))
-    graph = staged(join_groups(pairs, seeded, ["pattern"], "inner").withColumn("score", F.col("known")), "graph")
-    for _ in range(rounds):
-        patterns = graph.groupBy("pattern").agg(F.avg("score").alias("pattern_score"))
-        graph = join_groups(graph.drop("pattern_score"), patterns, ["pattern"], "inner")
-        doubt = F.sum(F.log(F.greatest(1 - F.col("pattern_score"), F.lit(1e-9))))
-        instances = graph.groupBy("instance").agg((1 - F.exp(doubt)).alias("instance_score"))
-        graph = staged(join_groups(graph, instances, ["instance"], "inner").withColumn(
-            "score", F.greatest("known", "instance_score")).drop("instance_score"), "graph")
-    good = graph.where(F.col("pattern_score") >= confidence).select("pattern").distinct()
-    trusted = staged(identifying(docs, text, places, good), "patterns")
+    pairs = staged(places.groupBy("pattern", "instance").agg(F.max("known").alias("known")).withColumn(
+        "base", F.col("known")), "pairs")
+    judged = trusted = docs.sparkSession.createDataFrame([], "pattern string")
+    while True:
+        good = join_groups(confident_patterns(pairs, rounds, min_seeds, confidence), judged, ["pattern"], "leftanti")
+        good = staged(good, "patterns")
+        if good.isEmpty():
+            break
+        judged = judged.unionByName(good)
+        new = staged(identifying(docs, text, places, good), "patterns")
+        if new.isEmpty():
+            break
+        trusted = trusted.unionByName(new)
+        # What the new patterns mark is known from now on, wherever it stands.
+        marked = join_groups(pairs.where("known = 0"), new, ["pattern"], "leftsemi").select("instance").distinct()
+        pairs = staged(join_groups(pairs, marked.withColumn("marked", F.lit(1.0)), ["instance"]).withColumn(
+            "known", F.greatest("known", "marked")).drop("marked"), "pairs")
 
     extra = join_groups(places.where("known = 0"), trusted, ["pattern"], "leftsemi").select("row", "start", "end").distinct()
     extra = extra.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("extra"))

@@ -283,6 +283,15 @@ def test_personal_data_found_through_learned(spark):
     assert found[48] == ["learned:20:28"] and found[56] == ["learned:20:27"]
 
 
+def test_personal_data_of_any_length(spark):
+    """All personal data here are made up for the test."""
+    texts = [f"{words(k, 12)} member contact u{k}@mail.example.org {words(k + 99, 12)}" for k in range(40)]
+    long_ids = ["0123456789abcdef" * 4, "x" * 70 + "7", "a1" * 500]
+    texts += [f"the member contact {x} wrote" for x in long_ids]
+    found = {r.doc_id: r.spans for r in personal.find_personal_data(table(spark, texts)[0]).collect()}
+    assert [found[40 + k] for k in range(3)] == [[f"learned:19:{19 + len(x)}"] for x in long_ids]
+
+
 @pytest.mark.parametrize("run", [
     exact.exact_copies, lines.drop_repeated_lines, mixing.mix_sources, similar.near_duplicates,
     similar.drop_near_duplicates, credentials.find_secrets, personal.find_personal_data])

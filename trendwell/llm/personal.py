@@ -19,7 +19,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ["email", "ip", "card", "phone", "learned"]
 # Identifier-like tokens: at least one digit among five characters or more.
-CANDIDATE = re.compile(r"(?<![\w@.+-])(?=[^\s\d]{0,40}\d)\w[\w@.+-]{3,60}\w(?![\w@+-])")
+CANDIDATE = re.compile(r"(?<![\w@.+-])(?=[\w@.+-]*?\d)\w[\w@.+-]{3,}\w(?![\w@+-])")
+DIGIT = re.compile(r"\d")
 WORD_BEFORE = re.compile(r"(\w+)\W{0,3}\Z")
 WORD = re.compile(r"\w+")
 CONTEXT = 60
@@ -150,7 +151,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
                 taken = sorted((a, b) for _, a, b in base)
                 places = [(a, b, 1.0) for a, b in taken]
                 for m in CANDIDATE.finditer(body):
-                    if not any(a < m.end() and m.start() < b for a, b in taken):
+                    if DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
                         places.append((*m.span(), 0.0))
                 seen = [(p, body[a:b].lower(), a, b, known) for a, b, known in places for p in contexts(body, a)]
                 out.append((row, doc, [f"{KINDS[k]}:{a}:{b}" for k, a, b in base], [s[0] for s in seen],

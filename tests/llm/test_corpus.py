@@ -292,6 +292,13 @@ def test_personal_data_of_any_length(spark):
     assert [found[40 + k] for k in range(3)] == [[f"learned:19:{19 + len(x)}"] for x in long_ids]
 
 
+def test_credentials_learns_from_rare_matches(spark):
+    """Few of many documents hold a secret, and the sample is small.  The passwords are made up for the test."""
+    texts = [f"{words(k, 30)} {f'password=ab12cd34ef{k}' if k % 100 == 7 else ''} {words(k + 900, 30)}" for k in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(credentials.fit(docs, documents=n) for n in (12, 16, 20, 40))
+
+
 @pytest.mark.parametrize("run", [
     exact.exact_copies, lines.drop_repeated_lines, mixing.mix_sources, similar.near_duplicates,
     similar.drop_near_duplicates, credentials.find_secrets, personal.find_personal_data])

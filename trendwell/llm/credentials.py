@@ -136,6 +136,11 @@ def _examples(text: str) -> Iterator[tuple]:
         yield ids[at:at + SPAN].ravel().tolist(), tags[at:at + SPAN].tolist()
 
 
+def _teaches(text: str) -> bool:
+    """Whether the examples of a text hold a secret."""
+    return bool(base_secrets(text)) and any(BEGIN in tags for _, tags in _examples(text))
+
+
 def train(all_ids, all_tags, common=1.0, rounds: int = 150, decay: float = 3e-3) -> dict:
     """Maximise the likelihood of the tag sequences, by forward-backward and Adam.
 
@@ -229,22 +234,38 @@ def learned_secrets(p, texts: list, bases: list) -> list:
 
 
 def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", documents: int = 4000) -> dict | None:
-    """Train on the pattern matches in about ``documents`` documents, drawn by a hash of their ids.
+    """Train on the pattern matches in about ``documents`` documents, drawn by a hash.
 
+    At least half of them hold a match to learn from, or all that do, however rare they are.
     The field never sees the patterns, only shapes and neighbours, so it also tags secrets
     that they miss.  Returns None if there is no match to learn from.
     """
     usable = docs.where(F.char_length(text) > 0).select(doc_id, text)
-    share = documents / max(1, usable.count())
-    drawn = F.pmod(F.xxhash64(doc_id, F.lit("secrets")), F.lit(1 << 30)) / float(1 << 30)
+    drawn = F.pmod(F.xxhash64(doc_id, text, F.lit("secrets")), F.lit(1 << 30)) / float(1 << 30)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = [0, 0]
+        for batch in batches:
+            for body in batch.iloc[:, 0]:
+                seen[_teaches(body)] += 1
+        yield pd.DataFrame([seen], columns=["without", "matched"])
+
+    without, matched = (n or 0 for n in usable.select(text).mapInPandas(count, "without long, matched long").agg(
+        F.sum("without"), F.sum("matched")).first())
+    if not matched:
+        return None
+    take = min(matched, max(documents // 2, documents - without))
+    shares = [(documents - take) / max(1, without), take / matched]
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [x for body in batch.iloc[:, 1] for x in _examples(body)]
+            rows = [x for body, number in zip(batch.iloc[:, 0], batch.iloc[:, 1])
+                    if number < shares[_teaches(body)] for x in _examples(body)]
             if rows:
                 yield pd.DataFrame(rows, columns=["ids", "tags"])
 
-    rows = usable.where(drawn < share).mapInPandas(examples, "ids array<int>, tags array<int>").collect()
+    rows = usable.select(text, drawn.alias("drawn")).where(F.col("drawn") < max(shares)).mapInPandas(
+        examples, "ids array<int>, tags array<int>").collect()
     if not any(BEGIN in r.tags for r in rows):
         return None
     rows.sort(key=lambda r: r.ids)

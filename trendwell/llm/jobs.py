@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwell.llm import benchmark, credentials, exact, language, lines, mixing, personal, similar, tokens, warc
+from trendwell.llm import benchmark, credentials, exact, language, lines, mixing, personal, quality
+from trendwell.llm import search, similar, tokens, warc
 from trendwell.llm.common import documents, shared_folder
 from trendwell.sources.tables import read_table
 
@@ -85,3 +86,15 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold benchmark items."""
     return benchmark.find_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by rules learned from the labels of two thirds of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = quality.score_quality(documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, by BM25."""
+    return search.rank_documents(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

@@ -17,7 +17,7 @@ TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 MILLIS_PER_HOUR = 3_600_000
 MICROS_PER_MINUTE = 60_000_000
 LARGEST_SCORE = 9.0e18
-LARGEST_WEIGHT = 1_000_000_000
+LARGEST_BIGINT = 2**63 - 1
 
 
 def strip_ws(c: Column) -> Column:
@@ -31,8 +31,18 @@ def is_yes(response: Column) -> Column:
 
 
 def weight_of(guests: Column) -> Column:
-    """The RSVP and its guests.  Absurd numbers end at ``LARGEST_WEIGHT``, so sums can't overflow."""
-    return F.lit(1) + F.greatest(F.least(guests, F.lit(LARGEST_WEIGHT)), F.lit(-LARGEST_WEIGHT))
+    """The RSVP and its guests, exactly (guests -1 weighs 0)."""
+    return F.lit(1) + F.least(guests, F.lit(LARGEST_BIGINT - 1))
+
+
+def total(amount: Column | str) -> Column:
+    """Aggregate: the exact sum of bigints, as a bigint.
+
+    Numbers come as senders wrote them, so a few absurd ones may add up to more than a
+    bigint holds.  Such a sum ends at the largest bigint instead of failing the job.
+    """
+    wide = F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(19,0)"))
+    return F.greatest(F.least(wide, F.lit(LARGEST_BIGINT)), F.lit(-LARGEST_BIGINT)).cast("long")
 
 
 def hour_of_millis(millis: Column) -> Column:

@@ -22,13 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import strip_ws
+from trendwell.functions.columns import LARGEST_BIGINT, strip_ws
 from trendwell.sources.tables import spread
 
 COORDINATES = ["feed_topic", "feed_partition", "msg_offset"]
 NUMBER_FIELDS = ["rsvp_id", "mtime", "guests"]
 
 _PARSED = "_variant"
+NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
 # The fields the RSVP operators read, extracted from the variant in one call.  The
@@ -58,10 +59,14 @@ def _get(v: Column, path: str, type_name: str) -> Column:
 
 
 def number_value(text: Column) -> Column:
-    """A JSON number or numeric string, truncated toward zero to bigint; null otherwise."""
+    """A JSON number or numeric string, truncated toward zero to bigint; null otherwise.
+
+    Numbers beyond the range of a bigint take its largest or smallest value.
+    """
     # The cast to nine decimals rounds, so further digits are cut off before it.
     short = F.regexp_replace(text, r"^([^eE]*\.[0-9]{9})[0-9]+(\s*)$", "$1$2")
-    return short.try_cast("decimal(38,9)").try_cast("bigint")
+    limit = F.when(F.startswith(F.ltrim(text), F.lit("-")), F.lit(-LARGEST_BIGINT)).otherwise(F.lit(LARGEST_BIGINT))
+    return F.coalesce(short.try_cast("decimal(38,9)").try_cast("bigint"), F.when(text.rlike(NUMBER), limit))
 
 
 def is_object_text(value: Column) -> Column:

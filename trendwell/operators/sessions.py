@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import MICROS_PER_MINUTE
+from trendwell.functions.columns import MICROS_PER_MINUTE, total
 
 DEFAULT_IDLE_MINUTES = 70
 
@@ -45,7 +45,7 @@ def slot_column(idle_minutes, ts: str = "arrival_ts") -> Column:
 def slot_totals(rows: DataFrame, idle_minutes, keys: list[str]) -> DataFrame:
     """(keys, slot, bucket) -> weight, rows, first and last arrival (a partial aggregate)."""
     return rows.groupBy(*keys, slot_column(idle_minutes).alias("slot"), "bucket").agg(
-        F.sum("weight").alias("weight"),
+        total("weight").alias("weight"),
         F.count(F.lit(1)).alias("rows"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"))
@@ -57,7 +57,7 @@ def cell_totals(cells: DataFrame, idle_minutes, keys: list[str]) -> DataFrame:
     A cell must lie inside one slot, e.g. a cell per minute with a timeout of whole minutes.
     """
     return cells.groupBy(*keys, slot_column(idle_minutes, "first_arrival").alias("slot"), "bucket").agg(
-        F.sum("weight").alias("weight"),
+        total("weight").alias("weight"),
         F.sum("rows").alias("rows"),
         F.min("first_arrival").alias("first_arrival"),
         F.max("last_arrival").alias("last_arrival"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import as_timestamp, is_yes
+from trendwell.functions.columns import as_timestamp, is_yes, total
 from trendwell.operators.rsvps import RSVP_COLUMNS, dedup_rsvps, fan_out, interested_rsvps
 from trendwell.plans.leaderboard import BoardSettings, rank_topic_rows
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
@@ -46,7 +46,7 @@ def archive_topic_rows(archive: DataFrame, fanout: str = "all") -> DataFrame:
 def archive_hourly_topic_counts(archive: DataFrame) -> DataFrame:
     """Attendee weight per topic and event-time hour over the archive (no retention, no idle)."""
     rows = archive_topic_rows(archive)
-    return rows.groupBy("topic", "bucket").agg(F.sum("weight").cast("long").alias("count"))
+    return rows.groupBy("topic", "bucket").agg(total("weight").alias("count"))
 
 
 def archive_trending_topics(archive: DataFrame, as_of=None, n: int = 10, days: int = 1, decay: float = 1.0,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import hour_of_ts
+from trendwell.functions.columns import hour_of_ts, total
 from trendwell.operators.decode import COORDINATES
 from trendwell.operators.scoring import decayed_sum
 from trendwell.plans.leaderboard import BoardSettings, feed_topic_rows, live_topic_slots, resolve_as_of
@@ -20,7 +20,7 @@ HEAVY_SHARE = 0.0075
 
 def hourly_topic_counts(topic_rows: DataFrame) -> DataFrame:
     """Sum of weight per (topic, bucket); a partial aggregate, so hot topics combine map-side."""
-    return topic_rows.groupBy("topic", "bucket").agg(F.sum("weight").cast("long").alias("count"))
+    return topic_rows.groupBy("topic", "bucket").agg(total("weight").alias("count"))
 
 
 def merge_counts(topic_rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def merge_counts(topic_rows: DataFrame) -> DataFrame:
     per_id = topic_rows.groupBy("topic", "rsvp_id").agg(
         F.min_by(F.struct("weight", "bucket"), order).alias("_row"), F.min(order).alias("_order"))
     return per_id.groupBy("topic").agg(
-        F.sum("_row.weight").cast("long").alias("weight"),
+        total("_row.weight").alias("weight"),
         F.count(F.lit(1)).alias("rsvps"),
         F.min_by(F.col("_row.bucket"), F.col("_order")).alias("first_bucket"),
         F.min_by(F.col("rsvp_id"), F.col("_order")).alias("first_rsvp_id"))
@@ -59,7 +59,7 @@ def topic_reach_history(topic_rows: DataFrame, buckets: int = REACH_BUCKETS) ->
     """
     return topic_rows.groupBy("topic", F.to_date("arrival_ts").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("rsvp_id", buckets)).cast("double").alias("rsvps_estimate"),
-        F.sum("weight").cast("long").alias("attendees"))
+        total("weight").alias("attendees"))
 
 
 def approx_trending_topics(feed: DataFrame, as_of=None, days: int = 1, decay: float = 1.0,

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import MICROS_PER_MINUTE, decay_coefficient, truncated_trend
+from trendwell.functions.columns import MICROS_PER_MINUTE, decay_coefficient, total, truncated_trend
 from trendwell.operators.scoring import render_boards
 from trendwell.operators.sessions import slot_column
 from trendwell.plans.leaderboard import BoardSettings, feed_topic_rows
@@ -52,14 +52,15 @@ def _hour_of_tick_us(tick_us: Column) -> Column:
     return F.floor(tick_us / F.lit(MICROS_PER_HOUR)).cast("long")
 
 
-def score_series(rows: DataFrame, start: Column, end: Column, step_minutes: int,
-                 settings: BoardSettings) -> DataFrame:
-    """(tick, topic, trend) for every tick at which the topic is live."""
+def series_cells(rows: DataFrame, start: Column, end: Column, step_minutes: int, settings: BoardSettings) -> DataFrame:
+    """Topic rows reduced to cells with their session (``sid``) and the ticks at which it is live.
+
+    The decay factor plays no part, so the cells serve any number of factors.
+    """
     step_us = F.lit(int(step_minutes) * MICROS_PER_MINUTE)
     start_us, end_us = F.unix_micros(start), F.unix_micros(end)
     last_index = F.floor((end_us - start_us) / step_us).cast("long")
     idle_us = None if settings.idle_minutes is None else F.lit(int(settings.idle_minutes) * MICROS_PER_MINUTE)
-    days, decay = int(settings.days), F.lit(float(settings.decay))
 
     arrival_us = F.unix_micros(F.col("arrival_ts"))
     first_index = F.greatest(F.ceil((arrival_us - start_us) / step_us).cast("long"), F.lit(0).cast("long"))
@@ -67,7 +68,7 @@ def score_series(rows: DataFrame, start: Column, end: Column, step_minutes: int,
         "topic", "weight", "bucket", "arrival_ts",
         slot_column(settings.idle_minutes).alias("slot"), first_index.alias("tick_index"))
     cells = counted.groupBy("topic", "slot", "bucket", "tick_index").agg(
-        F.sum("weight").alias("weight"), F.min("arrival_ts").alias("first_arrival"),
+        total("weight").alias("weight"), F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"))
 
     # Sessions over the whole series: window functions per topic on the cells.
@@ -91,9 +92,18 @@ def score_series(rows: DataFrame, start: Column, end: Column, step_minutes: int,
         s_end_us = F.unix_micros(F.max("last_arrival").over(session))
         live_last = F.least(F.floor((s_end_us + idle_us - start_us) / step_us).cast("long"), last_index)
     live_first = F.greatest(F.ceil((s_start_us - start_us) / step_us).cast("long"), F.lit(0).cast("long"))
-    # The cells feed three branches below; a reliable checkpoint in the shared
+    # Sessions that ended before the first tick are live at none.
+    cells = cells.withColumn("live_first", live_first).withColumn("live_last", live_last) \
+        .filter(F.col("live_first") <= F.col("live_last"))
+    # The cells feed three branches of the scores; a reliable checkpoint in the shared
     # checkpoint folder computes them once and cuts the lineage back to the raw feed.
-    cells = reliable_checkpoint(cells.withColumn("live_first", live_first).withColumn("live_last", live_last))
+    return reliable_checkpoint(cells)
+
+
+def score_series(cells: DataFrame, start: Column, step_minutes: int, settings: BoardSettings) -> DataFrame:
+    """(tick, topic, trend) for every tick at which the topic is live, from :func:`series_cells`."""
+    step_us, start_us = F.lit(int(step_minutes) * MICROS_PER_MINUTE), F.unix_micros(start)
+    days, decay = int(settings.days), F.lit(float(settings.decay))
 
     def tick_us(index: Column) -> Column:
         return start_us + index * step_us
@@ -150,7 +160,8 @@ def leaderboard_history(feed: DataFrame, start=None, end=None, step_minutes: int
     start_col = lo if start is None else F.lit(start).cast("timestamp")
     end_col = hi if end is None else F.lit(end).cast("timestamp")
     rows = feed_topic_rows(feed, end, settings).select("topic", "weight", "bucket", "arrival_ts")
-    return rank_series(score_series(rows, start_col, end_col, step_minutes, settings), settings.n)
+    cells = series_cells(rows, start_col, end_col, step_minutes, settings)
+    return rank_series(score_series(cells, start_col, step_minutes, settings), settings.n)
 
 
 def leaderboard_history_literal(feed: DataFrame, **kwargs) -> DataFrame:

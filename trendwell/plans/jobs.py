@@ -82,11 +82,11 @@ def land_rsvp_feed(spark, data_dir):
 
 
 def publish_feed_lines(spark, data_dir):
-    """Publish every non-null message unchanged and unkeyed to a text folder; read it back."""
+    """Publish every non-null message unchanged and unkeyed to a folder; read it back."""
     from trendwell.streaming import jobs as streaming_jobs
     path = os.path.join(work_dir(spark, "publish_feed_lines"), "outbound")
-    streaming_jobs.publish_lines(_feed(spark, data_dir), path)
-    return streaming_jobs.read_published_lines(spark, path)
+    streaming_jobs.publish_messages(_feed(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 # -- row operators -------------------------------------------------------------------

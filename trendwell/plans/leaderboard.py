@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import as_timestamp, hour_of_ts, truncated_trend
+from trendwell.functions.columns import as_timestamp, hour_of_ts, total, truncated_trend
 from trendwell.operators.rsvps import latest_arrival, topic_rows
 from trendwell.operators.scoring import decayed_sum, retention_limit, top_topics
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES, last_sessions
@@ -119,8 +119,8 @@ def topic_totals(feed: DataFrame, as_of=None, days: int = 1,
     as_of_col = resolve_as_of(feed, as_of)
     slots, _ = live_topic_slots(feed_topic_rows(feed, as_of, settings), as_of_col, settings)
     retained = F.col("bucket") >= retention_limit(hour_of_ts(as_of_col), days)
-    total = F.sum(F.when(retained, F.col("weight")).otherwise(F.lit(0)))
-    return slots.groupBy("topic").agg(F.coalesce(total, F.lit(0)).cast("long").alias("total"))
+    weight = total(F.when(retained, F.col("weight")).otherwise(F.lit(0)))
+    return slots.groupBy("topic").agg(F.coalesce(weight, F.lit(0)).alias("total"))
 
 
 def topic_states(rows: DataFrame, as_of: Column, settings: BoardSettings) -> DataFrame:
@@ -130,7 +130,7 @@ def topic_states(rows: DataFrame, as_of: Column, settings: BoardSettings) -> Dat
     holds retained hours only: its size is bounded by the retention, not by the data.
     """
     slots, _ = live_topic_slots(rows, as_of, settings)
-    hours = slots.groupBy("topic", "bucket").agg(F.sum("weight").cast("long").alias("count"),
+    hours = slots.groupBy("topic", "bucket").agg(total("weight").alias("count"),
                                                  F.max("last_seen").alias("last_seen"))
     retained = F.col("bucket") >= retention_limit(hour_of_ts(as_of), settings.days)
     return hours.groupBy("topic").agg(

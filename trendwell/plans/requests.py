@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import hour_of_ts, truncated_trend
+from trendwell.functions.columns import hour_of_ts, total, truncated_trend
 from trendwell.operators.rsvps import dedup_rsvps, fan_out, interested_rsvps, replayed_rsvps
 from trendwell.operators.scoring import decayed_sum
 from trendwell.operators.sessions import cell_totals, sessions_from_totals, slot_totals
@@ -71,7 +71,7 @@ def request_cells(rows: DataFrame, requests: DataFrame, key: list[str], variant:
     marked = rows.withColumn("_minute", minute).join(edge_minutes, F.col("_minute") == F.col("_edge"), "left")
     exact = F.when(F.col("_edge").isNotNull(), F.col("arrival_ts"))
     cells = marked.groupBy(*variant, "topic", "bucket", "_minute", exact.alias("_exact")).agg(
-        F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("rows"),
+        total("weight").alias("weight"), F.count(F.lit(1)).alias("rows"),
         F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
     same_variant = [F.col(v) == F.col(f"_q_{v}") for v in variant]
     counted = (F.col("_minute") < F.col("_q_minute")) | (

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import MICROS_PER_MINUTE, as_timestamp, hour_of_ts
+from trendwell.functions.columns import MICROS_PER_MINUTE, as_timestamp, hour_of_ts, total
 from trendwell.operators.scoring import retention_limit
 from trendwell.plans.leaderboard import (BoardSettings, feed_topic_rows, rank_topic_rows, resolve_as_of,
                                          state_rows, topic_states, unpack_counts)
@@ -66,7 +66,7 @@ def seed_topics(state: DataFrame, counts: DataFrame) -> DataFrame:
     from_state = distinct_state(state).select(
         "topic", "bucket", F.when(F.col("bucket").isNotNull(), F.col("count")).alias("count"))
     both = counts.select("topic", "bucket", "count").unionByName(from_state)
-    summed = both.groupBy("topic", "bucket").agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"))
+    summed = both.groupBy("topic", "bucket").agg(F.coalesce(total("count"), F.lit(0)).alias("count"))
     has_hours = F.max(F.col("bucket").isNotNull().cast("int")).over(Window.partitionBy("topic"))
     return summed.withColumn("_hours", has_hours).filter(
         F.col("bucket").isNotNull() | (F.col("_hours") == 0)).drop("_hours")
@@ -86,7 +86,7 @@ def compact_topic_state(state: DataFrame, as_of=STATE_STOP, days: int = 1,
         F.unix_micros(as_of_col) - F.unix_micros(F.col("last_seen")) <= F.lit(idle_minutes * MICROS_PER_MINUTE))
     live = rows.select("topic", "last_seen").distinct()
     kept = rows.filter(F.col("bucket") >= retention_limit(hour_of_ts(as_of_col), days))
-    counts = kept.groupBy("topic", "bucket").agg(F.sum("count").cast("long").alias("count"))
+    counts = kept.groupBy("topic", "bucket").agg(total("count").alias("count"))
     return unpack_counts(counts, live)
 
 

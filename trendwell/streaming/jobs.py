@@ -24,11 +24,12 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import MICROS_PER_MINUTE, hour_of_ts, is_yes
+from trendwell.functions.columns import MICROS_PER_MINUTE, hour_of_ts, is_yes, total
 from trendwell.operators import decode, land, rsvps, scoring
 from trendwell.operators.sessions import DEFAULT_IDLE_MINUTES
 from trendwell.plans import leaderboard, state as saved_state
@@ -38,50 +39,52 @@ from trendwell.sources.tables import read_if_exists
 FEED_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, msg_key string, value string, "
                "arrival_ts timestamp")
 SEEN_SCHEMA = ("feed_topic string, feed_partition int, msg_offset bigint, arrival_ts timestamp, rsvp_id bigint, "
-               "day date, batch_id bigint")
+               "batch_id bigint")
 STATE_SCHEMA = "topic string, bucket bigint, count bigint, last_seen timestamp"
 BOARD_SCHEMA = "as_of timestamp, rank int, topic string, trend bigint"
 # Live jobs run one micro-batch a minute; replays of stored files run everything available, then stop.
 EVERY_MINUTE = {"processingTime": "1 minute"}
 AVAILABLE_NOW = {"availableNow": True}
 COMMITS, SEEN = "_commits", "_seen"
+COMMIT_SCHEMA = "attempt string, committed bigint, as_of_us bigint, batch_id bigint"
 
 
 # -- sources and sinks ---------------------------------------------------------------
 
-def read_feed_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
-                     starting_offsets: str = "earliest") -> DataFrame:
+def broker_options(bootstrap_servers: str, topics: list[str], group_id: str | None = None,
+                   starting_offsets: str = "earliest", options: dict | None = None) -> dict:
+    """Settings of the broker source; ``options`` adds any other, such as ``kafka.security.protocol``."""
+    if not bootstrap_servers or not topics or not all(topics):
+        raise ValueError("brokers and topic names are needed")
+    found = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics),
+             "startingOffsets": starting_offsets, **({"kafka.group.id": group_id} if group_id else {})}
+    return found | (options or {})
+
+
+def read_feed_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str], group_id: str | None = None,
+                     starting_offsets: str = "earliest", options: dict | None = None) -> DataFrame:
     """Subscribe to broker topics by name; one row per message with its coordinates."""
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", ",".join(topics))
-           .option("startingOffsets", starting_offsets)
-           .load())
+    settings = broker_options(bootstrap_servers, topics, group_id, starting_offsets, options)
+    raw = spark.readStream.format("kafka").options(**settings).load()
     return raw.select(
         F.col("topic").alias("feed_topic"), F.col("partition").alias("feed_partition"),
         F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrival_ts"))
 
 
-def read_feed_folder(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Replay feed rows from Parquet files in a folder, oldest file first."""
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", int(files_per_batch))
-            .parquet(path))
+def read_feed_folder(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Replay feed rows from Parquet files in a folder, oldest file first (None: all files at once)."""
+    limit = {"maxFilesPerTrigger": int(files_per_batch)} if files_per_batch else {}
+    return spark.readStream.schema(FEED_SCHEMA).options(**limit).parquet(path)
 
 
-def publish_lines(feed: DataFrame, path: str, separator: str = "\x1e") -> None:
-    """Write raw messages unchanged and without keys as text records to a folder.
+def publish_messages(feed: DataFrame, path: str) -> None:
+    """Write raw messages unchanged and without keys to a folder.
 
-    Records are separated by ``separator`` (a record separator by default), so a
-    message holding a line break survives the round trip byte for byte.
+    The folder holds Parquet, as no separator is safe in text: broken messages may hold any
+    character.
     """
-    feed.filter(F.col("value").isNotNull()).select("value") \
-        .write.mode("errorifexists").option("lineSep", separator).text(path)
-
-
-def read_published_lines(spark: SparkSession, path: str, separator: str = "\x1e") -> DataFrame:
-    return spark.read.option("lineSep", separator).text(path)
+    feed.filter(F.col("value").isNotNull()).select("value").write.mode("errorifexists").parquet(path)
 
 
 def publish_topic(feed: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -97,8 +100,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, as_of_us: int | None =
     """Write ``df`` as micro-batch ``batch_id`` of a table, without touching earlier writes.
 
     The rows land in a folder of their own (``batch_id=N/attempt=...``); then one
-    row naming the attempt, and the instant the rows hold for, is appended to
-    ``_commits``.  Readers see only the latest committed attempt of each batch, so a
+    row naming the attempt, and the instant the rows hold for, is appended to the
+    batch's folder in ``_commits``.  Readers see only the latest committed attempt of each batch, so a
     batch replayed after a failure replaces its rows for readers, and an attempt that
     died before its commit is never read.  Nothing is deleted.
     """
@@ -108,7 +111,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, as_of_us: int | None =
      .write.mode("append").partitionBy("batch_id", "attempt").parquet(path))
     df.sparkSession.createDataFrame([(int(batch_id), attempt, time.time_ns(), as_of_us)],
                                     "batch_id bigint, attempt string, committed bigint, as_of_us bigint") \
-        .coalesce(1).write.mode("append").parquet(os.path.join(path, COMMITS))
+        .coalesce(1).write.mode("append").partitionBy("batch_id").parquet(os.path.join(path, COMMITS))
 
 
 def read_batches(spark: SparkSession, path: str, per: str = "batch_id") -> DataFrame | None:
@@ -117,7 +120,7 @@ def read_batches(spark: SparkSession, path: str, per: str = "batch_id") -> DataF
     Of several attempts at a batch the latest counts; with ``per="as_of_us"``, the latest
     batch of each instant.
     """
-    commits = read_if_exists(spark, os.path.join(path, COMMITS))
+    commits = read_if_exists(spark, os.path.join(path, COMMITS), COMMIT_SCHEMA)
     if commits is None:
         return None
     latest = commits.groupBy(per).agg(
@@ -129,13 +132,20 @@ def latest_batch(spark: SparkSession, path: str, schema: str,
                  before: int | None = None) -> tuple[DataFrame | None, int | None]:
     """Rows and instant of the last committed batch (before batch ``before``), from its folder alone.
 
-    A batch that wrote no rows gives an empty table, not an older batch's rows.
+    A batch that wrote no rows gives an empty table, not an older batch's rows.  The batch
+    just before ``before`` is looked for first, so the cost doesn't grow with their number.
     """
-    commits = read_if_exists(spark, os.path.join(path, COMMITS))
-    if commits is not None and before is not None:
-        commits = commits.filter(F.col("batch_id") < F.lit(int(before)))
-    last = None if commits is None else commits.agg(
-        F.max(F.struct("batch_id", "committed", "attempt", "as_of_us"))).first()[0]
+    find = lambda commits: commits.agg(F.max(F.struct("batch_id", "committed", "attempt", "as_of_us"))).first()[0]
+    folder, last = os.path.join(path, COMMITS), None
+    if before == 0:
+        return None, None
+    if before is not None:
+        one = read_if_exists(spark, os.path.join(folder, f"batch_id={int(before) - 1}"), COMMIT_SCHEMA)
+        last = None if one is None else find(one.withColumn("batch_id", F.lit(int(before) - 1)))
+    if last is None:
+        commits = read_if_exists(spark, folder, COMMIT_SCHEMA)
+        if commits is not None:
+            last = find(commits if before is None else commits.filter(F.col("batch_id") < F.lit(int(before))))
     if last is None:
         return None, None
     folder = os.path.join(path, f"batch_id={last.batch_id}", f"attempt={last.attempt}")
@@ -146,14 +156,24 @@ def latest_batch(spark: SparkSession, path: str, schema: str,
 # -- what earlier batches saw ----------------------------------------------------------
 
 def _earlier(batch: DataFrame, path: str, batch_id: int, within_minutes: int = 0) -> DataFrame | None:
-    """Coordinates, ids and arrivals of earlier batches' rows, on the days of this batch's arrivals."""
-    seen = read_if_exists(batch.sparkSession, path, SEEN_SCHEMA)
+    """Coordinates, ids and arrivals of earlier batches' rows, around the time of this batch's arrivals.
+
+    Only the folders of the days in question are listed and read, so older days cost nothing.
+    """
+    spark = batch.sparkSession
     first, last = batch.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
-    if seen is None or first is None:
+    if first is None:
+        return None
+    within = within_minutes * MICROS_PER_MINUTE
+    since, until = (F.timestamp_micros(F.lit(us)) for us in (first - within, last))
+    day_before = lambda us: F.to_date(F.timestamp_micros(F.unix_micros("arrival_ts") - us)).cast("string")
+    days = batch.select(F.explode(F.array(day_before(0), day_before(within)))).where("col is not null").distinct()
+    seen = [read_if_exists(spark, os.path.join(path, f"day={day}"), SEEN_SCHEMA) for day, in days.collect()]
+    seen = [s for s in seen if s is not None]
+    if not seen:
         return None
-    since, until = (F.timestamp_micros(F.lit(us)) for us in (first - within_minutes * MICROS_PER_MINUTE, last))
-    return seen.filter(F.col("day").between(F.to_date(since), F.to_date(until)) & (F.col("batch_id") < int(batch_id))
-                       & F.col("arrival_ts").between(since, until)).drop("day", "batch_id")
+    return reduce(DataFrame.unionByName, seen).filter(
+        (F.col("batch_id") < int(batch_id)) & F.col("arrival_ts").between(since, until)).drop("batch_id")
 
 
 def _remember(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -202,7 +222,7 @@ def rsvp_stream(feed: DataFrame, metrics: str | None = None) -> DataFrame:
         interested.alias("interested"))
 
 
-def _run(stream_writer, checkpoint: str, trigger: dict | None = None):
+def run(stream_writer, checkpoint: str, trigger: dict | None = None):
     """Start the query; a run of everything available is awaited, a live query is returned."""
     trigger = EVERY_MINUTE if trigger is None else trigger
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -219,7 +239,7 @@ def copy_feed(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None =
     """Land the raw stream unchanged (exactly once through the file sink's log)."""
     writer = feed.select("feed_topic", "feed_partition", "msg_offset", "value", "arrival_ts") \
         .writeStream.format("parquet").option("path", out)
-    return _run(writer, checkpoint, trigger)
+    return run(writer, checkpoint, trigger)
 
 
 def dedup_rsvps_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -228,7 +248,7 @@ def dedup_rsvps_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict
         kept = fresh_rsvps(batch, os.path.join(out, SEEN), batch_id)
         write_batch(kept.select(*decode.COORDINATES, "arrival_ts", "rsvp_id", "mtime", "guests"), out, batch_id)
 
-    return _run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def hourly_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -237,12 +257,12 @@ def hourly_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: di
         kept = fresh_rsvps(batch, os.path.join(out, SEEN), batch_id)
         write_batch(hourly_topic_counts(rsvps.explode_topics(kept)), out, batch_id)
 
-    return _run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     deltas = read_batches(spark, out)
-    return deltas.groupBy("topic", "bucket").agg(F.sum("count").cast("long").alias("count"))
+    return deltas.groupBy("topic", "bucket").agg(total("count").alias("count"))
 
 
 def ingest_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -258,7 +278,7 @@ def ingest_counts_stream(feed: DataFrame, out: str, checkpoint: str, trigger: di
                            F.count_if("interested").alias("interested"))
         write_batch(counts, out, batch_id)
 
-    return _run(observed.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return run(observed.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def total_ingest_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -283,7 +303,7 @@ def land_feed_stream(feed: DataFrame, records: str, quarantine: str, checkpoint:
         write_batch(land.quarantined_records(batch), quarantine, batch_id)
         write_batch(land.land_rsvp_feed(batch), records, batch_id)
 
-    return _run(feed.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return run(feed.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, days: int = 1,
@@ -319,7 +339,7 @@ def trending_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10, da
         finally:
             batch.unpersist()
 
-    return _run(rsvp_stream(feed, metrics="ingest").writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return run(rsvp_stream(feed, metrics="ingest").writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
 def latest_board(spark: SparkSession, base: str) -> DataFrame | None:
@@ -366,7 +386,7 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
         now_col = F.timestamp_micros(F.lit(now_us))
         now_hour = hour_of_ts(now_col)
         added = rsvps.fan_out(batch, settings.fanout).groupBy("topic", "bucket").agg(
-            F.sum("weight").cast("long").alias("count"))
+            total("weight").alias("count"))
         previous, _ = latest_batch(spark, state_path, "topic string, bucket bigint, count bigint, updated_at timestamp",
                                    before=batch_id)
         touched = added.select("topic").distinct()
@@ -375,7 +395,7 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
             kept_hours = previous.join(touched, "topic", "left_semi") \
                 .filter(F.col("bucket") >= now_hour - F.lit(24 * settings.days)).select("topic", "bucket", "count")
             fresh = kept_hours.unionByName(added)
-        fresh = fresh.groupBy("topic", "bucket").agg(F.sum("count").cast("long").alias("count")) \
+        fresh = fresh.groupBy("topic", "bucket").agg(total("count").alias("count")) \
             .withColumn("updated_at", now_col)
         state = fresh if previous is None else previous.join(touched, "topic", "left_anti").unionByName(fresh)
         state = state.filter(F.unix_micros(now_col) - F.unix_micros(F.col("updated_at"))
@@ -391,4 +411,4 @@ def wall_clock_stream(feed: DataFrame, base: str, checkpoint: str, n: int = 10,
             state.unpersist()
             batch.unpersist()
 
-    return _run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return run(rsvp_stream(feed).writeStream.foreachBatch(per_batch), checkpoint, trigger)

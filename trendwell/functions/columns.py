@@ -32,7 +32,7 @@ def is_yes(response: Column) -> Column:
 
 def weight_of(guests: Column) -> Column:
     """The RSVP and its guests, exactly (guests -1 weighs 0)."""
-    return F.lit(1) + F.least(guests, F.lit(LARGEST_BIGINT - 1))
+    return F.when(guests == F.lit(LARGEST_BIGINT), guests).otherwise(guests + F.lit(1))
 
 
 def total(amount: Column | str) -> Column:
@@ -42,7 +42,8 @@ def total(amount: Column | str) -> Column:
     bigint holds.  Such a sum ends at the largest bigint instead of failing the job.
     """
     wide = F.sum((F.col(amount) if isinstance(amount, str) else amount).cast("decimal(19,0)"))
-    return F.greatest(F.least(wide, F.lit(LARGEST_BIGINT)), F.lit(-LARGEST_BIGINT)).cast("long")
+    limit = F.lit(LARGEST_BIGINT)
+    return F.when(wide > limit, limit).when(wide < -limit, -limit).otherwise(wide.cast("long"))
 
 
 def hour_of_millis(millis: Column) -> Column:

@@ -149,6 +149,11 @@ def decode_rsvps(feed: DataFrame) -> DataFrame:
     return with_decoded(feed.select(*COORDINATES, "arrival_ts", "value")).select(*DECODED_COLUMNS)
 
 
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """One typed RSVP row per captured line (value); blank and broken lines are malformed."""
+    return with_decoded(lines.select("value")).select(*DECODED_COLUMNS[4:])
+
+
 def quarantine_malformed(feed: DataFrame) -> DataFrame:
     """The feed rows that cannot be decoded, with the value as sent and the reason."""
     decoded = with_decoded(feed.select(*COORDINATES, "arrival_ts", "value"))

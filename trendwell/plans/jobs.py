@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwell.operators import decode, land, rsvps, scoring, sessions
-from trendwell.plans import archive, audits, counts, history, leaderboard, requests, state
+from trendwell.plans import (aliases, archive, attendance, audits, backtest, counts, history, leaderboard, requests,
+                             state)
 from trendwell.session import REQUIRED_CONF, checkpoint_dir
 from trendwell.sources import tables
 
@@ -263,6 +264,21 @@ def leaderboard_text_history(spark, data_dir):
     return history.leaderboard_text_history(_feed(spark, data_dir))
 
 
+def decay_backtest(spark, data_dir):
+    return backtest.decay_backtest(_feed(spark, data_dir))
+
+
+def topic_aliases(spark, data_dir):
+    return aliases.topic_aliases(seed_topics(spark, data_dir))
+
+
+def event_attendance(spark, data_dir):
+    """Expected attendance from the archive and the landed feed together."""
+    landed = land.land_rsvp_feed(_feed(spark, data_dir))
+    archived = tables.read_archive(spark, data_dir)
+    return attendance.event_attendance(archived.unionByName(landed.select(*archived.columns)))
+
+
 def validate_board_requests(spark, data_dir):
     return requests.validate_board_requests(tables.read_board_requests(prepare(spark), data_dir))
 

@@ -11,6 +11,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED = "rsvp_feed"
 ARCHIVE = "rsvp_archive"
@@ -71,6 +72,14 @@ def read_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CAPTURE)
 
 
+def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
+    """Captured text files as (value), one row per line, without byte-order marks.
+
+    A line ends at a line feed, a carriage return or both.
+    """
+    return spark.read.text(path).select(F.regexp_replace("value", "^\ufeff", "").alias("value"))
+
+
 def read_topic_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-topic hourly counts saved by an earlier run: topic, bucket, count, last_seen."""
     return read_table(spark, data_dir, TOPIC_STATE)

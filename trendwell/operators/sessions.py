@@ -51,18 +51,6 @@ def slot_totals(rows: DataFrame, idle_minutes, keys: list[str]) -> DataFrame:
         F.max("arrival_ts").alias("last_arrival"))
 
 
-def cell_totals(cells: DataFrame, idle_minutes, keys: list[str]) -> DataFrame:
-    """The same totals from cells that are already partial totals (weight, rows, first/last arrival).
-
-    A cell must lie inside one slot, e.g. a cell per minute with a timeout of whole minutes.
-    """
-    return cells.groupBy(*keys, slot_column(idle_minutes, "first_arrival").alias("slot"), "bucket").agg(
-        total("weight").alias("weight"),
-        F.sum("rows").alias("rows"),
-        F.min("first_arrival").alias("first_arrival"),
-        F.max("last_arrival").alias("last_arrival"))
-
-
 def last_sessions(rows: DataFrame, as_of: Column, idle_minutes=DEFAULT_IDLE_MINUTES,
                   keys: list[str] | None = None, cut: bool = True) -> tuple[DataFrame, DataFrame]:
     """Apply the idle rule at ``as_of`` to topic rows (keys, weight, bucket, arrival_ts).

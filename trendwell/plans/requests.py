@@ -1,37 +1,25 @@
 """Many leaderboards in one job: stored requests and one board per day.
 
-A request carries its own instant and settings.  Topic rows meet the requests in
-one conditional join (``arrival_ts <= as_of``) against a broadcast request table,
-and the idle rule, scoring and ranking then run with the request key as an extra
-grouping key, so all requests share one scan, one decode and one de-duplication.
-
-The request table is broadcast only after its size is checked; beyond the bound
-the same join runs as an ordinary shuffle join.
+A request carries its own instant and settings.  All requests share one scan, one decode and
+one de-duplication.  Topic rows are reduced to totals per minute, which know the span of
+instants at which they can still score, and an interval join brings them to the requests in it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwell.functions.columns import hour_of_ts, total, truncated_trend
+from trendwell.functions.columns import MICROS_PER_MINUTE, hour_of_ts, total, truncated_trend
 from trendwell.operators.rsvps import dedup_rsvps, fan_out, interested_rsvps, replayed_rsvps
 from trendwell.operators.scoring import decayed_sum
-from trendwell.operators.sessions import cell_totals, sessions_from_totals, slot_totals
-
-# Largest request table that is broadcast to every task.
-MAX_BROADCAST_REQUESTS = 100_000
+from trendwell.plans.history import MICROS_PER_HOUR
 
 SETTING_COLUMNS = ["as_of", "top_n", "days", "decay", "idle_minutes"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_REQUESTS) -> DataFrame:
-    """Hint a broadcast only when the table provably has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def validate_board_requests(requests: DataFrame) -> DataFrame:
     """request_id, valid, reason: the first failing check names the reason.
 
@@ -53,38 +41,56 @@ def validate_board_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def request_cells(rows: DataFrame, requests: DataFrame, key: list[str], variant: list[str]) -> DataFrame:
-    """Topic rows at or before each request's instant, as partial totals per request.
+def request_cells(rows: DataFrame, requests: DataFrame, variant: list[str], timeouts: list) -> DataFrame:
+    """Topic rows as totals per (variant, timeout, topic, bucket, minute), with first and last arrival.
 
-    Rows are reduced to cells per (variant, topic, bucket, minute) before they
-    meet the requests, so the join that multiplies by requests sees cells, not
-    rows.  Rows in a minute that holds some request's instant stay separate per
-    exact arrival, so the cut ``arrival <= as_of`` stays exact for any instant.
-    The minutes of the requests are a small broadcast set; the rows are read once.
+    ``timeouts`` are the distinct (variant values, idle_minutes) of the requests.  Rows stay
+    apart per exact arrival where a minute's total would not do: in a minute that holds some
+    request's instant, and under timeouts below a minute.
     """
-    minute = F.date_trunc("minute", F.col("arrival_ts"))
-    reqs = bounded_broadcast(requests.select(
-        *key, *SETTING_COLUMNS, *[F.col(v).alias(f"_q_{v}") for v in variant],
-        F.date_trunc("minute", F.col("as_of")).alias("_q_minute")))
-    edge_minutes = bounded_broadcast(requests.select(
-        F.date_trunc("minute", F.col("as_of")).alias("_edge")).distinct())
-    marked = rows.withColumn("_minute", minute).join(edge_minutes, F.col("_minute") == F.col("_edge"), "left")
-    exact = F.when(F.col("_edge").isNotNull(), F.col("arrival_ts"))
-    cells = marked.groupBy(*variant, "topic", "bucket", "_minute", exact.alias("_exact")).agg(
-        total("weight").alias("weight"), F.count(F.lit(1)).alias("rows"),
-        F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
-    same_variant = [F.col(v) == F.col(f"_q_{v}") for v in variant]
-    counted = (F.col("_minute") < F.col("_q_minute")) | (
-        (F.col("_minute") == F.col("_q_minute")) & (F.col("_exact") <= F.col("as_of")))
-    return cells.join(reqs, _all(same_variant + [counted])).select(
-        *key, *SETTING_COLUMNS, "topic", "bucket", "weight", "rows", "first_arrival", "last_arrival")
-
-
-def _all(conditions: list[Column]) -> Column:
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out & c
-    return out
+    of_variant = lambda values: reduce(Column.__and__, [F.col(v) == F.lit(x) for v, x in zip(variant, values)], F.lit(True))
+    by_variant = {}
+    for *values, idle in timeouts:
+        by_variant.setdefault(tuple(values), []).append(idle)
+    idles, fine = F.lit(None), F.lit(False)
+    for values, found in by_variant.items():
+        idles = F.when(of_variant(values), F.array(*[F.lit(i).cast("int") for i in found])).otherwise(idles)
+        if any(i is not None and i < 1 for i in found):
+            fine = fine | of_variant(values)
+    edges = requests.select(F.date_trunc("minute", "as_of").alias("_edge")).distinct()
+    marked = rows.withColumn("_minute", F.date_trunc("minute", "arrival_ts")).join(
+        edges, F.col("_minute") == F.col("_edge"), "left")
+    at = F.when(fine | F.col("_edge").isNotNull(), F.col("arrival_ts")).otherwise(F.col("_minute"))
+    cells = marked.groupBy(*variant, "topic", "bucket", F.unix_micros(at).alias("at")).agg(
+        total("weight").alias("weight"), F.unix_micros(F.min("arrival_ts")).alias("first"),
+        F.unix_micros(F.max("arrival_ts")).alias("last"))
+    return cells.withColumn("idle_minutes", F.explode(idles))
+
+
+def scorable_cells(cells: DataFrame, variant: list[str], max_days: int, last_us: int) -> DataFrame:
+    """Cells with the span of instants, ``since`` to ``until``, at which they can add to a score.
+
+    A cell counts from its arrival until its session has been idle for too long or its hour is
+    no longer retained.  Each session adds a cell without weight for as long as it is live, as
+    live topics are ranked even when no hour of theirs is retained.
+    """
+    topic = [*variant, "idle_minutes", "topic"]
+    ordered = Window.partitionBy(*topic).orderBy("at")
+    idle_us = F.col("idle_minutes").cast("long") * MICROS_PER_MINUTE
+    gap = F.min("first").over(ordered.rangeBetween(0, 0)) - F.max("last").over(
+        ordered.rangeBetween(Window.unboundedPreceding, -1))
+    cells = cells.withColumn("_gap", gap)
+    starts = F.when(F.col("_gap").isNull() | (F.col("_gap") > idle_us), F.col("at"))
+    cells = cells.withColumn("_session", F.max(starts).over(ordered.rangeBetween(Window.unboundedPreceding, 0)))
+    session = Window.partitionBy(*topic, "_session")
+    live_until = F.least(F.coalesce(F.max("last").over(session) + idle_us, F.lit(last_us)), F.lit(last_us))
+    cells = cells.select(*topic, "bucket", "weight", F.col("first").alias("since"), live_until.alias("until"),
+                         (F.row_number().over(session.orderBy("first")) == 1).alias("_opens"))
+    retained = (F.least(F.col("bucket") + 24 * max_days, F.lit(last_us // MICROS_PER_HOUR)) + 1) * MICROS_PER_HOUR - 1
+    counted = F.struct("bucket", "weight", "since", F.least("until", retained).alias("until"))
+    marker = F.struct(F.lit(None).cast("long").alias("bucket"), F.lit(None).cast("long").alias("weight"), "since", "until")
+    both = F.when(F.col("_opens"), F.array(counted, marker)).otherwise(F.array(counted))
+    return cells.select(*topic, F.inline(both)).filter(F.col("since") <= F.col("until"))
 
 
 def rank_requests(rows: DataFrame, requests: DataFrame, key: list[str],
@@ -96,26 +102,26 @@ def rank_requests(rows: DataFrame, requests: DataFrame, key: list[str],
     decay, idle_minutes, and the same ``variant`` columns, which pick the rows a
     request ranks.  Returns key, as_of, rank, topic, trend.
 
-    With timeouts of at least a minute the rows meet the requests as minute
-    cells (see :func:`request_cells`); a zero timeout splits sessions inside a
-    minute, so then single rows meet the requests.
+    Sessions are found once per distinct timeout, so each cell of rows knows the instants
+    at which it can score.  Cells and requests meet by day: a cell is sent to the days of
+    its span, which the retention keeps short, and not to every later request.
     """
     variant = list(variant or [])
-    keys = key + SETTING_COLUMNS + ["topic"]
-    idle = F.col("idle_minutes")
-    zero_idle = requests.filter(F.col("idle_minutes") < 1).limit(1).count() > 0
-    if zero_idle:
-        reqs = bounded_broadcast(requests.select(*key, *SETTING_COLUMNS,
-                                                 *[F.col(v).alias(f"_q_{v}") for v in variant]))
-        cond = _all([F.col("arrival_ts") <= F.col("as_of")] + [F.col(v) == F.col(f"_q_{v}") for v in variant])
-        joined = rows.join(reqs, cond).select(*key, *SETTING_COLUMNS, "topic", "weight", "bucket", "arrival_ts")
-        totals = slot_totals(joined, idle, keys)
-    else:
-        totals = cell_totals(request_cells(rows, requests, key, variant), idle, keys)
-    slots, _ = sessions_from_totals(totals, F.col("as_of"), idle, keys)
+    timeouts = requests.select(*variant, "idle_minutes").distinct().collect()
+    max_days, last_us = requests.agg(F.max("days"), F.unix_micros(F.max("as_of"))).first()
+    if not timeouts:
+        return requests.select(*key, "as_of", F.lit(1).alias("rank"), F.lit("").alias("topic"),
+                               F.lit(0).cast("long").alias("trend")).limit(0)
+    cells = scorable_cells(request_cells(rows, requests, variant, timeouts), variant, max_days, last_us)
+    day = lambda us: F.floor(us / F.lit(24 * MICROS_PER_HOUR)).cast("long")
+    c = cells.withColumn("_day", F.explode(F.sequence(day(F.col("since")), day(F.col("until"))))).alias("c")
+    r = requests.withColumn("_at", F.unix_micros("as_of")).withColumn("_day", day(F.col("_at"))).alias("r")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"r.{k}")) for k in [*variant, "idle_minutes"]]
+    joined = c.join(r, [F.col("c._day") == F.col("r._day"), *same, F.col("_at").between(F.col("since"), F.col("until"))])
     score = decayed_sum(F.col("weight"), F.col("bucket"), hour_of_ts(F.col("as_of")), F.col("days"),
                         F.col("decay").cast("double"))
-    scores = slots.groupBy(*keys).agg(truncated_trend(score).alias("trend"))
+    settings = ["as_of", "top_n", "days", "decay"]
+    scores = joined.groupBy(*key, *settings, "topic").agg(truncated_trend(score).alias("trend"))
     order = Window.partitionBy(*key).orderBy(F.col("trend").desc(), F.col("topic").asc())
     ranked = scores.withColumn("rank", F.row_number().over(order))
     if max_n is not None:

@@ -304,3 +304,53 @@ def test_credentials_learns_from_rare_matches(spark):
     similar.drop_near_duplicates, credentials.find_secrets, personal.find_personal_data])
 def test_empty_table(spark, run):
     assert run(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_repeated_lines_with_clashing_columns(spark):
+    common = "This line stands in many documents, word for word."
+    rows = [(k, f"{k}\n{common}", k, "d", "x") for k in range(6)] + [(9, None, 9, None, "x")]
+    docs = spark.createDataFrame(rows, "key long, body string, doc long, drops string, text string")
+    found = lines.drop_repeated_lines(docs, "body", "key")
+    assert found.columns == ["key", "body", "doc", "drops", "text", "n_lines", "n_dropped"]
+    assert sorted((r.key, r.body, r.doc, r.n_dropped) for r in found.collect()) == [
+        *[(k, str(k), k, 1) for k in range(5)], (5, rows[5][1], 5, 0), (9, None, 9, 0)]
+
+
+def test_repeated_lines_by_plain_python(spark):
+    """Every stored document, odd ones included, through the ready-to-run job."""
+    folder = data_dir("odd")
+    texts = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
+    key = lambda line: lower(line.strip(SPACE))
+    holders = defaultdict(list)
+    for k, (_, text) in enumerate(texts):
+        for line in {key(x) for x in text.split("\n")}:
+            if len(line) >= 40:
+                holders[line].append(k)
+    keeper = {x: max(texts[k][0] for k in found) for x, found in holders.items() if len(found) >= 5}
+    expected = Counter()
+    for i, text in texts:
+        kept = [x for x in text.split("\n") if keeper.get(key(x), i) == i]
+        expected[i, text.count("\n") + 1, text.count("\n") + 1 - len(kept), sha("\n".join(kept))] += 1
+    found = jobs.repeated_lines(spark, folder).collect()
+    assert Counter(map(tuple, found)) == expected and any(r.n_dropped for r in found)
+
+
+def test_long_items_are_found_among_short_ones(spark):
+    """Most items are short; the edited long ones must be found all the same."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghijkl", k=5))
+    items = [(k, [word() for _ in range(8)]) for k in range(980)] + [(k, [word() for _ in range(200)]) for k in range(980, 1040)]
+    texts = []
+    for k, item in items[980:]:
+        edited = list(item)
+        for at in rng.sample(range(200), 20):
+            edited[at] = "changed"
+        texts.append((k, " ".join([word() for _ in range(30)] + edited + [word() for _ in range(30)])))
+    found = benchmark.find_items(spark.createDataFrame(texts, "doc_id long, text string"),
+                                 spark.createDataFrame([(k, " ".join(w)) for k, w in items], "item_id long, text string"))
+    assert len({r.doc_id for r in found.collect() if r.doc_id == r.item_id}) >= 0.95 * 60
+
+
+def test_unreachable_recall_is_an_error():
+    with pytest.raises(ValueError):
+        benchmark.runs_needed([list(range(1, 40))], 0.1, 0.99, limit=1)

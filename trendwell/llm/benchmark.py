@@ -14,8 +14,10 @@ WORD = re.compile(r"\w+")
 SAMPLED, STRETCH = 4, 12
 ITEMS_AT_ONCE = 20_000
 CACHED_WORDS = 1_000_000
-# Edited items to measure on: with a few hundred, the runs would end at a lucky count.
-TRIALS = 4000
+# Samples lie in the first words of a window: behind them, walks around many edits rarely agree.
+FIRST_WORDS = 48
+# Edited items to measure on, per band of lengths.
+TRIALS = 1000
 
 
 class WordIds(dict):
@@ -40,7 +42,7 @@ def walk_keys(ids, starts, length: int, run: int) -> np.ndarray:
     from a stretch of the walk: neighbours mostly agree or differ together.
     """
     rng = np.random.default_rng([run, length])
-    first = rng.integers(max(1, length - STRETCH))
+    first = rng.integers(max(1, min(length - STRETCH, FIRST_WORDS)))
     steps = first + np.sort(rng.choice(STRETCH, SAMPLED, replace=False))
     coins = rng.integers(1, 2 ** 62, first + STRETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     at, key = np.zeros(len(starts), np.int64), np.full(len(starts), run, np.uint64)
@@ -86,26 +88,40 @@ def pieces(item, segment, allowed: int) -> Iterator[tuple]:
             distance[start + 1:end + 1] = len(item) + 1
 
 
-def runs_needed(items: list, max_edits: float, recall: float, limit: int = 100) -> int:
-    """Runs after which the wanted share of randomly edited items is found from some start."""
-    rng, trials = np.random.default_rng(3), {}
-    for item in [items[k] for k in rng.integers(0, len(items), TRIALS)]:
-        changed, allowed = list(item), int(max_edits * len(item))
-        for _ in range(allowed):
-            k, kind = rng.integers(len(changed)), rng.integers(3)
-            changed[k:k + 1] = [[], [0], [changed[k], 0]][kind]
-        text = [0] * allowed + changed + [0] * 2 * len(item)
-        trials.setdefault(len(item), []).append((item, text[:3 * len(item)]))
-    missed = {n: np.ones(len(pairs), bool) for n, pairs in trials.items()}
-    for run in range(limit):
-        for n, pairs in trials.items():
-            originals, edited = (np.concatenate([p[k] for p in pairs]) for k in (0, 1))
-            starts = 3 * n * np.arange(len(pairs))[:, None] + np.arange(2 * int(max_edits * n) + 1)
-            found = walk_keys(edited, starts.ravel(), n, run).reshape(starts.shape)
-            missed[n] &= (found != walk_keys(originals, n * np.arange(len(pairs)), n, run)[:, None]).all(1)
-        if sum(m.sum() for m in missed.values()) <= (1 - recall) * TRIALS:
-            return run + 1
-    return limit
+def runs_needed(items: list, max_edits: float, recall: float, limit: int = 400) -> dict:
+    """Runs per item length after which the wanted share of edited items is found from some start.
+
+    Long items take more edits, hence more runs, than short ones.  Lengths within a quarter of
+    each other are measured together, on ``TRIALS`` items with as many random edits as allowed.
+    Raises an error where even ``limit`` runs find too few.
+    """
+    rng, needed, left = np.random.default_rng(3), {}, sorted(items, key=len)
+    while left:
+        band = [item for item in left if len(item) <= 1.25 * len(left[0])]
+        left, trials = left[len(band):], {}
+        for item in [band[k] for k in rng.integers(0, len(band), TRIALS)]:
+            changed, allowed = list(item), int(max_edits * len(item))
+            for _ in range(allowed):
+                k, kind = rng.integers(len(changed)), rng.integers(3)
+                changed[k:k + 1] = [[], [0], [changed[k], 0]][kind]
+            text = [0] * allowed + changed + [0] * 2 * len(item)
+            trials.setdefault(len(item), []).append((item, text[:3 * len(item)]))
+        trials = {n: ([np.concatenate([p[k] for p in pairs]).reshape(len(pairs), -1) for k in (0, 1)])
+                  for n, pairs in trials.items()}
+        for run in range(limit):
+            for n, (originals, edited) in trials.items():
+                starts = 3 * n * np.arange(len(edited))[:, None] + np.arange(2 * int(max_edits * n) + 1)
+                found = walk_keys(edited.ravel(), starts.ravel(), n, run).reshape(starts.shape)
+                same = walk_keys(originals.ravel(), n * np.arange(len(originals)), n, run)[:, None]
+                missed = (found != same).all(1)
+                trials[n] = originals[missed], edited[missed]
+            trials = {n: pair for n, pair in trials.items() if len(pair[0])}
+            if sum(len(pair[0]) for pair in trials.values()) <= (1 - recall) * TRIALS:
+                break
+        else:
+            raise ValueError(f"{limit} runs find less than {recall:.0%} of items of {len(band[0])} words or more")
+        needed |= {len(item): run + 1 for item in band}
+    return needed
 
 
 def pair_codes(ids, size: int) -> np.ndarray:
@@ -124,7 +140,7 @@ def _search(docs: DataFrame, items: list, max_edits: float, recall: float) -> Da
     for length in sorted({len(c) for _, c in coded}):
         own = [k for k, (_, c) in enumerate(coded) if len(c) == length]
         flat = np.concatenate([coded[k][1] for k in own])
-        for run in range(runs):
+        for run in range(runs[length]):
             keys = walk_keys(flat, np.arange(len(own)) * length, length, run)
             order = np.argsort(keys, kind="stable")
             tables.setdefault(length, []).append((keys[order], np.array(own)[order]))
@@ -197,7 +213,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id
     Words are compared in lower case, without punctuation.  Windows as long as an item are
     embedded by random walks that turn few edits into few changed positions; windows that
     agree with an item on some sampled positions are candidates.  The runs are as many as
-    ``recall`` takes, measured on edited items.  The exact edit distance decides.  Of pieces of
+    ``recall`` takes, measured on edited items of each length.  The exact edit distance decides.  Of pieces of
     a document that overlap, the closest to the item counts; an item that stands there several
     times is found each time.
 

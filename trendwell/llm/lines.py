@@ -84,8 +84,10 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     ``n_dropped``.  A null or empty text is one empty line, and stays null or empty.  Each
     row counts as a document; rows that share an id keep or lose a line together.
     """
-    docs = docs.drop("n_lines", "n_dropped")
-    body = F.coalesce(F.col(text), F.lit(""))
+    docs, columns = docs.drop("n_lines", "n_dropped"), [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    # The caller's columns travel in one struct, where no name can clash.
+    docs = docs.select(F.struct(*columns).alias("row"), F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    body = F.coalesce("text", F.lit(""))
     keys = F.array_distinct(F.filter(
         F.transform(F.split(body, "\n"), lambda x: ascii_lower(F.trim(x, F.lit(WHITE_SPACE)))),
         lambda k: F.char_length(k) >= min_length))
@@ -105,7 +107,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
         found = _has(twice.value, _bits(np.concatenate([h for h in hashes if len(h)]), mask))
         return pd.Series(np.split(found, ends[:-1]), dtype=object)
 
-    listed = docs.select(F.col(doc_id).alias("doc"), keys.alias("keys")).where(F.size("keys") > 0)
+    listed = docs.select("doc", keys.alias("keys")).where(F.size("keys") > 0)
     flagged = listed.withColumn("flags", suspected(F.transform("keys", lambda k: F.xxhash64(k))))
     suspects = flagged.select("doc", F.explode(F.filter(
         F.arrays_zip("keys", "flags"), lambda x: x["flags"])).alias("k")).select("doc", F.col("k.keys").alias("key"))
@@ -113,7 +115,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     repeated = suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("doc").alias("keeper")).where(
         F.col("n") >= min_documents).drop("n")
     drops = staged(join_groups(suspects, repeated, ["key"], "inner").where(~F.col("doc").eqNullSafe(F.col("keeper")))
-                   .groupBy("doc").agg(F.collect_set("key").alias("_drops")), "repeated-lines")
+                   .groupBy("doc").agg(F.collect_set("key").alias("drops")), "repeated-lines")
 
     @F.pandas_udf("text string, n_dropped long")
     def without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
@@ -130,10 +132,26 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
             counts.append(len(all_lines) - len(lines))
         return pd.DataFrame({"text": kept, "n_dropped": counts})
 
-    joined = docs.join(drops, F.col(doc_id).eqNullSafe(F.col("doc")), "left")
-    cut = joined.withColumn("_cut", without(F.when(F.col("_drops").isNotNull(), F.col(text)), F.col("_drops")))
-    touched = F.col("_drops").isNotNull() & F.col(text).isNotNull()
-    return cut.select(
-        *[F.when(touched, F.col("_cut.text")).otherwise(F.col(c)).alias(c) if c == text else F.col(c)
-          for c in docs.columns],
-        F.size(F.split(body, "\n")).cast("long").alias("n_lines"), F.col("_cut.n_dropped").alias("n_dropped"))
+    # Only documents that may lose a line are joined with what they lose; the others stay where they are.
+    of_document = F.xxhash64("doc")
+    bits = 1 << 20
+    while bits < min(MAX_FILTER_BITS, 16 * drops.count()):
+        bits *= 2
+    # A hash that stands twice in a row counts as seen twice.
+    losing = docs.sparkSession.sparkContext.broadcast(
+        seen_twice_filter(drops.select(F.array(of_document, of_document).alias("hashes")), "hashes", bits))
+    document_mask = np.uint64(bits - 1)
+
+    @F.pandas_udf("boolean")
+    def may_lose(hashes: pd.Series) -> pd.Series:
+        return pd.Series(_has(losing.value, _bits(hashes.to_numpy(), document_mask)))
+
+    marked = docs.withColumn("loses", may_lose(of_document))
+    joined = join_groups(marked.where("loses"), drops, ["doc"]).withColumn(
+        "cut", without(F.when(F.col("drops").isNotNull(), F.col("text")), F.col("drops")))
+    shortened = F.when(F.col("drops").isNotNull() & F.col("text").isNotNull(), F.col("cut.text")).otherwise(F.col("text"))
+    n_lines = F.size(F.split(body, "\n")).cast("long").alias("n_lines")
+    result = lambda rows, new_text, n_dropped: rows.select(
+        *[(new_text if c == text else F.col("row")[c]).alias(c) for c in columns], n_lines, n_dropped.alias("n_dropped"))
+    return result(marked.where("not loses"), F.col("text"), F.lit(0).cast("long")).unionByName(
+        result(joined, shortened, F.col("cut.n_dropped")))

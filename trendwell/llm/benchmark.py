@@ -17,7 +17,7 @@ CACHED_WORDS = 1_000_000
 # Samples lie in the first words of a window: behind them, walks around many edits rarely agree.
 FIRST_WORDS = 48
 # Edited items to measure on, per band of lengths.
-TRIALS = 1000
+TRIALS = 2000
 
 
 class WordIds(dict):
@@ -207,7 +207,7 @@ def _search(docs: DataFrame, items: list, max_edits: float, recall: float) -> Da
 
 def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
                item_text: str = "text", item_id: str = "item_id", max_edits: float = 0.1,
-               recall: float = 0.99) -> DataFrame:
+               recall: float = 0.998) -> DataFrame:
     """Passages that differ from a benchmark item in at most ``max_edits`` of its words.
 
     Words are compared in lower case, without punctuation.  Windows as long as an item are

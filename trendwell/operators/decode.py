@@ -95,7 +95,7 @@ def malformed_reason(value: Column, v: Column, msg: Column) -> Column:
     )
 
 
-def _decoded_struct(msg: Column, reason: Column) -> Column:
+def decoded_struct(msg: Column, reason: Column) -> Column:
     ok = reason.isNull()
     topic_names = msg["group"]["group_topics"]["topic_name"]
 
@@ -132,7 +132,7 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     extracted = parsed.select(*keep, F.col(_PARSED), _get(F.col(_PARSED), "$", MESSAGE_TYPE).alias("_msg"))
     judged = extracted.select(*keep, "_msg",
                               malformed_reason(value, F.col(_PARSED), F.col("_msg")).alias("_reason"))
-    decoded = judged.select(*keep, _decoded_struct(F.col("_msg"), F.col("_reason")).alias("_decoded"))
+    decoded = judged.select(*keep, decoded_struct(F.col("_msg"), F.col("_reason")).alias("_decoded"))
     return decoded.select(*keep, F.inline(F.array(F.col("_decoded"))))
 
 

@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwell.operators import decode, land, rsvps, scoring, sessions
-from trendwell.plans import (aliases, archive, attendance, audits, backtest, counts, history, leaderboard, requests,
-                             state)
+from trendwell.operators import decode, land, recover, rsvps, scoring, sessions
+from trendwell.plans import (aliases, answers, archive, attendance, audits, backtest, counts, history, leaderboard,
+                             requests, state, suggestions, surges)
 from trendwell.session import REQUIRED_CONF, checkpoint_dir
 from trendwell.sources import tables
 
@@ -82,6 +82,18 @@ def land_rsvp_feed(spark, data_dir):
     return spark.read.parquet(records)
 
 
+def recover_malformed(spark, data_dir):
+    """Move what can be read of the malformed messages to a table; the rest stays in quarantine."""
+    base = work_dir(spark, "recover_malformed")
+    malformed, recovered, rest = (os.path.join(base, name) for name in ("malformed", "recovered", "quarantine"))
+    decode.quarantine_malformed(_feed(spark, data_dir)).dropDuplicates(decode.COORDINATES).write.parquet(malformed)
+    quarantined = spark.read.parquet(malformed)
+    recover.recover_malformed(quarantined).write.parquet(recovered)
+    found = spark.read.parquet(recovered)
+    quarantined.join(found, decode.COORDINATES, "left_anti").write.parquet(rest)
+    return found
+
+
 def publish_feed_lines(spark, data_dir):
     """Publish every non-null message unchanged and unkeyed to a folder; read it back."""
     from trendwell.streaming import jobs as streaming_jobs
@@ -128,6 +140,10 @@ def hourly_topic_counts(spark, data_dir):
     return counts.hourly_topic_counts(_topic_rows(spark, data_dir))
 
 
+def topic_surges(spark, data_dir):
+    return surges.topic_surges(hourly_topic_counts(spark, data_dir), _feed(spark, data_dir))
+
+
 def merge_counts(spark, data_dir):
     return counts.merge_counts(_topic_rows(spark, data_dir))
 
@@ -272,11 +288,28 @@ def topic_aliases(spark, data_dir):
     return aliases.topic_aliases(seed_topics(spark, data_dir))
 
 
-def event_attendance(spark, data_dir):
-    """Expected attendance from the archive and the landed feed together."""
+def _all_records(spark, data_dir):
+    """The archive and the landed feed together."""
     landed = land.land_rsvp_feed(_feed(spark, data_dir))
     archived = tables.read_archive(spark, data_dir)
-    return attendance.event_attendance(archived.unionByName(landed.select(*archived.columns)))
+    return archived.unionByName(landed.select(*archived.columns))
+
+
+def event_attendance(spark, data_dir):
+    """Expected attendance from the archive and the landed feed together."""
+    return attendance.event_attendance(_all_records(spark, data_dir))
+
+
+def rsvp_history(spark, data_dir):
+    """Keep all answers with their times as a table; the current ones lie in a partition of their own."""
+    path = os.path.join(work_dir(spark, "rsvp_history"), "answers")
+    found = answers.rsvp_history(_all_records(spark, data_dir))
+    found.withColumn("current", F.col("valid_to").isNull()).write.partitionBy("current").parquet(path)
+    return spark.read.parquet(path).select(*found.columns)
+
+
+def suggest_groups(spark, data_dir):
+    return suggestions.suggest_groups(_all_records(spark, data_dir))
 
 
 def validate_board_requests(spark, data_dir):

@@ -193,6 +193,21 @@ SELECT feed_topic, feed_partition, msg_offset, topic, rsvp_id, weight, bucket, a
 HOURLY_TOPIC_COUNTS_SQL = _with(DECODED_CTE, _fanout_all("kept")) + """
 SELECT topic, bucket, CAST(sum(weight) AS BIGINT) AS count FROM topic_rows GROUP BY topic, bucket"""
 
+# Every topic hour against the 168 hours before it, those without a count as zeros.
+TOPIC_SURGES_SQL = f"""
+WITH hourly AS ({HOURLY_TOPIC_COUNTS_SQL}),
+span AS (
+  SELECT epoch_ms(min(arrival_ts)) // 3600000 + 168 AS first, epoch_ms(max(arrival_ts)) // 3600000 AS last FROM rsvp_feed),
+judged AS (
+  SELECT topic, bucket, count FROM hourly, span WHERE count >= 10 AND bucket BETWEEN first AND last),
+past AS (
+  SELECT j.topic, j.bucket, any_value(j.count) AS now, avg(coalesce(h.count, 0)) AS usual,
+         stddev_pop(coalesce(h.count, 0)) AS spread
+  FROM judged j CROSS JOIN range(1, 169) AS back(hours)
+  LEFT JOIN hourly h ON h.topic = j.topic AND h.bucket = j.bucket - back.hours
+  GROUP BY j.topic, j.bucket)
+SELECT topic, bucket, now AS count, usual FROM past WHERE now > usual + 3 * spread"""
+
 MERGE_COUNTS_SQL = _with(DECODED_CTE, _fanout_all("kept")) + """,
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY topic, rsvp_id
@@ -418,6 +433,7 @@ REFERENCE_SQL = {
     "explode_topics": EXPLODE_TOPICS_SQL,
     "explode_topics_first": EXPLODE_TOPICS_FIRST_SQL,
     "hourly_topic_counts": HOURLY_TOPIC_COUNTS_SQL,
+    "topic_surges": TOPIC_SURGES_SQL,
     "merge_counts": MERGE_COUNTS_SQL,
     "sliding_rsvps": SLIDING_RSVPS_SQL,
     "decay_weight": DECAY_WEIGHT_SQL,

@@ -91,6 +91,17 @@ def test_mix_meets_targets(spark):
     assert mixing.take_mix(docs).count() == sum(r.copies for r in found)
 
 
+def test_mix_of_a_small_source(spark):
+    rng = random.Random(6)
+    rows = [(k, words(k, int(2 ** rng.uniform(2, 9))), "en", f"s{k % 9 if k < 270 else 9}", 0, "x", "y") for k in range(1500)]
+    taken = defaultdict(int)
+    targets = {}
+    for r in mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect():
+        taken[r.source] += r["size"] * r.copies
+        targets[r.source] = r.target
+    assert all(taken[s] == pytest.approx(t, rel=0.1) for s, t in targets.items())
+
+
 def test_token_counts(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)

@@ -9,6 +9,7 @@ from trendwell.llm.common import WHITE_SPACE, staged
 
 ROWS_PER_BLOCK = 500_000
 SLOTS = 16
+OFFSETS = 16
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
@@ -44,7 +45,9 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     Documents of a source stand in a fixed order by size.  Each is expected target /
     source size times.  The running sum of expected copies, shifted by one random offset
     per source, crosses some integers within a document: that is its number of copies.
-    Because neighbours are of like size, the words taken stay near the target.
+    Because neighbours are of like size, the words taken stay near the target.  In a source
+    of few documents a single long one can still tip the sum, so each source takes that of
+    ``OFFSETS`` random offsets whose words come nearest.
 
     The running sum is distributed: documents fall into blocks by size and id hash, the
     blocks' counts are summed first, and each block continues from its offset.
@@ -79,16 +82,24 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
         F.col("before").alias("_before"), "source_size", "target"), "mix-plan")
 
     place = Window.partitionBy("_source", "_band", "_slot").orderBy("size", doc_id, F.xxhash64(text))
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1_000_003)) / 1_000_003.0
     match = (F.col(source).eqNullSafe(F.col("_source")) & (band == F.col("_band"))
              & (F.pmod(F.pmod(F.xxhash64(doc_id), F.lit(1 << 20)), F.lit(slots)) == F.col("_slot")))
+    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rank = F.col("_before") + F.row_number().over(place)
+    copies = lambda offset: F.floor(F.col("_rank") * share + offset) - F.floor((F.col("_rank") - 1) * share + offset)
+
+    offsets = [F.pmod(F.xxhash64(F.lit(seed + k), F.col("_source")), F.lit(1_000_003)) / 1_000_003.0 for k in range(OFFSETS)]
+    trials = docs.join(plan, match).withColumn("_rank", rank).groupBy("_source", "target").agg(
+        *[F.sum(F.col("size") * copies(offset)).alias(f"_taken{k}") for k, offset in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_taken{k}") - F.col("target")).alias("off"), offset.alias("offset"))
+                                    for k, offset in enumerate(offsets)]))
+    chosen = staged(trials.select(F.col("_source").alias("_of"), nearest["offset"].alias("_offset")), "mix-offsets")
+    plan = plan.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of")
     return (
         docs.join(plan, match)
-        .withColumn("_rank", F.col("_before") + F.row_number().over(place))
-        .withColumn("copies", (F.floor(F.col("_rank") * share + offset)
-                               - F.floor((F.col("_rank") - 1) * share + offset)).cast("int"))
-        .drop("_source", "_band", "_slot", "_before", "_rank")
+        .withColumn("_rank", rank)
+        .withColumn("copies", copies(F.col("_offset")).cast("int"))
+        .drop("_source", "_band", "_slot", "_before", "_rank", "_offset")
     )
 
 

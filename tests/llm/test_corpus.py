@@ -114,6 +114,43 @@ def test_token_counts(spark):
         assert r.over_limit == (r.n_tokens > 2048)
 
 
+def test_pages_by_brute_force(spark, tmp_path):
+    """Every page against plain hashing; then the same archives without their index and in small pieces."""
+    import base64
+    import glob
+    import gzip
+
+    html = [None, "", "x", "é" * 5000, words(3, 9000), words(4, 60)]
+    pages = [(k, f"http://a.example/{k}", html[k % 6] if k % 4 else words(k, 50)) for k in range(200)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    last = {}
+    for k, _, text in pages:
+        last[text or ""] = k
+    sha1 = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    expected = {(k, len((t or "").encode()), sha1(t or ""), "response" if last[t or ""] == k else "revisit",
+                 None if last[t or ""] == k else last[t or ""]) for k, _, t in pages}
+    found = [tuple(r)[:5] for r in jobs.archive_pages(spark, str(tmp_path)).collect()]
+    assert len(found) == len(pages) and set(found) == expected
+
+    folder = str(tmp_path / "archive")
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), folder)
+    every = sorted(map(repr, warc.read_warc(spark, folder).collect()))
+    reader = warc.WarcReader(warc.StructType.fromDDL(warc.SCHEMA), {"path": folder})
+    archives = glob.glob(f"{folder}/*.warc.gz")
+    pieces = [list(reader.rows(warc.fs.LocalFileSystem(), f, at, min(at + 700, os.path.getsize(f)), True))
+              for f in archives for at in range(0, os.path.getsize(f), 700)]
+    assert sum(map(len, pieces)) == len(every) == 200
+    plain = tmp_path / "plain"
+    plain.mkdir()
+    for k, f in enumerate(archives):
+        data = open(f, "rb").read()
+        (plain / (f"{k}.warc" if k else "0.warc.gz")).write_bytes(gzip.decompress(data) if k else data)
+    assert sorted(map(repr, warc.read_warc(spark, str(plain)).collect())) == every
+    (tmp_path / "archive" / "pages-lost.warc.gz").write_bytes(b"of a lost task")
+    (tmp_path / "archive" / "pages-lost.warc.gz.offsets").write_bytes(b"")
+    assert warc.read_warc(spark, folder, ["record_id"]).count() == 200
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(1, "http://a.example/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example/\r\n", None),
                                    (4, "http://c.example/", "WARC/1.1\r\n\r\n" * 3)], "page_id long, url string, html string")

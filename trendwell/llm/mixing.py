@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_taken{k}") - F.col("target")).alias("off"), offset.alias("offset"))
                                     for k, offset in enumerate(offsets)]))
     chosen = staged(trials.select(F.col("_source").alias("_of"), nearest["offset"].alias("_offset")), "mix-offsets")
-    plan = plan.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of")
+    plan = staged(plan.join(chosen, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of"), "mix-plan")
     return (
         docs.join(plan, match)
         .withColumn("_rank", rank)

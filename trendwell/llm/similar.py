@@ -15,6 +15,7 @@ DEPTH = 3
 SMALL_BUCKET = 50
 BLOCK = 1000
 SKETCH = 64
+CORE_VOTERS = 25
 CACHED_WORDS = 1_000_000
 TOKENS_AT_ONCE = 20_000
 
@@ -117,19 +118,53 @@ def _links(rows, copies, sets, blocks, similar):
     return pd.DataFrame({"row": rows[found], "root": root[found], "links": (linked @ copies)[found]})
 
 
-def compare(members: DataFrame, similar) -> DataFrame:
-    """Compare all members of each group; (row, root, links), once or more per similar member.
+def centres(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """(bucket, centre): the values that most of each group's members hold.
 
-    ``members`` has bucket, count (of the bucket's members), row, copies, shingles.
-    ``similar(shared, size, other_size)`` judges pairs by matrices.  A group of more than
-    ``BLOCK`` members is compared by pairs of blocks, each member going to all pairs of its
-    own block, so no task holds more than two blocks.
+    ``CORE_VOTERS`` or so members of a group vote.  Who votes only changes how many
+    comparisons can be spared, never a result.
     """
-    n_blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.hash("row"), n_blocks)
-    pair = F.explode(F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda k: F.struct(
+    def majority(group: pd.DataFrame) -> pd.DataFrame:
+        values, votes = np.unique(np.concatenate(list(group["shingles"])), return_counts=True)
+        return pd.DataFrame({"bucket": group["bucket"].iloc[:1], "centre": [values[2 * votes > len(group)]]})
+
+    voters = staged(large.where(F.pmod(F.xxhash64("row", "bucket"), "count") < CORE_VOTERS).select("bucket", "row"), "voters")
+    return staged(voters.join(sets, "row").select("bucket", "shingles").groupBy("bucket").applyInPandas(
+        majority, "bucket long, centre array<int>"), "centres")
+
+
+def compare(places: DataFrame, sets: DataFrame, similar, central) -> DataFrame:
+    """Compare the members of each group; (row, root, links), once or more per similar member.
+
+    ``places`` has bucket, count (of the bucket's members), row, copies; ``sets`` has row and
+    shingles.  ``similar(shared, size, other_size)`` judges pairs by matrices.  A group of more
+    than ``BLOCK`` members gets a centre, the values most of them hold.  Members for which
+    ``central(shared, size, centre_size)`` holds are all taken as similar to each other, and
+    so need no comparison among themselves: a template's million pages cost one look each.
+    All other pairs are compared by pairs of blocks, so no task holds more than two blocks.
+    """
+    places = staged(places.select("bucket", "count", "row", "copies"), "places")
+    large = staged(places.where(F.col("count") > BLOCK), "large-groups")
+    core = central(F.size(F.array_intersect("shingles", "centre")), F.size("shingles"), F.size("centre"))
+    measured = staged(join_groups(large.join(sets, "row"), centres(large, sets), ["bucket"]).select(
+        *places.columns, F.coalesce(core, F.lit(False)).alias("core")), "measured")
+    cores = measured.where("core").groupBy("bucket").agg(
+        F.count("*").alias("n_core"), F.sum("copies").alias("core_copies"), F.min("row").alias("root"))
+    measured = join_groups(measured, cores, ["bucket"])
+    within = measured.where("core and n_core > 1").select(
+        "row", "root", (F.col("core_copies") - F.col("copies")).cast("double").alias("links"))
+
+    small = places.where(F.col("count") <= BLOCK).select("*", F.lit(False).alias("core"), F.lit(0).alias("n_core"))
+    placed = small.unionByName(measured.select(*places.columns, "core", F.coalesce("n_core", F.lit(0)).alias("n_core")))
+    core_blocks = F.ceil(F.col("n_core") / BLOCK).cast("int")
+    other_blocks = F.ceil((F.col("count") - F.col("n_core")) / BLOCK).cast("int")
+    own = F.when(F.col("core"), F.pmod(F.hash("row"), core_blocks)).otherwise(
+        core_blocks + F.pmod(F.hash("row"), other_blocks))
+    first = F.when(F.col("core"), core_blocks).otherwise(0)
+    pair = F.explode(F.transform(F.sequence(first, core_blocks + other_blocks - 1), lambda k: F.struct(
         F.least(k, own).alias("low"), F.greatest(k, own).alias("high"))))
-    spread = members.select("*", own.alias("block"), pair.alias("pair")).select(
+    compared = placed.where(~F.col("core") | (other_blocks > 0)).join(sets, "row")
+    spread = compared.select("*", own.alias("block"), pair.alias("pair")).select(
         "bucket", "pair.low", "pair.high", "block", "row", "copies", "shingles")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,8 +190,8 @@ def compare(members: DataFrame, similar) -> DataFrame:
             yield last
 
     keys = ["bucket", "low", "high"]
-    return staged(spread.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
-        run, "row long, root long, links double"), "links")
+    between = spread.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, "row long, root long, links double")
+    return staged(between.unionByName(within), "links")
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -188,8 +223,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Documents with equal sets are copies; one of them stands for all.  The others are split,
     run by run, along randomly chosen tokens that they share; small buckets are compared at
     once, large ones split further.  Buckets compare short sketches only.  What they connect
-    forms groups, in which all pairs are compared by their whole sets, in blocks.  A pair at the threshold is found by a run with
-    a chance of at least 0.37, by all ten with 0.99; closer pairs are found more surely.
+    forms groups, in which pairs are compared by their whole sets, in blocks; sets close to
+    their group's centre are similar to each other without a look.  A pair at the threshold
+    is found by a run with a chance of at least 0.37, by all ten with 0.99; closer pairs are
+    found more surely.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the largest id of the linked
     group), ``class_size``, ``n_links`` (documents similar to this one, copies included) and
@@ -233,13 +270,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     # In the buckets, the smallest hashes of each set show who may be similar.
     sketches = sets.select("row", F.slice("shingles", 1, SKETCH).alias("shingles"))
-    likely = compare(places.join(sketches, "row"), lambda shared, a, b: shared >= 0.6 * np.minimum(a, b))
+    likely = compare(places, sketches, lambda shared, a, b: shared >= 0.6 * np.minimum(a, b),
+                     lambda shared, a, centre: shared >= 0.8 * F.greatest(a, centre))
     groups = connect(likely.select("row", "root"))
     groups = staged(groups.unionByName(groups.select(F.col("root").alias("row"), "root").distinct()), "likely-groups")
     sizes = groups.groupBy("root").count()
     members = join_groups(groups, sizes, ["root"], "inner").withColumnRenamed("root", "bucket").join(leaders, "row")
-    links = compare(members.join(sets.select("row", "shingles"), "row"),
-                    lambda shared, a, b: shared >= threshold * (a + b - shared) - 1e-3)
+    links = compare(members, sets.select("row", "shingles"),
+                    lambda shared, a, b: shared >= threshold * (a + b - shared) - 1e-3,
+                    # Jaccard distance obeys the triangle inequality: two sets within half the allowed
+                    # distance of the centre are within the allowed distance of each other.
+                    lambda shared, a, centre: shared >= (1 + threshold) / 2 * (a + centre - shared))
     roots = connect(links.select("row", "root"))
     degree = links.groupBy("row").agg(F.sum("links").cast("long").alias("links"))
 

@@ -155,7 +155,8 @@ def compare(places: DataFrame, sets: DataFrame, similar, central) -> DataFrame:
         "row", "root", (F.col("core_copies") - F.col("copies")).cast("double").alias("links"))
 
     small = places.where(F.col("count") <= BLOCK).select("*", F.lit(False).alias("core"), F.lit(0).alias("n_core"))
-    placed = small.unionByName(measured.select(*places.columns, "core", F.coalesce("n_core", F.lit(0)).alias("n_core")))
+    placed = staged(small.unionByName(
+        measured.select(*places.columns, "core", F.coalesce("n_core", F.lit(0)).alias("n_core"))), "placed")
     core_blocks = F.ceil(F.col("n_core") / BLOCK).cast("int")
     other_blocks = F.ceil((F.col("count") - F.col("n_core")) / BLOCK).cast("int")
     own = F.when(F.col("core"), F.pmod(F.hash("row"), core_blocks)).otherwise(

@@ -12,13 +12,13 @@ SEGMENT = 1 << 16
 MAX_FILTER_BITS = 1 << 29
 
 
-def _bits(hashes, mask):
+def filter_places(hashes, mask):
     """Two bit positions for each 64-bit hash."""
     h = hashes.astype(np.uint64)
     return (h & mask).astype(np.int64), ((h >> np.uint64(29)) * np.uint64(0x9E3779B1) & mask).astype(np.int64)
 
 
-def _has(filter_bytes, places):
+def in_filter(filter_bytes, places):
     found = True
     for at in places:
         found = found & ((filter_bytes[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
@@ -45,8 +45,8 @@ def seen_twice_filter(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
             if not rows:
                 continue
             found, count = np.unique(np.concatenate(rows), return_counts=True)
-            places = _bits(found, mask)
-            again = (count > 1) | _has(once, places)
+            places = filter_places(found, mask)
+            again = (count > 1) | in_filter(once, places)
             _add(twice, [p[again] for p in places])
             _add(once, places)
         for k in range(0, len(once), SEGMENT):
@@ -104,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
         ends = np.cumsum([len(h) for h in hashes])
         if not len(ends) or not ends[-1]:
             return pd.Series([[]] * len(hashes), dtype=object)
-        found = _has(twice.value, _bits(np.concatenate([h for h in hashes if len(h)]), mask))
+        found = in_filter(twice.value, filter_places(np.concatenate([h for h in hashes if len(h)]), mask))
         return pd.Series(np.split(found, ends[:-1]), dtype=object)
 
     listed = docs.select("doc", keys.alias("keys")).where(F.size("keys") > 0)
@@ -144,7 +144,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
 
     @F.pandas_udf("boolean")
     def may_lose(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_has(losing.value, _bits(hashes.to_numpy(), document_mask)))
+        return pd.Series(in_filter(losing.value, filter_places(hashes.to_numpy(), document_mask)))
 
     marked = docs.withColumn("loses", may_lose(of_document))
     joined = join_groups(marked.where("loses"), drops, ["doc"]).withColumn(

@@ -2,14 +2,15 @@
 
 import re
 
+import numpy as np
 import pandas as pd
-from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwell.llm.common import join_groups, staged
+from trendwell.llm.lines import MAX_FILTER_BITS, filter_places, in_filter, seen_twice_filter
+from trendwell.llm.similar import WordHashes, mix
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -24,7 +25,6 @@ DIGIT = re.compile(r"\d")
 WORD_BEFORE = re.compile(r"(\w+)\W{0,3}\Z")
 WORD = re.compile(r"\w+")
 CONTEXT = 60
-PATTERNS_AT_ONCE = 100_000
 
 
 def luhn(digits: str) -> bool:
@@ -73,39 +73,59 @@ def contexts(text: str, start: int) -> list:
     return [last[1].lower()] + ([f"{more[1].lower()} {last[1].lower()}"] if more else [])
 
 
-def identifying(docs: DataFrame, text: str, places: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Those of the patterns that stand before an identifier in at least half of all their uses.
+def pair_hashes(first, last):
+    """One hash for each two words that follow each other."""
+    return mix(first * np.uint64(3) + last)
+
+
+def count_uses(docs: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
+    """(pattern, uses): how often each pattern's words stand in the texts, whatever follows them.
 
-    This tells "account number" from "of the".  The patterns are looked up in all texts,
-    ``PATTERNS_AT_ONCE`` at a time.
+    The texts are read once, however many patterns there are: a Bloom filter of bounded size
+    leaves out nearly all other words before counting.
     """
-    named = join_groups(places, patterns, ["pattern"], "leftsemi").groupBy("pattern").agg(
-        F.count_distinct("row", "start").alias("named"))
-    uses, block = [], []
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            parts = [p.rpartition(" ") for p in batch["pattern"]]
+            last = np.array([hashes[p[2]] for p in parts], np.uint64)
+            first = np.array([hashes[p[0]] for p in parts], np.uint64)
+            key = np.where([bool(p[0]) for p in parts], pair_hashes(first, last), last)
+            yield pd.DataFrame({"pattern": batch["pattern"], "key": key.view(np.int64)})
+
+    keyed = staged(patterns.mapInPandas(keys, "pattern string, key long"), "pattern-keys")
+    bits, n = 1 << 20, keyed.count()
+    while bits < min(MAX_FILTER_BITS, 16 * n):
+        bits *= 2
+    # A hash that stands twice in a row counts as seen twice.
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        seen_twice_filter(keyed.select(F.array("key", "key").alias("hashes")), "hashes", bits))
+    mask = np.uint64(bits - 1)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for body in batch.iloc[:, 0]:
+                words = WORD.findall((body or "").lower())
+                h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+                for values in (h, pair_hashes(h[:-1], h[1:])):
+                    found.append(values[in_filter(wanted.value, filter_places(values, mask))])
+            values, uses = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"key": values.view(np.int64), "uses": uses})
 
-    def counter(wanted):
-        last_words = {p.rpartition(" ")[2] for p in wanted}
+    uses = docs.select(text).mapInPandas(count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
+    return staged(keyed.join(uses, "key").select("pattern", "uses"), "pattern-uses")
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = Counter()
-            for batch in batches:
-                for body in batch.iloc[:, 0]:
-                    words = WORD.findall((body or "").lower())
-                    for k, word in enumerate(words):
-                        if word in last_words:
-                            total.update(p for p in (word, f"{words[k - 1]} {word}" if k else "") if p in wanted)
-            yield pd.DataFrame(list(total.items()), columns=["pattern", "uses"])
 
-        return docs.select(text).mapInPandas(count, "pattern string, uses long")
+def identifying(places: DataFrame, patterns: DataFrame, uses: DataFrame) -> DataFrame:
+    """Those of the patterns that stand before an identifier in at least half of all their uses.
 
-    for (pattern,) in staged(patterns, "patterns").toLocalIterator():
-        block.append(pattern)
-        if len(block) == PATTERNS_AT_ONCE:
-            uses.append(counter(frozenset(block)))
-            block = []
-    uses.append(counter(frozenset(block)) if block else docs.sparkSession.createDataFrame([], "pattern string, uses long"))
-    total = reduce(DataFrame.unionByName, uses).groupBy("pattern").agg(F.sum("uses").alias("uses"))
-    return named.join(total, "pattern").where(2 * F.col("named") >= F.col("uses")).select("pattern")
+    This tells "account number" from "of the".
+    """
+    named = join_groups(places, patterns, ["pattern"], "leftsemi").groupBy("pattern").agg(
+        F.count_distinct("row", "start").alias("named"))
+    return named.join(uses, "pattern").where(2 * F.col("named") >= F.col("uses")).select("pattern")
 
 
 def confident_patterns(pairs: DataFrame, rounds: int, min_seeds: int, confidence: float) -> DataFrame:
@@ -169,6 +189,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
 
     pairs = staged(places.groupBy("pattern", "instance").agg(F.max("known").alias("known")).withColumn(
         "base", F.col("known")), "pairs")
+    uses = None
     judged = trusted = docs.sparkSession.createDataFrame([], "pattern string")
     while True:
         good = join_groups(confident_patterns(pairs, rounds, min_seeds, confidence), judged, ["pattern"], "leftanti")
@@ -176,7 +197,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
         if good.isEmpty():
             break
         judged = judged.unionByName(good)
-        new = staged(identifying(docs, text, places, good), "patterns")
+        if uses is None:
+            # Whatever becomes known later, only patterns with this many instances can ever be judged.
+            uses = count_uses(docs, text, pairs.groupBy("pattern").count().where(F.col("count") >= min_seeds).select("pattern"))
+        new = staged(identifying(places, good, uses), "patterns")
         if new.isEmpty():
             break
         trusted = trusted.unionByName(new)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.helpers import at, feed, rsvp
 from trendwell.plans import history, leaderboard, requests
 
@@ -123,3 +125,15 @@ def test_history_without_timeout_equals_ranking(spark):
     for k in range(0, 11, 3):
         tick = at(k * 60)
         assert sorted(by_tick.get(tick, [])) == single(df, tick, idle_minutes=None, days=2, decay=0.5), tick
+
+
+def test_busy_topics_give_few_cells_between_requests(spark):
+    minute = F.col("id").cast("int")
+    rows = spark.range(600).select(
+        F.lit("A").alias("topic"), F.lit(1).cast("long").alias("weight"), F.lit(0).cast("long").alias("bucket"),
+        (F.lit(at(0)).cast("timestamp") + F.make_dt_interval(mins=minute)).alias("arrival_ts"))
+    reqs = spark.createDataFrame([(1, at(330)), (2, at(405))], "request_id bigint, as_of timestamp")
+    cells = requests.request_cells(rows, reqs, [], [(70,)]).orderBy("at").collect()
+    assert sum(c.weight for c in cells) == 600
+    # Ten hours, two of them split around the minute of a request.
+    assert len(cells) == 14

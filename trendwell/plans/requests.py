@@ -1,8 +1,9 @@
 """Many leaderboards in one job: stored requests and one board per day.
 
 A request carries its own instant and settings.  All requests share one scan, one decode and
-one de-duplication.  Topic rows are reduced to totals per minute, which know the span of
-instants at which they can still score, and an interval join brings them to the requests in it.
+one de-duplication.  Topic rows are reduced to totals per hour or so, cut at the requests' instants.
+They know the span of instants at which they can still score, and an interval join brings them to
+the requests in it.
 """
 
 from __future__ import annotations
@@ -42,28 +43,36 @@ def validate_board_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_cells(rows: DataFrame, requests: DataFrame, variant: list[str], timeouts: list) -> DataFrame:
-    """Topic rows as totals per (variant, timeout, topic, bucket, minute), with first and last arrival.
+    """Topic rows as totals per (variant, timeout, topic, bucket, stretch of time), with first and last arrival.
 
-    ``timeouts`` are the distinct (variant values, idle_minutes) of the requests.  Rows stay
-    apart per exact arrival where a minute's total would not do: in a minute that holds some
-    request's instant, and under timeouts below a minute.
+    ``timeouts`` are the distinct (variant values, idle_minutes) of the requests.  A stretch
+    begins ``at`` an instant.  It is no longer than any timeout of its variant, so that no
+    session ends within it, and it never reaches over a minute that holds a request's instant;
+    in such a minute, rows stay apart per exact arrival.
     """
     of_variant = lambda values: reduce(Column.__and__, [F.col(v) == F.lit(x) for v, x in zip(variant, values)], F.lit(True))
     by_variant = {}
     for *values, idle in timeouts:
         by_variant.setdefault(tuple(values), []).append(idle)
-    idles, fine = F.lit(None), F.lit(False)
+    idles, width = F.lit(None), F.lit(MICROS_PER_HOUR)
     for values, found in by_variant.items():
         idles = F.when(of_variant(values), F.array(*[F.lit(i).cast("int") for i in found])).otherwise(idles)
-        if any(i is not None and i < 1 for i in found):
-            fine = fine | of_variant(values)
-    edges = requests.select(F.date_trunc("minute", "as_of").alias("_edge")).distinct()
-    marked = rows.withColumn("_minute", F.date_trunc("minute", "arrival_ts")).join(
-        edges, F.col("_minute") == F.col("_edge"), "left")
-    at = F.when(fine | F.col("_edge").isNotNull(), F.col("arrival_ts")).otherwise(F.col("_minute"))
-    cells = marked.groupBy(*variant, "topic", "bucket", F.unix_micros(at).alias("at")).agg(
-        total("weight").alias("weight"), F.unix_micros(F.min("arrival_ts")).alias("first"),
-        F.unix_micros(F.max("arrival_ts")).alias("last"))
+        shortest = min([MICROS_PER_HOUR, *(i * MICROS_PER_MINUTE for i in found if i is not None)])
+        width = F.when(of_variant(values), F.lit(max(shortest, 1))).otherwise(width)
+    begin = lambda us, step: F.floor(us / step).cast("long") * step
+    minute = lambda us: begin(us, F.lit(MICROS_PER_MINUTE))
+
+    instant = F.unix_micros("as_of")
+    # A stretch is at most an hour long, so it holds at most 60 such minutes.
+    edges = requests.groupBy(*variant, begin(instant, width).alias("_slot")).agg(
+        F.collect_set(minute(instant)).alias("_edges"))
+    marked = rows.withColumn("_us", F.unix_micros("arrival_ts")).withColumn("_slot", begin(F.col("_us"), width)).join(
+        edges, [*variant, "_slot"], "left")
+    own = minute(F.col("_us"))
+    after_edge = F.array_max(F.filter("_edges", lambda edge: edge < own)) + MICROS_PER_MINUTE
+    at = F.when(F.array_contains("_edges", own), F.col("_us")).otherwise(F.greatest("_slot", after_edge))
+    cells = marked.groupBy(*variant, "topic", "bucket", at.alias("at")).agg(
+        total("weight").alias("weight"), F.min("_us").alias("first"), F.max("_us").alias("last"))
     return cells.withColumn("idle_minutes", F.explode(idles))
 
 
@@ -85,7 +94,7 @@ def scorable_cells(cells: DataFrame, variant: list[str], max_days: int, last_us:
     session = Window.partitionBy(*topic, "_session")
     live_until = F.least(F.coalesce(F.max("last").over(session) + idle_us, F.lit(last_us)), F.lit(last_us))
     cells = cells.select(*topic, "bucket", "weight", F.col("first").alias("since"), live_until.alias("until"),
-                         (F.row_number().over(session.orderBy("first")) == 1).alias("_opens"))
+                         (F.col("at") == F.col("_session")).alias("_opens"))
     retained = (F.least(F.col("bucket") + 24 * max_days, F.lit(last_us // MICROS_PER_HOUR)) + 1) * MICROS_PER_HOUR - 1
     counted = F.struct("bucket", "weight", "since", F.least("until", retained).alias("until"))
     marker = F.struct(F.lit(None).cast("long").alias("bucket"), F.lit(None).cast("long").alias("weight"), "since", "until")

@@ -137,3 +137,25 @@ def test_busy_topics_give_few_cells_between_requests(spark):
     assert sum(c.weight for c in cells) == 600
     # Ten hours, two of them split around the minute of a request.
     assert len(cells) == 14
+
+
+def test_scores_of_quiet_topics_are_runs_not_ticks(spark):
+    df = feed(spark, [rsvp(1, at(10), ("A",), ""), rsvp(2, at(300), ("B",), "")])
+    settings = leaderboard.BoardSettings()
+    rows = leaderboard.feed_topic_rows(df, None, settings).select("topic", "weight", "bucket", "arrival_ts")
+    start, end = F.lit(at(0)).cast("timestamp"), F.lit(at(300)).cast("timestamp")
+    runs = history.score_series(history.series_cells(rows, start, end, 1, settings), start, 1, settings)
+    found = sorted((r.topic, r.first_tick, r.last_tick, r.trend) for r in runs.collect())
+    assert found == [("A", 10, 59, 1), ("A", 60, 80, 0), ("B", 300, 300, 1)]
+
+
+def test_history_with_more_topics_than_places_equals_ranking(spark):
+    rows = [rsvp(1000 * k + i, at(i * 20, k), (f"Busy{k}",), "", guests=k) for k in range(4) for i in range(13)]
+    rows += [rsvp(9000 + i, at(i * 7), (f"Quiet{i}",), "", guests=i % 9) for i in range(34)]
+    df = feed(spark, rows)
+    by_tick = {}
+    for r in history.leaderboard_history(df, start=at(0), end=at(240), step_minutes=1, n=3).collect():
+        by_tick.setdefault(r.as_of, []).append((r.rank, r.topic, r.trend))
+    assert len(by_tick) == 241
+    for minute in (0, 59, 60, 119, 147, 200, 240):
+        assert sorted(by_tick[at(minute)]) == single(df, at(minute), n=3), minute

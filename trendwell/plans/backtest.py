@@ -50,7 +50,8 @@ def decay_backtest(feed: DataFrame, decays: tuple = (0.0, 0.5, 1.0, 2.0), n: int
     cells = series_cells(rows, instant(start), instant(end), 60, settings[0])
     marked = lambda df, decay, forecast: df.select(
         decay.alias("decay"), "as_of", "topic", F.lit(forecast).alias("forecast"), F.lit(not forecast).alias("outcome"))
-    parts = [marked(rank_series(score_series(cells, instant(start), 60, s), n), F.lit(s.decay), True) for s in settings]
+    ranked = lambda s: rank_series(score_series(cells, instant(start), 60, s), instant(start), 60, n)
+    parts = [marked(ranked(s), F.lit(s.decay), True) for s in settings]
     after = (F.col("arrival_ts") > instant(start)) & (F.col("arrival_ts") <= instant(end + MICROS_PER_HOUR))
     every = F.explode(F.array(*[F.lit(s.decay) for s in settings]))
     parts.append(marked(hourly_favourites(rows.filter(after), n), every, False))

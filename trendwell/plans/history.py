@@ -12,9 +12,10 @@ times.  Instead the series is built incrementally:
    a topic's score at a tick is the hour's base (rows counted before the hour,
    re-weighted for it) plus a running sum of the rows counted in the hour so far.
    Each row is re-weighted only for the hours it stays retained in.
-4. Scores exist only for the ticks at which a session is live; the top N per tick
-   uses a literal limit, which Spark plans as a partial per-partition group limit
-   before the shuffle by tick.
+4. A score is kept as runs of ticks between two changes.  Runs that cannot reach the
+   top N of their hour are left out, and only the others become one row per tick.
+5. The top N per tick uses a literal limit, which Spark plans as a partial
+   per-partition group limit before the shuffle by tick.
 
 The result equals a separate ranking at every tick.  The cells are checkpointed
 (``spark.checkpoint.dir``), so a lost executor never sends the job back to the
@@ -101,14 +102,20 @@ def series_cells(rows: DataFrame, start: Column, end: Column, step_minutes: int,
 
 
 def score_series(cells: DataFrame, start: Column, step_minutes: int, settings: BoardSettings) -> DataFrame:
-    """(tick, topic, trend) for every tick at which the topic is live, from :func:`series_cells`."""
+    """Scores of live topics from :func:`series_cells`, one row for each run of ticks with the same sum.
+
+    Returns hour, topic, first_tick, last_tick, trend and ``low``: where a topic is live at all ticks
+    of an hour, the first of its runs has the lowest trend of them; elsewhere ``low`` is null.
+    """
     step_us, start_us = F.lit(int(step_minutes) * MICROS_PER_MINUTE), F.unix_micros(start)
     days, decay = int(settings.days), F.lit(float(settings.decay))
 
-    def tick_us(index: Column) -> Column:
-        return start_us + index * step_us
+    def hour_of_index(index: Column) -> Column:
+        return _hour_of_tick_us(start_us + index * step_us)
 
-    hour_of_index = _hour_of_tick_us(tick_us(F.col("tick_index")))
+    def first_index(hour: Column) -> Column:
+        """The first tick at or after the start of an hour."""
+        return F.greatest(F.ceil((hour * F.lit(MICROS_PER_HOUR) - start_us) / step_us).cast("long"), F.lit(0).cast("long"))
 
     def weighted(hour: Column) -> Column:
         retained = F.col("bucket") >= hour - F.lit(24 * days)
@@ -116,37 +123,53 @@ def score_series(cells: DataFrame, start: Column, step_minutes: int, settings: B
         return F.when(retained, term).otherwise(F.lit(0.0))
 
     # Rows counted inside their own hour: increments at their first tick.
-    increments = cells.select("topic", "sid", "tick_index", hour_of_index.alias("hour"),
-                              weighted(hour_of_index).alias("amount"))
+    own_hour, last_live_hour = hour_of_index(F.col("tick_index")), hour_of_index(F.col("live_last"))
+    increments = cells.select("topic", "sid", "live_last", "tick_index", own_hour.alias("hour"),
+                              weighted(own_hour).alias("amount"))
     # Rows carried into each later hour while retained and the session is live.
-    last_hour = F.least(F.col("bucket") + F.lit(24 * days), _hour_of_tick_us(tick_us(F.col("live_last"))))
-    carried = cells.withColumn("_last_hour", last_hour).select(
-        "topic", "sid", "bucket", "weight", "live_first", "_last_hour",
-        F.explode(F.sequence(hour_of_index + 1, F.greatest(F.col("_last_hour"), hour_of_index + 1))).alias("hour")
-    ).filter(F.col("hour") <= F.col("_last_hour"))
-    hour_start_index = F.ceil((F.col("hour") * F.lit(MICROS_PER_HOUR) - start_us) / step_us).cast("long")
-    bases = carried.select("topic", "sid", F.greatest(hour_start_index, F.col("live_first")).alias("tick_index"),
-                           "hour", weighted(F.col("hour")).alias("amount"))
-
-    # One row per live tick, then a running sum per (topic, session, hour).
+    last_hour = F.least(F.col("bucket") + F.lit(24 * days), last_live_hour)
+    carried = cells.where(last_hour > own_hour).select(
+        "topic", "sid", "bucket", "weight", "live_first", "live_last",
+        F.explode(F.sequence(own_hour + 1, last_hour)).alias("hour"))
+    base_index = F.greatest(first_index(F.col("hour")), F.col("live_first"))
+    bases = carried.select("topic", "sid", "live_last", base_index.alias("tick_index"), "hour",
+                           weighted(F.col("hour")).alias("amount"))
+    # A live topic has a score in every hour, even when no row of it is retained.
     sessions = cells.select("topic", "sid", "live_first", "live_last").distinct()
-    ticks = sessions.select("topic", "sid", F.explode(F.sequence("live_first", "live_last")).alias("tick_index"))
-    ticks = ticks.select("topic", "sid", "tick_index", hour_of_index.alias("hour"),
-                         F.lit(None).cast("double").alias("amount"))
-    events = increments.unionByName(bases).unionByName(ticks)
-    running = Window.partitionBy("topic", "sid", "hour").orderBy("tick_index", F.col("amount").isNull()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    scored = events.withColumn("score", F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).over(running))
-    scored = scored.filter(F.col("amount").isNull())
-    return scored.select(F.timestamp_micros(tick_us(F.col("tick_index"))).alias("as_of"), "topic",
-                         truncated_trend(F.col("score")).alias("trend"))
-
-
-def rank_series(scores: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` per tick: as_of, rank, topic, trend."""
+    zeros = sessions.select("*", F.explode(F.sequence(hour_of_index(F.col("live_first")), last_live_hour)).alias("hour"))
+    zeros = zeros.select("topic", "sid", "live_last", base_index.alias("tick_index"), "hour", F.lit(0.0).alias("amount"))
+
+    # Amounts are summed up per tick first, so the running sums only see ticks at which a score changes.
+    changes = increments.unionByName(bases).unionByName(zeros).groupBy("topic", "sid", "hour", "tick_index").agg(
+        F.sum("amount").alias("amount"), F.max("live_last").alias("live_last"))
+    of_hour = Window.partitionBy("topic", "sid", "hour")
+    running = of_hour.orderBy("tick_index")
+    hour_end = first_index(F.col("hour") + 1) - 1
+    runs = changes.select(
+        "topic", "sid", "hour", F.col("tick_index").alias("first_tick"),
+        F.coalesce(F.lead("tick_index").over(running) - 1, F.least("live_last", hour_end)).alias("last_tick"),
+        truncated_trend(F.sum("amount").over(running.rowsBetween(Window.unboundedPreceding, 0))).alias("trend"))
+    runs = runs.where(F.col("hour").isNotNull() & (F.col("first_tick") <= F.col("last_tick")))
+    whole = (F.col("first_tick") == first_index(F.col("hour"))) & (F.max("last_tick").over(of_hour) == hour_end)
+    return runs.select("hour", "topic", "first_tick", "last_tick", "trend",
+                       F.when(whole, F.min("trend").over(of_hour)).alias("low"))
+
+
+def rank_series(runs: DataFrame, start: Column, step_minutes: int, n: int) -> DataFrame:
+    """Top ``n`` per tick from :func:`score_series`: as_of, rank, topic, trend.
+
+    Where ``n`` topics are live for a whole hour and never fall below some trend, no topic below
+    it is ranked in that hour.  Such runs are left out before the others become one row per tick.
+    """
+    place = F.row_number().over(Window.partitionBy("hour").orderBy(F.col("low").desc()))
+    best = runs.where("low is not null").select("hour", "low", place.alias("_place")).where(F.col("_place") <= F.lit(int(n)))
+    floors = best.groupBy("hour").agg(F.min("low").alias("floor"), F.count("*").alias("_n")).where(F.col("_n") == F.lit(int(n)))
+    likely = runs.join(floors, "hour", "left").where(F.col("floor").isNull() | (F.col("trend") >= F.col("floor")))
+    scores = likely.select("topic", "trend", F.explode(F.sequence("first_tick", "last_tick")).alias("_tick"))
+    as_of = F.timestamp_micros(F.unix_micros(start) + F.col("_tick") * F.lit(int(step_minutes) * MICROS_PER_MINUTE))
     order = Window.partitionBy("as_of").orderBy(F.col("trend").desc(), F.col("topic").asc())
-    ranked = scores.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.lit(int(n)))
-    return ranked.select("as_of", F.col("rank").cast("int").alias("rank"), "topic", "trend")
+    ranked = scores.select(as_of.alias("as_of"), "topic", "trend").withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= F.lit(int(n))).select("as_of", F.col("rank").cast("int").alias("rank"), "topic", "trend")
 
 
 def leaderboard_history(feed: DataFrame, start=None, end=None, step_minutes: int = 1, n: int = 10,
@@ -161,7 +184,7 @@ def leaderboard_history(feed: DataFrame, start=None, end=None, step_minutes: int
     end_col = hi if end is None else F.lit(end).cast("timestamp")
     rows = feed_topic_rows(feed, end, settings).select("topic", "weight", "bucket", "arrival_ts")
     cells = series_cells(rows, start_col, end_col, step_minutes, settings)
-    return rank_series(score_series(cells, start_col, step_minutes, settings), settings.n)
+    return rank_series(score_series(cells, start_col, step_minutes, settings), start_col, step_minutes, settings.n)
 
 
 def leaderboard_history_literal(feed: DataFrame, **kwargs) -> DataFrame:

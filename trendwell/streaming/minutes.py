@@ -100,9 +100,9 @@ def minute_boards_stream(feed: DataFrame, base: str, checkpoint: str, start, see
             rsvps.explode_topics(kept).select("topic", "weight", "bucket", "arrival_ts")).cache()
         try:
             if last_minute > hold:
-                cells = history.series_cells(rows, instant(hold + MICROS_PER_MINUTE), instant(last_minute), 1, settings)
-                scores = history.score_series(cells, instant(hold + MICROS_PER_MINUTE), 1, settings)
-                ranked = history.rank_series(scores, settings.n)
+                first = instant(hold + MICROS_PER_MINUTE)
+                cells = history.series_cells(rows, first, instant(last_minute), 1, settings)
+                ranked = history.rank_series(history.score_series(cells, first, 1, settings), first, 1, settings.n)
                 stream.write_batch(pack_boards(ranked, hold + MICROS_PER_MINUTE, last_minute), board_path, batch_id)
             states = leaderboard.topic_states(rows, instant(next_hold), settings)
             later = counts.select(*saved_state.STATE_COLUMNS).filter(F.col("last_seen") > instant(next_hold))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.helpers import at, feed, rsvp
+from trendwell.operators import rsvps
 from trendwell.plans import history, leaderboard, requests
 
 
@@ -159,3 +160,12 @@ def test_history_with_more_topics_than_places_equals_ranking(spark):
     assert len(by_tick) == 241
     for minute in (0, 59, 60, 119, 147, 200, 240):
         assert sorted(by_tick[at(minute)]) == single(df, at(minute), n=3), minute
+
+
+def test_first_topic_rows_need_one_name(spark):
+    df = feed(spark, [rsvp(1, at(0), (None, " A", "B"), "E"), rsvp(2, at(1), (), "F"), rsvp(3, at(2), (" ", "C"), "G")])
+    full = rsvps.interested_rsvps(df)
+    kept = rsvps.keep_first_topic(full)
+    found = [(r.topic_names, r.event_name) for r in kept.orderBy("rsvp_id").collect()]
+    assert found == [([" A"], None), ([], "F"), ([" "], None)]
+    assert sorted(rsvps.explode_first_topic(kept).collect()) == sorted(rsvps.explode_first_topic(full).collect())

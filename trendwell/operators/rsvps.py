@@ -167,6 +167,13 @@ def explode_topics(rsvps: DataFrame) -> DataFrame:
     ).filter(F.col("topic").isNotNull() & (F.col("topic") != F.lit("")))
 
 
+def keep_first_topic(rsvps: DataFrame) -> DataFrame:
+    """RSVP rows with only the name that :func:`explode_first_topic` uses, so that shuffles carry no others."""
+    first = F.slice(F.filter(F.coalesce(F.col("topic_names"), F.array().cast("array<string>")),
+                             lambda x: x.isNotNull()), 1, 1)
+    return rsvps.withColumns({"topic_names": first, "event_name": F.when(F.size(first) == 0, F.col("event_name"))})
+
+
 def explode_first_topic(rsvps: DataFrame) -> DataFrame:
     """One row per RSVP: its first non-null group topic, else its event name.
 
@@ -203,6 +210,8 @@ def topic_rows(feed: DataFrame, fanout: str = "all", replay: bool = False,
     rows = interested_rsvps(feed)
     if as_of is not None:
         rows = rows.filter(F.col("arrival_ts") <= as_of)
+    if fanout == "first":
+        rows = keep_first_topic(rows)
     rows = replayed_rsvps(rows) if replay else dedup_rsvps(rows)
     if as_of is not None and replay:
         rows = rows.filter(F.col("arrival_ts") <= as_of)

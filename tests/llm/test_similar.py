@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 from trendwell.llm import similar
 
@@ -73,3 +74,21 @@ def test_recall_at_the_threshold(spark):
     assert len(grams(texts[0]) & grams(texts[1])) == 0.8 * len(grams(texts[0]) | grams(texts[1]))
     found = similar.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
     assert found.where("n_links = 1").count() >= 0.97 * len(texts)
+
+
+def test_texts_like_no_other_stay_where_they_lie(spark):
+    """What is shuffled for 1,500 different texts is less than their sets of word runs, also where no join is small."""
+    texts = [" ".join(f"s{k}x{j}" for j in range(1000)) for k in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts_near(5, 200, [0, 1, 2]))), "doc_id long, text string").repartition(4)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f: f.stat().st_size for d in folders for f in Path(d).glob("*/shuffle_*.data")}
+    docs = similar.staged(docs, "texts")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    before = shuffled()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert similar.near_duplicates(docs).where("n_links = 2").count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    written = sum(size for f, size in shuffled().items() if f not in before)
+    assert 0 < written < 4 * 1000 * len(texts) / 2

@@ -16,7 +16,8 @@ SMALL_BUCKET = 50
 BLOCK = 1000
 SKETCH = 64
 CORE_VOTERS = 25
-CACHED_WORDS = 1_000_000
+MATRIX_CELLS = 4_000_000
+CACHED_WORDS = 200_000
 TOKENS_AT_ONCE = 20_000
 
 
@@ -79,43 +80,76 @@ def chosen_paths(tokens, threshold: float, runs: int = RUNS, depth: int = DEPTH)
     yield from (path for path, _ in paths)
 
 
-def _shared(lists, weights=None):
-    """How many values each two of the sorted lists share, as a matrix."""
+def _shared(lists, split=None):
+    """How many values each two of the sorted lists share, as a matrix.
+
+    With ``split``, only the first ``split`` lists (rows) are held against the others (columns).
+    """
     n = len(lists)
+    left, right = slice(split), slice(split, None)
+    total = np.zeros((n, n) if split is None else (split, n - split), np.float32)
     if n == 2:
-        both = len(np.intersect1d(lists[0], lists[1], assume_unique=True))
-        return np.array([[len(lists[0]), both], [both, len(lists[1])]], np.float32)
+        total[:] = len(np.intersect1d(lists[0], lists[1], assume_unique=True))
+        return total
     owner = np.repeat(np.arange(n), [len(x) for x in lists])
     values, place, count = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
     common = np.flatnonzero(count > 1)
     column = np.full(len(values), -1)
     column[common] = np.arange(len(common))
     column = column[place]
-    total = np.zeros((n, n), np.float32)
-    width = max(1, 16_000_000 // n)
+    width = max(1, MATRIX_CELLS // n)
     for at in range(0, len(common), width):
         here = (column >= at) & (column < at + width)
         matrix = np.zeros((n, min(width, len(common) - at)), np.float32)
         matrix[owner[here], column[here] - at] = 1
-        total += matrix @ matrix.T
+        total += matrix[left] @ matrix[right].T
     return total
 
 
 def _links(rows, copies, sets, blocks, similar):
-    """Of one group's members: how many documents each is similar to, and a common root."""
-    size = np.array([len(s) for s in sets], np.float32)
-    linked = similar(_shared(sets), size[:, None], size[None, :])
+    """Of one group's members: how many documents each is similar to, and a common root.
+
+    Where ``blocks`` are given, only pairs across the two blocks count.
+    """
+    split = None
     if blocks is not None:
-        linked &= blocks[:, None] != blocks[None, :]
-    np.fill_diagonal(linked, False)
+        order = np.argsort(blocks, kind="stable")
+        rows, copies, sets = rows[order], copies[order], [sets[k] for k in order]
+        split = np.count_nonzero(blocks == blocks.min())
+        if split == len(rows):
+            return None
+    size = np.array([len(s) for s in sets], np.float32)
+    linked = similar(_shared(sets, split), size[:split, None], size[None, split:])
+    if split is None:
+        np.fill_diagonal(linked, False)
     if not linked.any():
         return None
+    a, b = np.nonzero(linked)
+    b += split or 0
     root, before = rows.copy(), None
     while before is None or (root != before).any():
-        before = root
-        root = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(1))
-    found = linked.any(1)
-    return pd.DataFrame({"row": rows[found], "root": root[found], "links": (linked @ copies)[found]})
+        before = root.copy()
+        np.minimum.at(root, a, before[b])
+        np.minimum.at(root, b, before[a])
+    links = linked @ copies[split:]
+    if split is not None:
+        links = np.concatenate([links, linked.T @ copies[:split]])
+    found = links > 0
+    return pd.DataFrame({"row": rows[found], "root": root[found], "links": links[found]})
+
+
+def only(table: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``row`` number ``chosen`` has too.
+
+    Each task gets one bit per number, so the rest of a wide table is left out where it
+    lies and never shuffled.
+    """
+    bits = chosen.groupBy(F.bitmap_bucket_number("row").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("_bits"))
+    place = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return table.join(F.broadcast(bits), F.bitmap_bucket_number("row") == F.col("_part")).where(
+        F.getbit(byte, (place % 8).cast("int")) == 1).select(*table.columns)
 
 
 def centres(large: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,6 +178,7 @@ def compare(places: DataFrame, sets: DataFrame, similar, central) -> DataFrame:
     All other pairs are compared by pairs of blocks, so no task holds more than two blocks.
     """
     places = staged(places.select("bucket", "count", "row", "copies"), "places")
+    sets = only(sets, places)
     large = staged(places.where(F.col("count") > BLOCK), "large-groups")
     core = central(F.size(F.array_intersect("shingles", "centre")), F.size("shingles"), F.size("centre"))
     measured = staged(join_groups(large.join(sets, "row"), centres(large, sets), ["bucket"]).select(
@@ -256,17 +291,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     copies = staged(sets.groupBy("set_key").agg(F.min("row").alias("first"), F.count("*").alias("copies")), "copies")
     leaders = copies.select(F.col("first").alias("row"), "copies")
 
-    active = staged(sets.select("row", F.explode("paths").alias("path")).join(leaders, "row"), "paths")
-    buckets = []
+    buckets, walkers = [], only(sets.select("row", "paths"), leaders)
     for depth in range(DEPTH):
-        node = F.get("path", F.lit(depth))
-        active = active.withColumn("node", node).where("node is not null")
-        members = active.select("node", "row").distinct().groupBy("node").count().where("count > 1")
-        active = staged(join_groups(active, members, ["node"], "inner"), "nodes")
-        ready = active if depth == DEPTH - 1 else active.where(F.col("count") <= SMALL_BUCKET)
-        buckets.append(ready.select("row", "copies", F.col("node").alias("bucket"), "count"))
-        active = active.where(F.col("count") > SMALL_BUCKET).drop("node", "count")
-    places = buckets[0].unionByName(buckets[1]).unionByName(buckets[2]).distinct()
+        steps = F.transform(F.filter("paths", lambda path: F.size(path) > depth), lambda path: F.struct(
+            F.get(path, F.lit(depth - 1)).alias("parent"), F.get(path, F.lit(depth)).alias("node")))
+        nodes = walkers.select("row", F.explode(F.array_distinct(steps)).alias("step")).select("row", "step.*")
+        if depth:
+            nodes = join_groups(nodes, large.select(F.col("node").alias("parent")).distinct(), ["parent"], "leftsemi")
+        nodes = nodes.select("row", "node")
+        shared = nodes.groupBy("node").count().where("count > 1")
+        found = staged(join_groups(nodes, shared, ["node"], "inner"), "nodes")
+        ready = found if depth == DEPTH - 1 else found.where(F.col("count") <= SMALL_BUCKET)
+        buckets.append(ready.select("row", F.col("node").alias("bucket"), "count"))
+        large = found.where(F.col("count") > SMALL_BUCKET)
+        if depth < DEPTH - 1:
+            walkers = only(sets.select("row", "paths"), large)
+    places = buckets[0].unionByName(buckets[1]).unionByName(buckets[2]).join(leaders, "row")
 
     # In the buckets, the smallest hashes of each set show who may be similar.
     sketches = sets.select("row", F.slice("shingles", 1, SKETCH).alias("shingles"))
